@@ -68,6 +68,17 @@ def profit_report(transactionlog: DataFrame, retailitem: DataFrame, retailplace:
                     "GrossMarginPct"))
 
 
+def _half_up_sql(num: str, den: str, unit: str) -> str:
+    """DuckDB text for ``num / den`` rounded half away from zero, in steps of ``unit``.
+
+    Integer arithmetic keeps ties exact (DuckDB divides decimals in floating point).
+    """
+    return (f"CAST(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) // (2 * abs({den}))) "
+            f"AS DECIMAL(38,0)) * {unit}")
+
+
+_MARGIN_SQL = _half_up_sql("CAST((Revenue - COGS) * 100 AS HUGEINT) * 10000", "CAST(Revenue * 100 AS HUGEINT)", "0.01")
+
 PROFIT_REPORT_SQL = """
 WITH t AS (
   SELECT ItemID, lower(rtrim(Type)) AS k, Quantity, TotalCost
@@ -83,7 +94,7 @@ a AS (
   FROM t JOIN retailitem i ON i.ItemID = t.ItemID JOIN retailplace p ON p.RetailID = i.RetailID
   GROUP BY ALL)
 SELECT *, CAST(Revenue - COGS AS DECIMAL(38,2)) AS GrossProfit,
-       CAST(CASE WHEN Revenue = 0 THEN 0 ELSE round(100 * (Revenue - COGS) / Revenue, 2) END AS DECIMAL(38,2)) AS GrossMarginPct
+       CAST(CASE WHEN Revenue = 0 THEN 0 ELSE """ + _MARGIN_SQL + """ END AS DECIMAL(38,2)) AS GrossMarginPct
 FROM a
 """
 
@@ -118,17 +129,20 @@ def daily_profit(transactionlog: DataFrame, retailitem: DataFrame, retailplace:
 
 
 DAILY_PROFIT_SQL = """
+WITH a AS (
 SELECT p.RetailID, p.RetailName, i.ItemID, i.ItemName, p.AreaID, t.Date,
        CAST(SUM(t.Quantity) AS BIGINT) AS UnitsSold,
        CAST(SUM(t.TotalCost) AS DECIMAL(38,2)) AS Revenue,
        CAST(SUM(t.Quantity * i.BuyPrice) AS DECIMAL(38,2)) AS COGS,
-       CAST(SUM(t.TotalCost) - SUM(t.Quantity * i.BuyPrice) AS DECIMAL(38,2)) AS GrossProfit,
-       CAST(CASE WHEN SUM(t.TotalCost) = 0 THEN NULL
-            ELSE round(100 * (SUM(t.TotalCost) - SUM(t.Quantity * i.BuyPrice)) / SUM(t.TotalCost), 2) END AS DECIMAL(38,2)) AS GrossMarginPct,
        CAST(COUNT(*) FILTER (WHERE lower(rtrim(t.Type)) = 'discount') AS BIGINT) AS DiscountTransactions
 FROM transactionlog t JOIN retailitem i ON i.ItemID = t.ItemID JOIN retailplace p ON p.RetailID = i.RetailID
 WHERE lower(rtrim(t.Type)) IN ('normal', 'discount')
-GROUP BY p.RetailID, p.RetailName, i.ItemID, i.ItemName, p.AreaID, t.Date
+GROUP BY p.RetailID, p.RetailName, i.ItemID, i.ItemName, p.AreaID, t.Date)
+SELECT RetailID, RetailName, ItemID, ItemName, AreaID, Date, UnitsSold, Revenue, COGS,
+       CAST(Revenue - COGS AS DECIMAL(38,2)) AS GrossProfit,
+       CAST(CASE WHEN Revenue = 0 THEN NULL ELSE """ + _MARGIN_SQL + """ END AS DECIMAL(38,2)) AS GrossMarginPct,
+       DiscountTransactions
+FROM a
 """
 
 
@@ -161,7 +175,7 @@ WHERE lower(rtrim(t.Type)) IN ('normal', 'discount') AND t.Date BETWEEN DATE '20
 GROUP BY ALL)
 SELECT RetailID, RetailName, ItemID, ItemName, UnitsSold, Revenue, COGS,
        CAST(Revenue - COGS AS DECIMAL(38,2)) AS GrossProfit,
-       CAST(CASE WHEN Revenue = 0 THEN NULL ELSE round(100 * (Revenue - COGS) / Revenue, 2) END AS DECIMAL(38,2)) AS GrossMarginPct,
+       CAST(CASE WHEN Revenue = 0 THEN NULL ELSE """ + _MARGIN_SQL + """ END AS DECIMAL(38,2)) AS GrossMarginPct,
        DiscountTransactions,
        CAST(dense_rank() OVER (ORDER BY Revenue - COGS DESC) AS INTEGER) AS "Rank"
 FROM a
