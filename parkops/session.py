@@ -43,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder, so that a lost executor can be recomputed from storage
     every node sees.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
