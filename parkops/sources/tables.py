@@ -97,8 +97,9 @@ def table_path(base_dir: str, name: str) -> str:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Bring a frame to the declared column list, order and types.
 
-    Optional columns absent from ``df`` take their default; any other missing
-    column is an error.  Extra columns are dropped.
+    Columns absent from ``df`` take their default when they have one or are
+    nullable (then null); a missing NOT NULL column without a default is an
+    error.  Extra columns are dropped.
     """
     schema = SCHEMAS[name]
     defaults = OPTIONAL_DEFAULTS.get(name, {})
@@ -108,8 +109,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     for field in schema.fields:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in defaults:
-            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
+        elif field.name in defaults or field.nullable:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
         else:
             missing.append(field.name)
     if missing:

@@ -116,3 +116,27 @@ def test_notices_follow_ledger(spark, data_root):
         if ok and kind != "restock" and bal <= items.loc[item, "LowStockThreshold"]:
             expected.add((seq, f"{items.loc[item, 'ItemName']} has {bal} units left."))
     assert set(zip(notes.seq, notes.Message)) == expected
+
+
+def test_settlement_publishes_closing_stock(spark, data_root, scratch_dir):
+    import os
+
+    from parkops.sources import publish
+    tables_dir = f"{data_root}/odd"
+    root = os.path.join(scratch_dir, "settle")
+    items = stock_jobs.settle_stock_movements(spark, tables_dir, root)
+    _, closing = replay(tables_dir)
+    got = {r.ItemID: r.Quantity for r in items.collect()}
+    assert got == closing
+    appended = publish.read_published(spark, root, "sale_log_appends")
+    accepted_sales = sum(1 for ok, _, _ in replay(tables_dir)[0].values() if ok) - \
+        publish.read_published(spark, root, "restock_log").count() - \
+        publish.read_published(spark, root, "ledger").filter(
+            "Accepted AND lower(rtrim(Kind)) = 'adjust'").count()
+    assert appended.count() == accepted_sales
+    ids = sorted(r.TransactionID for r in appended.select("TransactionID").collect())
+    start = pd.read_parquet(f"{tables_dir}/transactionlog.parquet").TransactionID.max()
+    assert ids == list(range(start + 1, start + 1 + len(ids)))
+    # a second run commits a new, identical version
+    again = stock_jobs.settle_stock_movements(spark, tables_dir, root)
+    assert sorted(again.collect()) == sorted(items.collect())
