@@ -121,3 +121,27 @@ def run_dedupe_attraction_names(spark: SparkSession, tables_dir: str) -> DataFra
 def run_attractions_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return m.attractions_by_zone(t.attraction, t.area, pinned="Entrance")
+
+
+def run_assignment_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return m.assignment_board(t.maintenanceassignment, t.area, order="due")
+
+
+def run_problem_attractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return m.problem_attractions(t.attraction, t.maintenance)
+
+
+def run_notification_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import notifications
+    t = Tables(spark, tables_dir)
+    return notifications.notification_feed(t.maintenancealert, t.attraction, t.area, t.maintenanceassignment, AS_OF)
+
+
+def run_stock_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Park-wide low-stock listing (newest 100) over the notices the stock replay raises."""
+    from parkops.operators import notifications, stock
+    t = Tables(spark, tables_dir)
+    notices = stock.low_stock_notifications(t.stock_movement, t.retailitem, t.retailplace)
+    return notifications.stock_notifications(notices, t.retailitem, t.retailplace, limit=100)
