@@ -142,3 +142,28 @@ UNION ALL SELECT 'review', ReviewID, 'rating' FROM review WHERE Feedback IS NULL
 UNION ALL SELECT 'retailitem', ItemID, 'price_order' FROM retailitem
   WHERE DiscountPrice IS NOT NULL AND (BuyPrice > DiscountPrice OR DiscountPrice > SellPrice)
 """
+
+
+def audit_trail(staff_changes: DataFrame, visitor_changes: DataFrame) -> DataFrame:
+    """HR audit rows and visitor history rows for changes to staff, visitors and their records.
+
+    ``staff_changes``: At, Action ('added', 'deleted' or 'note'), EmployeeID,
+    Name, Note.  ``visitor_changes``: At, VisitorID, Kind ('profile',
+    'booking', 'planning', 'feedback', 'ticket'), Detail.  Output rows:
+    Trail ('hr' or 'visitor'), SubjectID, Action, Details, At.
+    """
+    act = F.lower(F.trim("Action"))
+    hr_text = (F.when(act == "added", F.format_string("Added employee %s (#%d)", F.col("Name"), F.col("EmployeeID")))
+               .when(act == "deleted", F.format_string("Deleted employee %s (#%d)", F.col("Name"), F.col("EmployeeID")))
+               .otherwise(F.coalesce(F.col("Note"), F.lit(""))))
+    hr = staff_changes.select(F.lit("hr").alias("Trail"), F.col("EmployeeID").alias("SubjectID"),
+                              F.concat(F.lit("employee_"), act).alias("Action"), hr_text.alias("Details"), "At")
+    kind = F.lower(F.trim("Kind"))
+    labels = {"profile": "ProfileUpdate", "booking": "Reservation", "planning": "Itinerary",
+              "feedback": "Feedback", "ticket": "TicketPurchase"}
+    action = F.lit("Activity")
+    for k, v in labels.items():
+        action = F.when(kind == k, F.lit(v)).otherwise(action)
+    visits = visitor_changes.select(F.lit("visitor").alias("Trail"), F.col("VisitorID").alias("SubjectID"),
+                                    action.alias("Action"), F.col("Detail").alias("Details"), "At")
+    return hr.unionByName(visits)
