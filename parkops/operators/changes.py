@@ -145,7 +145,7 @@ def delete_visitors(visitor: DataFrame, ticket: DataFrame, review: DataFrame, tr
     """Delete visitors under the foreign-key rules of the source schema.
 
     Tickets and reviews of a deleted visitor cascade; a visitor referenced by
-    any sale-log row cannot be deleted (the reference is RESTRICT).  Each
+    any sale-log row cannot be deleted (that foreign key is RESTRICT).  Each
     request (seq, VisitorID) yields one outcome row.
     """
     wanted = requests.groupBy("VisitorID").agg(F.min("seq").alias("seq"))

@@ -70,3 +70,30 @@ def run_merchandise_price_stats(spark: SparkSession, tables_dir: str) -> DataFra
 def run_check_retail_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return retail.check_retail_constraints(t.retailitem, t.transactionlog, t.retailplace, t.visitor)
+
+
+def run_duplicate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import sale_log_quality
+    return sale_log_quality.duplicate_sales(Tables(spark, tables_dir).transactionlog)
+
+
+def run_backdated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import sale_log_quality
+    return sale_log_quality.backdated_sales(Tables(spark, tables_dir).transactionlog)
+
+
+def run_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import sale_log_quality
+    t = Tables(spark, tables_dir)
+    return sale_log_quality.price_drift(t.transactionlog, t.retailitem)
+
+
+def run_inventory_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import sale_log_quality
+    t = Tables(spark, tables_dir)
+    return sale_log_quality.inventory_valuation(t.retailitem, t.retailplace)
+
+
+def run_sales_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parkops.operators import sale_log_quality
+    return sale_log_quality.sales_by_hour(Tables(spark, tables_dir).transactionlog)

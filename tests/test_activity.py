@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_intake_matches_reference_sql(spark, data_root, folder):
+def test_intake_matches_independent_sql(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     assert_same(activity_jobs.run_validate_intake(spark, tables_dir), duck_for(tables_dir), activity.VALIDATE_INTAKE_SQL)
 

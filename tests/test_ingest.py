@@ -10,7 +10,7 @@ from tests.conftest import duck_for
 from tests.oracle import assert_same
 
 
-def test_summary_matches_reference_sql(spark, data_root, scratch_dir):
+def test_summary_matches_independent_sql(spark, data_root, scratch_dir):
     tables_dir = f"{data_root}/odd"
     got = load_park_tables(spark, tables_dir, os.path.join(scratch_dir, "out"))
     assert_same(got, duck_for(tables_dir), LOAD_PARK_TABLES_SQL)

@@ -10,7 +10,7 @@ NAMES = ["operations_summary", "lifetime_snapshot", "range_snapshot", "daily_ser
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_independent_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     assert_same(getattr(j, f"run_{name}")(spark, tables_dir), duck_for(tables_dir),
                 getattr(kpis, f"{name.upper()}_SQL"))

@@ -66,13 +66,13 @@ def test_late_row_is_rejected(spark, scratch_dir):
     schema = "seq long, ts timestamp_ntz, ItemID long, Kind string, Quantity int, VisitorID long"
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     first = spark.createDataFrame([(5, None, 1, "Normal", 2, None)], schema)
-    first.write.parquet(f"{src}/a")
+    first.coalesce(1).write.parquet(f"{src}/a")
     items_full = items.withColumn("ItemName", F.lit("Cap")).withColumn("LowStockThreshold", F.lit(1)) \
         .withColumn("RetailID", F.lit(1).cast("long"))
     stock_stream.run_stock_stream(spark, f"{src}/*", items_full, stores, out, ck).awaitTermination()
     time.sleep(1.1)
     spark.createDataFrame([(3, None, 1, "Normal", 1, None), (5, None, 1, "Normal", 2, None)], schema) \
-        .write.parquet(f"{src}/b")
+        .coalesce(1).write.parquet(f"{src}/b")
     stock_stream.run_stock_stream(spark, f"{src}/*", items_full, stores, out, ck).awaitTermination()
     got = {r.seq: (r.Accepted, r.Reason, r.BalanceAfter)
            for r in stock_stream.read_stream_output(spark, out, "ledger").collect()}

@@ -13,7 +13,7 @@ NAMES = ["expired_tickets", "visitor_tickets", "tickets_by_type", "ticket_sales_
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_independent_sql(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
     job = getattr(j, f"run_{name}")
     assert_same(job(spark, tables_dir), duck_for(tables_dir), getattr(v, f"{name.upper()}_SQL"))
