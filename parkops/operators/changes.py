@@ -244,3 +244,82 @@ def complete_tasks(tasks: DataFrame, maintenance: DataFrame, updates: DataFrame,
     new_tasks = (tasks.join(last, "MaintenanceAssignmentID", "left")
                  .withColumn("Status", F.coalesce("_last", "Status")).select(tasks.columns))
     return {"tasks": new_tasks, "history_added": history, "maintenance": maintenance.unionByName(history)}
+
+
+def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | None = None) -> DataFrame:
+    """Append ``rows`` (ordered by ``seq``) with defaults and keys continuing from the maximum.
+
+    Columns missing from ``rows`` take ``defaults`` (else null); a key given
+    in ``rows`` is kept, a null key is assigned.
+    """
+    defaults = defaults or {}
+    types = dict(table.dtypes)
+    filled = rows
+    for c, t in types.items():
+        if c not in rows.columns:
+            filled = filled.withColumn(c, F.lit(defaults.get(c)).cast(t))
+        elif c in defaults:
+            filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(defaults[c]).cast(t)))
+    given = filled.filter(F.col(key).isNotNull())
+    missing = assign_ids(filled.filter(F.col(key).isNull()).drop(key), ["seq"], key, max_key(table, key),
+                         block_col="seq")
+    return table.unionByName(given.select(table.columns)).unionByName(missing.select(table.columns))
+
+
+def update_rows(table: DataFrame, patches: DataFrame, key: str, columns: list[str],
+                owner_col: str | None = None) -> DataFrame:
+    """Keyed column patches (seq, key, Column, Value[, Owner]); the latest per key and column wins.
+
+    Only ``columns`` may change, values are cast to the column type and may
+    be null.  With ``owner_col`` a patch applies only to rows whose
+    ``owner_col`` equals the patch's ``Owner`` (a visitor editing their own
+    booking, for example).
+    """
+    types = dict(table.dtypes)
+    p = patches.filter(F.col("Column").isin(*columns))
+    if owner_col is not None:
+        owners = table.select(F.col(key).alias("_k"), F.col(owner_col).alias("_owner"))
+        p = p.join(owners, p[key] == owners["_k"]).filter(F.col("Owner") == F.col("_owner")).drop("_k", "_owner")
+    last = p.groupBy(key, "Column").agg(F.max_by("Value", "seq").alias("_v"))
+    wide = last.groupBy(key).agg(*[
+        F.max_by(F.struct(F.lit(True).alias("set"), F.col("_v").alias("v")),
+                 F.when(F.col("Column") == c, F.lit(1))).alias(f"_p_{c}") for c in columns])
+    out = table.join(wide, key, "left")
+    for c in columns:
+        pc = F.col(f"_p_{c}")
+        out = out.withColumn(c, F.when(pc.isNotNull(), pc["v"].try_cast(types[c])).otherwise(F.col(c)))
+    return out.select(table.columns)
+
+
+def delete_rows(table: DataFrame, keys: DataFrame, key: str,
+                children: list[tuple[str, DataFrame, str, str]] | None = None) -> dict[str, DataFrame]:
+    """Delete rows by key under foreign-key rules.
+
+    ``children`` lists (name, child table, foreign-key column, rule) with
+    rule 'cascade' (child rows go too), 'set_null' (the reference is
+    cleared) or 'restrict' (a referenced row is not deleted).  Returns the
+    new parent table, each child table and an ``outcome`` frame.
+    """
+    wanted = keys.select(key).distinct()
+    blocked = None
+    for name, child, fk, rule in children or []:
+        if rule == "restrict":
+            refs = child.select(F.col(fk).alias(key)).distinct().join(wanted, key, "left_semi")
+            blocked = refs if blocked is None else blocked.unionByName(refs)
+    gone = wanted.join(table.select(key), key, "left_semi")
+    if blocked is not None:
+        gone = gone.join(blocked.distinct(), key, "left_anti")
+    out = {"table": table.join(gone, key, "left_anti")}
+    for name, child, fk, rule in children or []:
+        if rule == "cascade":
+            out[name] = child.join(gone.withColumnRenamed(key, fk), fk, "left_anti")
+        elif rule == "set_null":
+            marked = gone.select(F.col(key).alias("_gone"), F.lit(True).alias("_hit"))
+            out[name] = (child.join(marked, child[fk] == marked["_gone"], "left")
+                         .withColumn(fk, F.when(F.col("_hit"), F.lit(None).cast(dict(child.dtypes)[fk]))
+                                     .otherwise(F.col(fk))).select(child.columns))
+        else:
+            out[name] = child
+    out["outcome"] = wanted.join(gone.withColumn("Deleted", F.lit(True)), key, "left") \
+        .withColumn("Deleted", F.coalesce("Deleted", F.lit(False)))
+    return out

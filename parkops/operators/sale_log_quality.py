@@ -55,7 +55,7 @@ def backdated_sales(transactionlog: DataFrame, block: int = 1 << 20) -> DataFram
         Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     inside = Window.partitionBy("_blk").orderBy("TransactionID").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.col("_carry"), F.max("Date").over(inside))
-    return (rows.join(F.broadcast(carry), "_blk").withColumn("LatestEarlierDate", prior)
+    return (rows.join(carry, "_blk").withColumn("LatestEarlierDate", prior)
             .filter(F.col("Date") < F.col("LatestEarlierDate"))
             .select("TransactionID", "Date", "LatestEarlierDate",
                     F.datediff("LatestEarlierDate", "Date").alias("DaysBack"), "ItemID", "VisitorID"))

@@ -167,7 +167,18 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     optimistic balance so found is exact up to the first row of a segment
     where it would go negative; rows from there on are folded in order.
     """
-    v = validated(stock_movement, retailitem)
+    items = retailitem.select("ItemID", F.col("Quantity").cast("bigint").alias("_opening"),
+                              F.lit(True).alias("_known"))
+    blk = F.floor(F.col("seq") / F.lit(block))
+    # Copies of a seq share every column, hence the same (item, block): they
+    # are dropped inside the partitioning the running windows use anyway.
+    feed = (stock_movement.join(items, "ItemID", "left").withColumn("_blk", blk)
+            .repartition("ItemID", "_blk"))
+    first_copy = Window.partitionBy("ItemID", "_blk", "seq").orderBy("ts")
+    feed = feed.withColumn("_copy", F.row_number().over(first_copy)).filter(F.col("_copy") == 1).drop("_copy")
+    known = F.col("_known").isNotNull()
+    v = (feed.withColumn("KindKey", ci("Kind")).withColumn("Reason", _reason(known))
+         .withColumn("_known", known))
     valid = F.col("Reason").isNull()
     kind = F.col("KindKey")
     q = F.col("Quantity").cast("bigint")
@@ -176,10 +187,7 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
           .when(kind.isin(_SALE_KEYS), F.lit(2)).otherwise(F.lit(3)))
     delta = (F.when(~valid, F.lit(0)).when(kind == "restock", q)
              .when(kind.isin(_SALE_KEYS), -q).otherwise(F.lit(0)))
-    rows = (v.filter("_known")
-            .withColumn("_op", op).withColumn("_delta", delta.cast("bigint")).withColumn("_q", q)
-            .withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
-            .repartition("ItemID", "_blk"))
+    rows = v.withColumn("_op", op).withColumn("_delta", delta.cast("bigint")).withColumn("_q", q)
     in_block = Window.partitionBy("ItemID", "_blk").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local_c = F.sum("_delta").over(in_block)
@@ -211,21 +219,14 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     safe = F.col("_first_short").isNull() | (F.col("seq") < F.col("_first_short"))
 
     carry_cols = ["seq", "ItemID", "Kind", "Quantity", "ts"]
-    known_rows = bal.select(
+    staged = (bal.select(
         *carry_cols, "Reason", "_seg", "_q", "_op", "_balance",
         (F.col("_balance") - F.col("_delta")).alias("_start"), safe.alias("_safe"),
         # Rows before a shortfall keep their block split; the rest of a
         # segment must meet in one ordered stream.
         F.when(safe, F.col("_blk")).otherwise(F.lit(-1)).alias("_part"))
-    unknown_rows = (v.filter(~F.col("_known"))
-                    .select(*carry_cols, "Reason", F.lit(-1).cast("bigint").alias("_seg"),
-                            F.lit(None).cast("bigint").alias("_q"), F.lit(0).alias("_op"),
-                            F.lit(None).cast("bigint").alias("_balance"),
-                            F.lit(None).cast("bigint").alias("_start"), F.lit(True).alias("_safe"),
-                            F.floor(F.col("seq") / F.lit(block)).alias("_part")))
-    staged = (known_rows.unionByName(unknown_rows)
-              .repartition("ItemID", "_seg", "_part")
-              .sortWithinPartitions("ItemID", "_seg", "_part", "seq"))
+        .repartition("ItemID", "_seg", "_part")
+        .sortWithinPartitions("ItemID", "_seg", "_part", "seq"))
     out = staged.mapInPandas(_fold_partitions, _fold_schema(stock_movement))
     cols = LEDGER_COLUMNS + (["ts"] if with_ts else [])
     return out.select(cols)

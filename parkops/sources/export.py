@@ -71,3 +71,26 @@ def export_json(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+# Column labels of the admin portal's CSV exports, per preset.
+CSV_PRESETS: dict[str, dict[str, str]] = {
+    "visitors": {"VisitorID": "Visitor ID", "Name": "Name", "Email": "Email", "Phone": "Phone",
+                 "Gender": "Gender", "Age": "Age", "IsActive": "Active", "CreatedAt": "Created"},
+    "tickets": {"TicketNumber": "Ticket #", "TicketType": "Type", "DiscountFor": "Discount For", "Price": "Price",
+                "IssueDate": "Issued", "ExpiryDate": "Expires", "VisitorID": "Visitor ID", "IsActive": "Active"},
+    "reviews": {"ReviewID": "Review ID", "VisitorName": "Visitor", "AreaName": "Area", "Rating": "Rating",
+                "Comment": "Comment", "DateSubmitted": "Submitted"},
+    "incidents": {"ReportID": "Report ID", "EmployeeName": "Reported By", "ReportType": "Type",
+                  "ReportDate": "Date", "Description": "Description"},
+    "tasks": {"MaintenanceAssignmentID": "Task ID", "AreaName": "Area", "TaskDescription": "Description",
+              "Status": "Status", "Severity": "Severity", "DueDate": "Due"},
+    "history": {"MaintenanceID": "Record ID", "AttractionName": "Attraction", "AreaName": "Area",
+                "DateStart": "Start", "DateEnd": "End", "Severity": "Severity", "Status": "Status"},
+}
+
+
+def export_preset(df: DataFrame, preset: str, path: str) -> None:
+    """Export the preset's columns (those present in ``df``) with their labels."""
+    labels = CSV_PRESETS[preset]
+    export_csv(df.select([c for c in labels if c in df.columns]), path, labels)
