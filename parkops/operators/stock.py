@@ -326,3 +326,64 @@ SELECT d.seq, d.ts, d.ItemID, i.ItemName, p.RetailID, p.RetailName, p.AreaID, d.
 FROM d JOIN retailitem i USING (ItemID) JOIN retailplace p ON p.RetailID = i.RetailID
 WHERE lower(rtrim(d.Kind)) = 'restock' AND d.Quantity > 0
 """
+
+
+# Independent statement of the replay: a recursive walk over each item's
+# movements in seq order, one row per step.
+_REPLAY_CTE = """
+WITH RECURSIVE d AS (SELECT DISTINCT ON (seq) * FROM stock_movement ORDER BY seq),
+v AS (
+  SELECT d.seq, d.ItemID, d.Kind, d.Quantity, d.ts, lower(rtrim(d.Kind)) AS k, CAST(i.Quantity AS BIGINT) AS opening,
+         i.ItemID IS NOT NULL AS known,
+         CASE WHEN i.ItemID IS NULL THEN 'unknown_item'
+              WHEN lower(rtrim(d.Kind)) IS NULL
+                   OR lower(rtrim(d.Kind)) NOT IN ('normal','discount','damaged','stolen','restock','adjust') THEN 'unknown_kind'
+              WHEN d.Quantity IS NULL OR d.Quantity < 0 OR (d.Quantity = 0 AND lower(rtrim(d.Kind)) <> 'adjust')
+                   THEN 'bad_quantity' END AS reason
+  FROM d LEFT JOIN retailitem i ON i.ItemID = d.ItemID),
+n AS (SELECT *, row_number() OVER (PARTITION BY ItemID ORDER BY seq) AS rn FROM v WHERE known),
+r AS (
+  SELECT ItemID, rn, seq,
+         CASE WHEN reason IS NOT NULL THEN false WHEN k IN ('normal','discount','damaged','stolen') AND Quantity > opening
+              THEN false ELSE true END AS ok,
+         CASE WHEN reason IS NOT NULL THEN reason WHEN k IN ('normal','discount','damaged','stolen') AND Quantity > opening
+              THEN 'insufficient_stock' END AS why,
+         CASE WHEN reason IS NOT NULL THEN opening WHEN k = 'restock' THEN opening + Quantity WHEN k = 'adjust' THEN Quantity
+              WHEN Quantity > opening THEN opening ELSE opening - Quantity END AS bal
+  FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.ItemID, n.rn, n.seq,
+         CASE WHEN n.reason IS NOT NULL THEN false WHEN n.k IN ('normal','discount','damaged','stolen') AND n.Quantity > r.bal
+              THEN false ELSE true END,
+         CASE WHEN n.reason IS NOT NULL THEN n.reason WHEN n.k IN ('normal','discount','damaged','stolen') AND n.Quantity > r.bal
+              THEN 'insufficient_stock' END,
+         CASE WHEN n.reason IS NOT NULL THEN r.bal WHEN n.k = 'restock' THEN r.bal + n.Quantity WHEN n.k = 'adjust' THEN n.Quantity
+              WHEN n.Quantity > r.bal THEN r.bal ELSE r.bal - n.Quantity END
+  FROM r JOIN n ON n.ItemID = r.ItemID AND n.rn = r.rn + 1),
+ledger AS (
+  SELECT v.seq, v.ItemID, v.Kind, v.Quantity, r.ok AS Accepted, r.why AS Reason, r.bal AS BalanceAfter, v.ts
+  FROM r JOIN v ON v.seq = r.seq
+  UNION ALL
+  SELECT seq, ItemID, Kind, Quantity, false, reason, CAST(NULL AS BIGINT), ts FROM v WHERE NOT known)
+"""
+
+STOCK_LEDGER_SQL = _REPLAY_CTE + """
+SELECT seq, ItemID, Kind, Quantity, Accepted, Reason, BalanceAfter FROM ledger
+"""
+
+STOCK_BALANCES_SQL = _REPLAY_CTE + """
+, per AS (SELECT ItemID, arg_max(BalanceAfter, seq) AS closing, COUNT(*) FILTER (WHERE Accepted) AS a,
+                 COUNT(*) FILTER (WHERE NOT Accepted) AS rj FROM ledger WHERE BalanceAfter IS NOT NULL GROUP BY ItemID)
+SELECT i.ItemID, CAST(i.Quantity AS BIGINT) AS OpeningQuantity, COALESCE(per.closing, i.Quantity) AS ClosingQuantity,
+       CAST(COALESCE(per.a, 0) AS BIGINT) AS AcceptedMovements, CAST(COALESCE(per.rj, 0) AS BIGINT) AS RejectedMovements,
+       COALESCE(per.closing, i.Quantity) <= i.LowStockThreshold AS LowStock
+FROM retailitem i LEFT JOIN per ON per.ItemID = i.ItemID
+"""
+
+LOW_STOCK_NOTIFICATIONS_SQL = _REPLAY_CTE + """
+SELECT l.seq, l.ItemID, p.AreaID, l.Kind, i.ItemName || ' has ' || CAST(l.BalanceAfter AS VARCHAR) || ' units left.' AS Message,
+       l.ts AS CreatedAt
+FROM ledger l JOIN retailitem i ON i.ItemID = l.ItemID LEFT JOIN retailplace p ON p.RetailID = i.RetailID
+WHERE l.Accepted AND lower(rtrim(l.Kind)) IN ('normal','discount','damaged','stolen','adjust')
+  AND l.BalanceAfter <= i.LowStockThreshold
+"""

@@ -140,3 +140,17 @@ def test_settlement_publishes_closing_stock(spark, data_root, scratch_dir):
     # a second run commits a new, identical version
     again = stock_jobs.settle_stock_movements(spark, tables_dir, root)
     assert sorted(again.collect()) == sorted(items.collect())
+
+
+SQL_CASES = [
+    (stock_jobs.run_stock_ledger, stock.STOCK_LEDGER_SQL),
+    (stock_jobs.run_stock_balances, stock.STOCK_BALANCES_SQL),
+    (stock_jobs.run_low_stock_notifications, stock.LOW_STOCK_NOTIFICATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_matches_recursive_sql(spark, data_root, folder, job, sql):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same(job(spark, tables_dir), duck_for(tables_dir), sql)
