@@ -195,28 +195,53 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     count_mark = F.when(F.col("_op") == 3, F.struct(F.col("seq").alias("at"),
                                                     (F.col("_q") - F.col("_c")).alias("off")))
     rows = rows.withColumn("_cnt", F.max(count_mark).over(in_block))
-    # One row per (item, block): total change and the block's last count.
-    blocks = rows.groupBy("ItemID", "_blk").agg(F.sum("_delta").alias("_net"),
-                                                  F.max(count_mark).alias("_last"))
-    earlier = Window.partitionBy("ItemID").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry_c = F.coalesce(F.sum("_net").over(earlier), F.lit(0))
-    blocks = blocks.withColumn("_carry_c", carry_c)
+    # Rows after a count in this block form local segments whose balance is
+    # known without any carry: count quantity minus change up to the count,
+    # plus change since.  Rows before the block's first count continue the
+    # segment carried in from earlier blocks.
+    local = F.col("_cnt").isNotNull()
+    rows = rows.withColumn("_x", F.when(local, F.col("_cnt.off") + F.col("_c")).otherwise(F.col("_c")))
+    by_segment = Window.partitionBy("ItemID", "_blk", F.col("_cnt.at")).orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_xmin", F.min("_x").over(by_segment))
+    # One row per (item, block): total change, last count, lowest change in
+    # the carried prefix, lowest balance of the segment open at block end.
+    blocks = rows.groupBy("ItemID", "_blk").agg(
+        F.sum("_delta").alias("_net"), F.max(count_mark).alias("_last"),
+        F.min(F.when(~local, F.col("_c"))).alias("_pmin"),
+        F.max_by("_xmin", "seq").alias("_endmin"), F.first("_opening", ignorenulls=True).alias("_open"))
+    items_w = Window.partitionBy("ItemID").orderBy("_blk")
+    earlier = items_w.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_carry_c", F.coalesce(F.sum("_net").over(earlier), F.lit(0)))
     # A count's offset is global once the change before its block is known.
     global_last = F.when(F.col("_last").isNotNull(), F.struct(
         F.col("_last.at").alias("at"), (F.col("_last.off") - F.col("_carry_c")).alias("off")))
     blocks = blocks.withColumn("_carry_cnt", F.max(global_last).over(earlier))
-    rows = rows.join(blocks.select("ItemID", "_blk", "_carry_c", "_carry_cnt"), ["ItemID", "_blk"])
+    base = F.coalesce(F.col("_carry_cnt.off"), F.col("_open"))
+    has_count = F.col("_last").isNotNull()
+    # Shortfall seen in the segment that is open at the end of each block.
+    short = F.coalesce(F.when(has_count, F.col("_endmin") < 0)
+                       .otherwise(base + F.col("_carry_c") + F.col("_pmin") < 0), F.lit(False))
+    blocks = (blocks.withColumn("_short", short.cast("int"))
+              .withColumn("_grp", F.sum(has_count.cast("int")).over(
+                  items_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    in_grp = Window.partitionBy("ItemID", "_grp").orderBy("_blk")
+    blocks = (blocks.withColumn("_grp_short", F.max("_short").over(
+                  in_grp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .withColumn("_before_in_grp", F.max("_short").over(in_grp.rowsBetween(Window.unboundedPreceding, -1))))
+    carried_short = F.when(has_count, F.lag("_grp_short").over(items_w)).otherwise(F.col("_before_in_grp"))
+    blocks = blocks.withColumn("_carried_short", F.coalesce(carried_short, F.lit(0)) > 0)
+    rows = rows.join(blocks.select("ItemID", "_blk", "_carry_c", "_carry_cnt", "_carried_short"), ["ItemID", "_blk"])
     cum = F.col("_carry_c") + F.col("_c")
-    local_cnt = F.when(F.col("_cnt").isNotNull(), F.struct(
+    local_cnt = F.when(local, F.struct(
         F.col("_cnt.at").alias("at"), (F.col("_cnt.off") - F.col("_carry_c")).alias("off")))
     latest = F.coalesce(local_cnt, F.col("_carry_cnt"))
     bal = (rows.withColumn("_latest", latest)
            .withColumn("_seg", F.coalesce(F.col("_latest.at"), F.lit(-1)))
            .withColumn("_balance", F.coalesce(F.col("_latest.off"), F.col("_opening")) + cum))
-    first_short = (bal.filter(F.col("_balance") < 0).groupBy("ItemID", "_seg")
-                   .agg(F.min("seq").alias("_first_short")))
-    bal = bal.join(first_short, ["ItemID", "_seg"], "left")
-    safe = F.col("_first_short").isNull() | (F.col("seq") < F.col("_first_short"))
+    carried_base = F.coalesce(F.col("_carry_cnt.off"), F.col("_opening")) + F.col("_carry_c")
+    safe = F.coalesce(F.when(local, F.col("_xmin") >= 0)
+                      .otherwise(~F.col("_carried_short") & (carried_base + F.col("_xmin") >= 0)), F.lit(True))
 
     carry_cols = ["seq", "ItemID", "Kind", "Quantity", "ts"]
     staged = (bal.select(

@@ -154,3 +154,47 @@ SQL_CASES = [
 def test_replay_matches_recursive_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert_same(job(spark, tables_dir), duck_for(tables_dir), sql)
+
+
+def _model(feed, opening):
+    balance = dict(opening)
+    out = {}
+    for seq, item, kind, qty in sorted(feed):
+        k = kind.rstrip(" ").lower()
+        if item not in balance:
+            out[seq] = (False, "unknown_item", None)
+        elif k not in SALES + ("restock", "adjust"):
+            out[seq] = (False, "unknown_kind", balance[item])
+        elif qty is None or qty < 0 or (qty == 0 and k != "adjust"):
+            out[seq] = (False, "bad_quantity", balance[item])
+        elif k == "restock":
+            balance[item] += qty
+            out[seq] = (True, None, balance[item])
+        elif k == "adjust":
+            balance[item] = qty
+            out[seq] = (True, None, qty)
+        elif qty > balance[item]:
+            out[seq] = (False, "insufficient_stock", balance[item])
+        else:
+            balance[item] -= qty
+            out[seq] = (True, None, balance[item])
+    return out
+
+
+@pytest.mark.parametrize("seed,block", [(1, 5), (2, 17), (3, 1), (4, 64)])
+def test_random_feeds_with_small_blocks(spark, seed, block):
+    import datetime as dt
+    import random
+    rng = random.Random(seed)
+    opening = {1: 3, 2: 0, 3: 10}
+    kinds = ["Normal", "Discount", "Damaged", "Stolen", "Restock", "Adjust", "Refund", "normal "]
+    feed = []
+    for seq in range(1, 400):
+        kind = rng.choices(kinds, weights=[6, 2, 1, 1, 3, 1, 1, 1])[0]
+        qty = rng.choice([None, -1, 0] + list(range(1, 8)) * 3)
+        feed.append((seq, rng.choice([1, 2, 3, 9]), kind, qty))
+    items = spark.createDataFrame([(k, v) for k, v in opening.items()], "ItemID long, Quantity int")
+    df = spark.createDataFrame([(s, dt.datetime(2026, 1, 1), i, k, q) for s, i, k, q in feed],
+                               "seq long, ts timestamp_ntz, ItemID long, Kind string, Quantity int")
+    got = {r.seq: (r.Accepted, r.Reason, r.BalanceAfter) for r in stock.stock_ledger(df, items, block=block).collect()}
+    assert got == _model(feed, opening)
