@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.functions.text import ci, strip_ws
-from parkops.operators.common import as_date, head
+from parkops.operators.common import as_date, clamp_limit, head
 
 # Ticket types in their declared order, which listings sort by.
 TICKET_TYPES = ("Basic", "Membership", "Discount")
@@ -139,7 +139,7 @@ def ticket_ledger(ticket: DataFrame, visitor: DataFrame, limit: int | None = 250
                                         F.col("Email").alias("VisitorEmail")), "VisitorID")
     out = joined.select("TicketNumber", "TicketType", "DiscountFor", "Price", "IssueDate", "ExpiryDate",
                         "VisitorID", "IsActive", "VisitorName", "VisitorEmail")
-    return head(out, [F.col("TicketNumber").desc()], limit)
+    return head(out, [F.col("TicketNumber").desc()], clamp_limit(limit, 250, 500))
 
 
 TICKET_LEDGER_SQL = """
@@ -340,7 +340,7 @@ SELECT *, CAST(row_number() OVER (ORDER BY ReviewCount DESC, AvgRating DESC NULL
 def review_report(review: DataFrame, area: DataFrame, visitor: DataFrame, limit: int | None = 200) -> DataFrame:
     """The latest active reviews (by ID) with area (inner) and visitor name (left)."""
     r = review.filter(F.col("IsActive")).join(area.select("AreaID", "AreaName"), "AreaID")
-    r = head(r, [F.col("ReviewID").desc()], limit)
+    r = head(r, [F.col("ReviewID").desc()], clamp_limit(limit, 200, 10000))
     return (r.join(visitor.select("VisitorID", F.col("Name").alias("VisitorName")), "VisitorID", "left")
             .select("ReviewID", "VisitorID", "VisitorName", "AreaID", "AreaName",
                     F.col("Feedback").alias("Rating"), "Comment", "DateSubmitted"))
@@ -393,7 +393,7 @@ def search_visitors(visitor: DataFrame, q: str | None, limit: int | None = 200)
         v = v.filter(F.lower(F.rtrim("Name")).like(pattern) | F.lower(F.rtrim("Email")).like(pattern)
                      | F.coalesce(F.lower(F.rtrim("Phone")).like(pattern), F.lit(False)))
     v = v.select("VisitorID", "Name", "Email", "Phone", "Gender", "Age", "IsActive", "CreatedAt")
-    return head(v, [F.col("VisitorID").desc()], limit)
+    return head(v, [F.col("VisitorID").desc()], clamp_limit(limit, 200, 500))
 
 
 SEARCH_VISITORS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkops.functions.text import ci
-from parkops.operators.common import head
+from parkops.operators.common import clamp_limit, head
 
 WEATHER_CLOSED = "ClosedDueToWeather"
 
@@ -48,4 +48,4 @@ def weather_impact(attraction: DataFrame, weather: DataFrame) -> DataFrame:
 
 def recent_weather(weather: DataFrame, limit: int | None = 30) -> DataFrame:
     """The latest readings by date, then ID, descending (top-k)."""
-    return head(weather, [F.col("WeatherDate").desc(), F.col("WeatherID").desc()], limit)
+    return head(weather, [F.col("WeatherDate").desc(), F.col("WeatherID").desc()], clamp_limit(limit, 30, 100))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.functions.text import ci
-from parkops.operators.common import as_date, count_if, head
+from parkops.operators.common import as_date, clamp_limit, count_if, head
 
 
 def employee_directory(employee: DataFrame, area: DataFrame, employee_id=None) -> DataFrame:
@@ -61,13 +61,14 @@ def salary_stats(employee: DataFrame) -> DataFrame:
 
 def shift_roster(shift: DataFrame, employee: DataFrame, limit: int | None = 200) -> DataFrame:
     """The latest shifts (date, then start, descending) with the employee's name (left join)."""
-    s = head(shift, [F.col("ShiftDate").desc(), F.col("StartTime").desc(), F.col("ShiftID").desc()], limit)
+    s = head(shift, [F.col("ShiftDate").desc(), F.col("StartTime").desc(), F.col("ShiftID").desc()],
+             clamp_limit(limit, 200, 500))
     return s.join(employee.select("EmployeeID", F.col("Name").alias("EmployeeName")), "EmployeeID", "left")
 
 
 def recent_incidents(incidents: DataFrame, employee: DataFrame, limit: int | None = 100) -> DataFrame:
     """The newest incident reports with the reporting employee's name (left join)."""
-    i = head(incidents, [F.col("ReportDate").desc(), F.col("ReportID").desc()], limit)
+    i = head(incidents, [F.col("ReportDate").desc(), F.col("ReportID").desc()], clamp_limit(limit, 100, 500))
     return i.join(employee.select("EmployeeID", F.col("Name").alias("EmployeeName")), "EmployeeID", "left")
 
 

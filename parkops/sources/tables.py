@@ -146,3 +146,21 @@ class Tables:
         if name in SCHEMAS:
             return self[name]
         raise AttributeError(name)
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read one park table from the operational database over JDBC, with its declared schema.
+
+    With ``partition_column`` (an integral key such as the first column) and
+    bounds, Spark issues ``num_partitions`` range queries in parallel instead
+    of one single-connection scan.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        raw = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound,
+                              upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    else:
+        raw = spark.read.jdbc(url, name, properties=props)
+    return conform(raw, name)
