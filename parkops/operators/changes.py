@@ -323,3 +323,18 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str,
     out["outcome"] = wanted.join(gone.withColumn("Deleted", F.lit(True)), key, "left") \
         .withColumn("Deleted", F.coalesce("Deleted", F.lit(False)))
     return out
+
+
+def set_access(employee: DataFrame, changes: DataFrame, as_of_ts) -> DataFrame:
+    """Apply access revocations (seq, EmployeeID, Revoked); the latest per employee wins.
+
+    Revoking sets ``AccessRevoked`` and stamps ``AccessRevokedAt`` with
+    ``as_of_ts``; restoring clears both.
+    """
+    last = changes.groupBy("EmployeeID").agg(F.max_by("Revoked", "seq").alias("_revoked"))
+    out = employee.join(last, "EmployeeID", "left")
+    revoked = F.coalesce(F.col("_revoked"), F.col("AccessRevoked"))
+    stamp = (F.when(F.col("_revoked").isNull(), F.col("AccessRevokedAt"))
+             .when(F.col("_revoked"), F.lit(as_of_ts).cast("timestamp_ntz"))
+             .otherwise(F.lit(None).cast("timestamp_ntz")))
+    return out.withColumn("AccessRevoked", revoked).withColumn("AccessRevokedAt", stamp).select(employee.columns)

@@ -69,13 +69,18 @@ def validated(stock_movement: DataFrame, retailitem: DataFrame) -> DataFrame:
 
 
 def movement_quarantine(stock_movement: DataFrame, retailitem: DataFrame) -> DataFrame:
-    """Feed rows that are bad data, one per ``seq``, with the first reason that applies."""
-    copies = stock_movement.groupBy("seq").agg(F.count(F.lit(1)).alias("Copies"))
-    checked = validated(stock_movement, retailitem).join(copies, "seq")
-    reason = F.coalesce(F.col("Reason"),
+    """Feed rows that are bad data, one per ``seq``, with the first reason that applies.
+
+    One grouped pass over ``seq`` both counts the copies and keeps one of
+    them; the item check is then a join against the item keys.
+    """
+    per_seq = stock_movement.groupBy("seq").agg(
+        F.first(F.struct("ItemID", "Kind", "Quantity")).alias("_row"), F.count(F.lit(1)).alias("Copies"))
+    items = retailitem.select("ItemID", F.lit(True).alias("_known"))
+    checked = per_seq.select("seq", "Copies", "_row.*").join(items, "ItemID", "left")
+    reason = F.coalesce(_reason(F.col("_known").isNotNull()),
                         F.when(F.col("Copies") > 1, F.lit("redelivered")))
-    return (checked.select("seq", reason.alias("Reason"), "Copies")
-            .filter(F.col("Reason").isNotNull()))
+    return checked.select("seq", reason.alias("Reason"), "Copies").filter(F.col("Reason").isNotNull())
 
 
 MOVEMENT_QUARANTINE_SQL = """

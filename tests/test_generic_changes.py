@@ -30,3 +30,12 @@ def test_views_answer_sql(spark, data_root):
     direct = spark.read.parquet(f"{data_root}/odd/ticket.parquet").filter("ExpiryDate < DATE'2026-06-30'").count()
     assert n == direct
     assert spark.sql("SELECT COUNT(*) FROM activemaintenancealerts").first()[0] >= 0
+
+
+def test_access_revocation(spark):
+    staff = spark.createDataFrame([(1, False, None), (2, True, dt.datetime(2026, 1, 1))],
+                                  "EmployeeID long, AccessRevoked boolean, AccessRevokedAt timestamp_ntz")
+    chg = spark.createDataFrame([(1, 1, True), (2, 2, False), (3, 1, True)], "seq long, EmployeeID long, Revoked boolean")
+    got = {r.EmployeeID: (r.AccessRevoked, r.AccessRevokedAt)
+           for r in changes.set_access(staff, chg, "2026-06-30 12:00:00").collect()}
+    assert got == {1: (True, dt.datetime(2026, 6, 30, 12)), 2: (False, None)}
