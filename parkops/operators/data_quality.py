@@ -29,8 +29,7 @@ def alert_bursts(maintenancealert: DataFrame, gap_minutes: int = BURST_GAP_MINUT
     a = maintenancealert.filter(F.col("CreatedAt").isNotNull()).select(
         "AlertID", "CreatedAt", "Handled", *key)
     order = Window.partitionBy("AttractionID", "_msg").orderBy("CreatedAt", "AlertID")
-    gap = F.unix_micros(F.col("CreatedAt").cast("timestamp")) - F.unix_micros(
-        F.lag("CreatedAt").over(order).cast("timestamp"))
+    gap = F.timestamp_diff("MICROSECOND", F.lag("CreatedAt").over(order), F.col("CreatedAt"))
     starts = F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
     a = a.withColumn("_start", starts).withColumn(
         "_burst", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -108,9 +108,9 @@ def pair_clock_events(punches: DataFrame) -> DataFrame:
     nxt = Window.partitionBy("EmployeeID").orderBy("PunchTime", "_kind")
     sessions = (counted.withColumn("ClockOut", F.lead("PunchTime").over(nxt))
                 .filter(F.col("_kind") == "in").withColumnRenamed("PunchTime", "ClockIn"))
-    seconds = F.unix_micros(F.col("ClockOut").cast("timestamp")) - F.unix_micros(F.col("ClockIn").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("ClockIn"), F.col("ClockOut"))
     hours = F.when(F.col("ClockOut").isNotNull(),
-                   F.round(F.greatest(seconds / F.lit(3_600_000_000), F.lit(0.0)), 2))
+                   F.round(F.greatest(micros / F.lit(3_600_000_000), F.lit(0.0)), 2))
     return sessions.select("EmployeeID", "ClockIn", "ClockOut", hours.alias("HoursWorked"))
 
 
