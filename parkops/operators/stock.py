@@ -205,16 +205,18 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     # plus change since.  Rows before the block's first count continue the
     # segment carried in from earlier blocks.
     local = F.col("_cnt").isNotNull()
-    rows = rows.withColumn("_x", F.when(local, F.col("_cnt.off") + F.col("_c")).otherwise(F.col("_c")))
-    by_segment = Window.partitionBy("ItemID", "_blk", F.col("_cnt.at")).orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_xmin", F.min("_x").over(by_segment))
+    local_balance = F.col("_cnt.off") + F.col("_c")
+    short_here = F.when(local & (local_balance < 0), F.col("seq"))
+    # Running, in the block's seq order: the latest local shortfall and the
+    # lowest change among the carried prefix rows.
+    rows = (rows.withColumn("_negseq", F.max(short_here).over(in_block))
+            .withColumn("_pmin_run", F.min(F.when(~local, F.col("_c"))).over(in_block)))
     # One row per (item, block): total change, last count, lowest change in
-    # the carried prefix, lowest balance of the segment open at block end.
+    # the carried prefix, and whether the segment open at block end ran short.
     blocks = rows.groupBy("ItemID", "_blk").agg(
         F.sum("_delta").alias("_net"), F.max(count_mark).alias("_last"),
         F.min(F.when(~local, F.col("_c"))).alias("_pmin"),
-        F.max_by("_xmin", "seq").alias("_endmin"), F.first("_opening", ignorenulls=True).alias("_open"))
+        F.max(short_here).alias("_negmax"), F.first("_opening", ignorenulls=True).alias("_open"))
     items_w = Window.partitionBy("ItemID").orderBy("_blk")
     earlier = items_w.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_carry_c", F.coalesce(F.sum("_net").over(earlier), F.lit(0)))
@@ -225,7 +227,7 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     base = F.coalesce(F.col("_carry_cnt.off"), F.col("_open"))
     has_count = F.col("_last").isNotNull()
     # Shortfall seen in the segment that is open at the end of each block.
-    short = F.coalesce(F.when(has_count, F.col("_endmin") < 0)
+    short = F.coalesce(F.when(has_count, F.col("_negmax") > F.col("_last.at"))
                        .otherwise(base + F.col("_carry_c") + F.col("_pmin") < 0), F.lit(False))
     blocks = (blocks.withColumn("_short", short.cast("int"))
               .withColumn("_grp", F.sum(has_count.cast("int")).over(
@@ -245,8 +247,8 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
            .withColumn("_seg", F.coalesce(F.col("_latest.at"), F.lit(-1)))
            .withColumn("_balance", F.coalesce(F.col("_latest.off"), F.col("_opening")) + cum))
     carried_base = F.coalesce(F.col("_carry_cnt.off"), F.col("_opening")) + F.col("_carry_c")
-    safe = F.coalesce(F.when(local, F.col("_xmin") >= 0)
-                      .otherwise(~F.col("_carried_short") & (carried_base + F.col("_xmin") >= 0)), F.lit(True))
+    safe = F.coalesce(F.when(local, F.col("_negseq").isNull() | (F.col("_negseq") < F.col("_cnt.at")))
+                      .otherwise(~F.col("_carried_short") & (carried_base + F.col("_pmin_run") >= 0)), F.lit(True))
 
     carry_cols = ["seq", "ItemID", "Kind", "Quantity", "ts"]
     staged = (bal.select(
