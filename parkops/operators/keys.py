@@ -43,3 +43,24 @@ def max_key(df: DataFrame, key: str) -> int:
     """The largest existing key, 0 for an empty table (one aggregate value)."""
     value = df.agg(F.max(key)).first()[0]
     return int(value) if value is not None else 0
+
+
+def dense_rank_desc(df: DataFrame, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = dense rank of ``value_col``, 1 for the largest, without a global window.
+
+    Distinct values are range-partitioned in descending order, so partition
+    ``p`` holds a contiguous run of values; each partition's distinct count
+    gives its offset (a window over one row per partition), and values are
+    ranked inside their partition.  Null values rank last, after every value.
+    """
+    values = df.select(value_col).distinct()
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = values.repartitionByRange(n, F.col(value_col).desc_nulls_last()) \
+        .withColumn("_rp", F.spark_partition_id())
+    sizes = ranged.groupBy("_rp").agg(F.count(F.lit(1)).alias("_rn"))
+    offsets = sizes.select("_rp", F.coalesce(F.sum("_rn").over(
+        Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_roff"))
+    within = Window.partitionBy("_rp").orderBy(F.col(value_col).desc_nulls_last())
+    ranks = (ranged.join(offsets, "_rp")
+             .select(value_col, (F.col("_roff") + F.row_number().over(within)).cast("int").alias(out_col)))
+    return df.join(ranks, df[value_col].eqNullSafe(ranks[value_col]), "left").drop(ranks[value_col])

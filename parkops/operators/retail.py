@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parkops.functions.text import ci, ci_in, like_contains, strip_ws
 from parkops.operators.common import SUM_MONEY, as_date, count_if, margin_pct, sum_or_zero
+from parkops.operators.keys import dense_rank_desc
 
 SALE_TYPES = ("Normal", "Discount")
 LOSS_TYPES = ("Damaged", "Stolen")
@@ -150,17 +151,16 @@ def profit_ranking(transactionlog: DataFrame, retailitem: DataFrame, retailplace
                    start, end, area=None) -> DataFrame:
     """Sales-only profit per store and item over a period, with a dense rank by profit.
 
-    The rank is a global ordering, so it is computed over the per-item
-    aggregate (one row per item), never over sale rows.
+    The rank is computed over the per-item aggregate (one row per item),
+    never over sale rows, and without a single-partition window
+    (:func:`parkops.operators.keys.dense_rank_desc`).
     """
     per_item = (_sales_only(_in_range(transactionlog, start, end))
                 .groupBy("ItemID").agg(*_sales_measures(["ItemID"])))
     joined = _with_profit(per_item.join(_items_with_store(retailitem, retailplace, area), "ItemID"))
-    from pyspark.sql.window import Window
-    rank = F.dense_rank().over(Window.orderBy(F.col("GrossProfit").desc()))
-    return joined.select("RetailID", "RetailName", "ItemID", "ItemName", "UnitsSold", "Revenue",
-                         "COGS", "GrossProfit", "GrossMarginPct", "DiscountTransactions",
-                         rank.cast("int").alias("Rank"))
+    ranked = dense_rank_desc(joined, "GrossProfit", "Rank")
+    return ranked.select("RetailID", "RetailName", "ItemID", "ItemName", "UnitsSold", "Revenue",
+                         "COGS", "GrossProfit", "GrossMarginPct", "DiscountTransactions", "Rank")
 
 
 PROFIT_RANKING_SQL = """

@@ -95,3 +95,19 @@ def test_completion_writes_history_once_per_transition(spark):
     assert [(r.MaintenanceID, r.EmployeeID, r.DateStart, r.DateEnd, r.Severity) for r in rows] == [
         (41, 9, dt.date(2026, 6, 30), dt.date(2026, 5, 1), "Low"),
         (42, 9, dt.date(2026, 6, 30), dt.date(2026, 5, 1), "Low")]
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    import random
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from parkops.operators.keys import dense_rank_desc
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None] + list(range(40)))) for i in range(500)]
+    df = spark.createDataFrame(rows, "K long, V int")
+    got = {r.K: r.R for r in dense_rank_desc(df, "V", "R", partitions=7).collect()}
+    want = {r.K: r.R for r in df.select("K", F.dense_rank().over(Window.orderBy(F.col("V").desc_nulls_last()))
+                                        .alias("R")).collect()}
+    assert got == want
