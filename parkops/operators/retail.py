@@ -147,18 +147,28 @@ FROM a
 """
 
 
+# Up to this many ranked rows a single-task window is cheaper than the distributed rank.
+SINGLE_TASK_RANK_ROWS = 1_000_000
+
+
 def profit_ranking(transactionlog: DataFrame, retailitem: DataFrame, retailplace: DataFrame,
-                   start, end, area=None) -> DataFrame:
+                   start, end, area=None, single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
     """Sales-only profit per store and item over a period, with a dense rank by profit.
 
-    The rank is computed over the per-item aggregate (one row per item),
-    never over sale rows, and without a single-partition window
-    (:func:`parkops.operators.keys.dense_rank_desc`).
+    The rank is computed over the per-item aggregate, never over sale rows.
+    That aggregate has at most one row per item, so the item count (read from
+    Parquet metadata) bounds it: small catalogues rank in one window task,
+    larger ones with :func:`parkops.operators.keys.dense_rank_desc`.
     """
     per_item = (_sales_only(_in_range(transactionlog, start, end))
                 .groupBy("ItemID").agg(*_sales_measures(["ItemID"])))
     joined = _with_profit(per_item.join(_items_with_store(retailitem, retailplace, area), "ItemID"))
-    ranked = dense_rank_desc(joined, "GrossProfit", "Rank")
+    if retailitem.count() <= single_task_rows:
+        from pyspark.sql.window import Window
+        ranked = joined.withColumn("Rank", F.dense_rank().over(Window.orderBy(F.col("GrossProfit").desc()))
+                                   .cast("int"))
+    else:
+        ranked = dense_rank_desc(joined, "GrossProfit", "Rank")
     return ranked.select("RetailID", "RetailName", "ItemID", "ItemName", "UnitsSold", "Revenue",
                          "COGS", "GrossProfit", "GrossMarginPct", "DiscountTransactions", "Rank")
 
