@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parkops.functions.text import ci
 
@@ -40,32 +39,47 @@ def itinerary(items: DataFrame, attraction: DataFrame, parks: DataFrame | None =
     return out
 
 
-def cart_totals(events: DataFrame) -> DataFrame:
+def cart_totals(events: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Fold cart events into line quantities and totals.
 
     ``events``: CartID, ItemID, seq, Action ('add', 'decrement', 'remove'),
     Quantity (for add), UnitPrice.  Add raises the line by its quantity,
     decrement lowers it by one and remove empties it; a line that reaches 0
-    or less vanishes, and a later add starts again from 0.  That is a running
-    sum clamped at 0 and restarted by each remove, computed in closed form:
-    the quantity after event ``n`` is ``S_n - min(0, min_{k<=n} S_k)``, with
-    ``S`` the running change since the last remove.  Lines with quantity 0
-    are dropped; ``CartTotal`` sums the cart's line totals.
+    or less vanishes, and a later add starts again from 0.  After the last
+    remove, the quantity is ``S - min(0, m)`` with ``S`` the summed change
+    and ``m`` the lowest running sum, so only (sum, lowest running sum)
+    summaries are needed.  They combine in order, so each line is folded per
+    block of ``seq`` (a bounded, sorted array) and then over its few blocks;
+    no line, however busy, is gathered whole.  Lines with quantity 0 are
+    dropped; ``CartTotal`` sums the cart's line totals.
     """
     act = F.lower(F.trim("Action"))
     line = ["CartID", "ItemID"]
-    order = Window.partitionBy(*line).orderBy("seq")
-    e = events.withColumn("_act", act).withColumn(
-        "_epoch", F.sum(F.when(F.col("_act") == "remove", 1).otherwise(0)).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    delta = (F.when(F.col("_act") == "add", F.coalesce(F.col("Quantity"), F.lit(1)))
-             .when(F.col("_act") == "decrement", F.lit(-1)).otherwise(F.lit(0)))
-    seg = Window.partitionBy(*line, "_epoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.withColumn("_s", F.sum(delta).over(seg))
-    e = e.withColumn("_q", F.col("_s") - F.least(F.lit(0), F.min("_s").over(seg)))
-    last = e.groupBy(*line).agg(F.max_by(F.struct("_q", "UnitPrice"), "seq").alias("_last"))
-    lines = last.select(*line, F.col("_last._q").cast("int").alias("Quantity"),
-                        F.col("_last.UnitPrice").alias("UnitPrice")).filter(F.col("Quantity") > 0)
+    delta = (F.when(act == "add", F.coalesce(F.col("Quantity"), F.lit(1)))
+             .when(act == "decrement", F.lit(-1)).otherwise(F.lit(0))).cast("bigint")
+    e = events.withColumn("_d", delta).withColumn("_remove", act == "remove")
+    last_remove = e.filter("_remove").groupBy(*line).agg(F.max("seq").alias("_lr"))
+    tail = (e.join(last_remove, line, "left")
+            .filter(F.col("_lr").isNull() | (F.col("seq") > F.col("_lr")))
+            .withColumn("_blk", F.floor(F.col("seq") / F.lit(block))))
+    start = F.struct(F.lit(0).cast("bigint").alias("s"), F.lit(None).cast("bigint").alias("m"))
+
+    def step(acc, s_add, m_add):
+        return F.struct((acc["s"] + s_add).alias("s"),
+                        F.least(F.coalesce(acc["m"], acc["s"] + m_add), acc["s"] + m_add).alias("m"))
+
+    per_block = (tail.groupBy(*line, "_blk")
+                 .agg(F.array_sort(F.collect_list(F.struct("seq", "_d"))).alias("_ev"))
+                 .select(*line, "_blk", F.aggregate("_ev", start, lambda acc, x: step(acc, x["_d"], x["_d"]))
+                         .alias("_sum")))
+    per_line = (per_block.groupBy(*line)
+                .agg(F.array_sort(F.collect_list(F.struct("_blk", "_sum"))).alias("_bl"))
+                .select(*line, F.aggregate("_bl", start,
+                                           lambda acc, b: step(acc, b["_sum"]["s"], b["_sum"]["m"])).alias("_t")))
+    price = e.groupBy(*line).agg(F.max_by("UnitPrice", "seq").alias("UnitPrice"))
+    qty = F.col("_t.s") - F.least(F.lit(0), F.col("_t.m"))
+    lines = (per_line.join(price, line).select(*line, qty.cast("int").alias("Quantity"), "UnitPrice")
+             .filter(F.col("Quantity") > 0))
     lines = lines.withColumn("LineTotal", (F.col("UnitPrice") * F.col("Quantity")).cast("decimal(18,2)"))
     totals = lines.groupBy("CartID").agg(F.sum("LineTotal").cast("decimal(20,2)").alias("CartTotal"))
     return lines.join(totals, "CartID")

@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+import pytest
+
 from parkops.operators import bookings
 
 
@@ -27,12 +29,13 @@ def brute_force(events):
     return {k: v for k, v in q.items() if v > 0}
 
 
-def test_cart_fold_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [1 << 16, 3, 1])
+def test_cart_fold_matches_brute_force(spark, block):
     import random
     rng = random.Random(7)
     events = [("c%d" % rng.randint(0, 3), rng.randint(1, 4), i, rng.choice(["add", "add", "decrement", "remove"]),
                rng.randint(1, 3)) for i in range(400)]
     df = spark.createDataFrame([e + (Decimal("1.00"),) for e in events],
                                "CartID string, ItemID long, seq long, Action string, Quantity int, UnitPrice decimal(10,2)")
-    got = {(r.CartID, r.ItemID): r.Quantity for r in bookings.cart_totals(df).collect()}
+    got = {(r.CartID, r.ItemID): r.Quantity for r in bookings.cart_totals(df, block=block).collect()}
     assert got == brute_force(events)
