@@ -167,3 +167,15 @@ def audit_trail(staff_changes: DataFrame, visitor_changes: DataFrame) -> DataFra
     visits = visitor_changes.select(F.lit("visitor").alias("Trail"), F.col("VisitorID").alias("SubjectID"),
                                     action.alias("Action"), F.col("Detail").alias("Details"), "At")
     return hr.unionByName(visits)
+
+
+ACTIVITY_HISTORY_SQL = """
+SELECT VisitorID, 'TicketPurchase' AS ActivityType, 'Purchased ' || TicketType || ' ticket' AS Description,
+       IssueDate AS ActivityDate, TicketNumber AS SourceID FROM ticket
+UNION ALL
+SELECT VisitorID, 'Feedback', 'Reviewed area ' || CAST(AreaID AS VARCHAR) || ' (' || CAST(Feedback AS VARCHAR) || '/10)',
+       DateSubmitted, ReviewID FROM review
+UNION ALL
+SELECT VisitorID, 'Purchase', 'Bought ' || CAST(Quantity AS VARCHAR) || ' x item ' || CAST(ItemID AS VARCHAR), Date, TransactionID
+FROM transactionlog WHERE VisitorID <> 1 AND lower(rtrim(Type)) IN ('normal', 'discount')
+"""

@@ -419,3 +419,23 @@ FROM ledger l JOIN retailitem i ON i.ItemID = l.ItemID LEFT JOIN retailplace p O
 WHERE l.Accepted AND lower(rtrim(l.Kind)) IN ('normal','discount','damaged','stolen','adjust')
   AND l.BalanceAfter <= i.LowStockThreshold
 """
+
+SETTLED_ITEMS_SQL = _REPLAY_CTE + """
+, closing AS (SELECT ItemID, arg_max(BalanceAfter, seq) AS q FROM ledger WHERE BalanceAfter IS NOT NULL GROUP BY ItemID)
+SELECT i.ItemID, i.ItemName, i.BuyPrice, i.SellPrice, i.DiscountPrice, COALESCE(c.q, CAST(i.Quantity AS BIGINT)) AS Quantity,
+       i.LowStockThreshold, i.IsActive, i.RetailID
+FROM retailitem i LEFT JOIN closing c ON c.ItemID = i.ItemID
+"""
+
+STOCK_NOTICE_LISTING_SQL = _REPLAY_CTE + """
+, notice AS (
+  SELECT l.seq, l.ItemID, p.AreaID, l.Kind, i.ItemName || ' has ' || CAST(l.BalanceAfter AS VARCHAR) || ' units left.' AS Message,
+         l.ts AS CreatedAt
+  FROM ledger l JOIN retailitem i ON i.ItemID = l.ItemID LEFT JOIN retailplace p ON p.RetailID = i.RetailID
+  WHERE l.Accepted AND lower(rtrim(l.Kind)) IN ('normal','discount','damaged','stolen','adjust')
+    AND l.BalanceAfter <= i.LowStockThreshold)
+SELECT x.seq, x.ItemID, i.ItemName, i.RetailID, p.RetailName, x.AreaID, CAST(NULL AS VARCHAR) AS ManagerName, x.Kind,
+       x.Message, x.CreatedAt
+FROM notice x LEFT JOIN retailitem i ON i.ItemID = x.ItemID LEFT JOIN retailplace p ON p.RetailID = i.RetailID
+ORDER BY x.CreatedAt DESC, x.seq DESC LIMIT 100
+"""
