@@ -12,6 +12,7 @@ CASES = [
     (maintenance_jobs.run_stock_notifications, stock.STOCK_NOTICE_LISTING_SQL),
     (activity_jobs.run_visit_history, activity.ACTIVITY_HISTORY_SQL),
     (catalog_jobs.run_attraction_catalog, catalog.ATTRACTION_CATALOG_SQL),
+    (catalog_jobs.run_event_schedule, catalog.EVENT_SCHEDULE_SQL),
 ]
 
 
