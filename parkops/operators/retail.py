@@ -104,7 +104,7 @@ def _sales_only(transactionlog: DataFrame) -> DataFrame:
     return transactionlog.filter(ci_in("Type", SALE_TYPES))
 
 
-def _sales_measures(keys: list[str]) -> list:
+def _sales_measures() -> list:
     return [F.sum("Quantity").cast("bigint").alias("UnitsSold"),
             F.sum("TotalCost").cast(SUM_MONEY).alias("Revenue"),
             count_if(ci("Type") == "discount").alias("DiscountTransactions")]
@@ -122,7 +122,7 @@ def daily_profit(transactionlog: DataFrame, retailitem: DataFrame, retailplace:
     Loss rows are excluded before grouping; the margin is null at zero revenue.
     """
     per_day = (_sales_only(transactionlog)
-               .groupBy("ItemID", "Date").agg(*_sales_measures(["ItemID", "Date"])))
+               .groupBy("ItemID", "Date").agg(*_sales_measures()))
     joined = per_day.join(_items_with_store(retailitem, retailplace), "ItemID")
     return (_with_profit(joined)
             .select("RetailID", "RetailName", "ItemID", "ItemName", "AreaID", "Date", "UnitsSold",
@@ -161,7 +161,7 @@ def profit_ranking(transactionlog: DataFrame, retailitem: DataFrame, retailplace
     larger ones with :func:`parkops.operators.keys.dense_rank_desc`.
     """
     per_item = (_sales_only(_in_range(transactionlog, start, end))
-                .groupBy("ItemID").agg(*_sales_measures(["ItemID"])))
+                .groupBy("ItemID").agg(*_sales_measures()))
     joined = _with_profit(per_item.join(_items_with_store(retailitem, retailplace, area), "ItemID"))
     if retailitem.count() <= single_task_rows:
         from pyspark.sql.window import Window

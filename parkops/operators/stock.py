@@ -53,21 +53,6 @@ def _reason(known: F.Column) -> F.Column:
             .when(q.isNull() | (q < 0) | ((q == 0) & (kind != "adjust")), F.lit("bad_quantity")))
 
 
-def validated(stock_movement: DataFrame, retailitem: DataFrame) -> DataFrame:
-    """Distinct movements with ``KindKey``, the item's opening stock and a data ``Reason``.
-
-    ``Reason`` is null for rows that pass validation; stock shortfalls are
-    decided later by the replay.
-    """
-    items = retailitem.select("ItemID", F.col("Quantity").cast("bigint").alias("_opening"),
-                              F.lit(True).alias("_known"))
-    moves = distinct_movements(stock_movement).join(items, "ItemID", "left")
-    known = F.col("_known").isNotNull()
-    return (moves.withColumn("KindKey", ci("Kind"))
-            .withColumn("Reason", _reason(known))
-            .withColumn("_known", known))
-
-
 def movement_quarantine(stock_movement: DataFrame, retailitem: DataFrame) -> DataFrame:
     """Feed rows that are bad data, one per ``seq``, with the first reason that applies.
 
