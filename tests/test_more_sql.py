@@ -13,6 +13,7 @@ CASES = [
     (activity_jobs.run_visit_history, activity.ACTIVITY_HISTORY_SQL),
     (catalog_jobs.run_attraction_catalog, catalog.ATTRACTION_CATALOG_SQL),
     (catalog_jobs.run_event_schedule, catalog.EVENT_SCHEDULE_SQL),
+    (catalog_jobs.run_enrich_attractions, catalog.ENRICH_ATTRACTIONS_SQL),
 ]
 
 
