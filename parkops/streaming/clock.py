@@ -12,6 +12,7 @@ last one counted for the employee are dropped as late.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ STATE_SCHEMA = StructType([StructField("last_kind", StringType()), StructField("
                            StructField("last_time", TimestampNTZType())])
 
 
+def _round_half_up(value: float) -> float:
+    """Two decimals, half-up on the value's shortest decimal form, as Spark's ``round`` does."""
+    return float(Decimal(repr(value)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
 def _pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf["_kind"] = pdf["Punch"].astype(str).str.strip().str.lower()
@@ -49,7 +55,7 @@ def _pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
             open_in = t
             out.append((key[0], t, None, None))
         else:
-            hours = round(max((t - open_in).total_seconds() / 3600.0, 0.0), 2)
+            hours = _round_half_up(max((t - open_in).total_seconds() / 3600.0, 0.0))
             out.append((key[0], open_in, t, hours))
             open_in = None
     state.update((last_kind, open_in, last_time))

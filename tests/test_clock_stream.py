@@ -21,3 +21,11 @@ def test_stream_sessions_equal_batch_pairing(spark, scratch_dir):
     streamed = sorted(tuple(r) for r in clock.current_sessions(spark, out).collect())
     batch = sorted(tuple(r) for r in workforce.pair_clock_events(spark.createDataFrame(rows, schema)).collect())
     assert streamed == batch
+
+
+def test_hours_round_like_spark(spark):
+    from pyspark.sql import functions as F
+    values = [0.125, 0.015, 2.675, 1.005, 0.0, 7.5]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    spark_rounded = [r.r for r in df.select(F.round("v", 2).alias("r")).collect()]
+    assert [clock._round_half_up(v) for v in values] == spark_rounded
