@@ -257,3 +257,27 @@ SELECT d.Day, CAST(COALESCE(t.n, 0) AS BIGINT) AS TicketsIssued, CAST(COALESCE(r
        CAST(NULL AS BIGINT) AS Incidents, CAST(COALESCE(v.n, 0) AS BIGINT) AS ActiveReviews
 FROM d LEFT JOIN t USING (Day) LEFT JOIN r USING (Day) LEFT JOIN v USING (Day)
 """
+
+_LONG_COUNTS = ("VisitorSignups", "VisitorsActiveNow", "TicketsIssued", "TicketsActiveIssued", "SaleLogRows", "Incidents",
+                "ActiveReviews")
+_NO_DAY = "CAST(NULL AS DATE)"
+_NO_COUNT = "CAST(NULL AS BIGINT)"
+_NO_AMOUNT = "CAST(NULL AS DECIMAL(38,2))"
+_NO_MEAN = "CAST(NULL AS DOUBLE)"
+
+REPORT_SNAPSHOT_SQL = (
+    "WITH k AS (" + RANGE_SNAPSHOT_SQL + "), ds AS (" + DAILY_SERIES_SQL + ")\n"
+    + "\nUNION ALL ".join(
+        [f"SELECT 'kpi' AS Section, {_NO_DAY} AS Day, '{c}' AS Label, {c} AS Count, {_NO_AMOUNT} AS Amount, "
+         f"{_NO_MEAN} AS Mean FROM k" for c in _LONG_COUNTS]
+        + [f"SELECT 'kpi', {_NO_DAY}, 'SaleLogRevenue', {_NO_COUNT}, SaleLogRevenue, {_NO_MEAN} FROM k",
+           f"SELECT 'kpi', {_NO_DAY}, 'AvgRating', {_NO_COUNT}, {_NO_AMOUNT}, AvgRating FROM k",
+           f"SELECT 'daily', Day, 'TicketsIssued', TicketsIssued, {_NO_AMOUNT}, {_NO_MEAN} FROM ds",
+           f"SELECT 'daily', Day, 'SaleLogRevenue', {_NO_COUNT}, SaleLogRevenue, {_NO_MEAN} FROM ds",
+           f"SELECT 'daily', Day, 'Incidents', Incidents, {_NO_AMOUNT}, {_NO_MEAN} FROM ds",
+           f"SELECT 'daily', Day, 'ActiveReviews', ActiveReviews, {_NO_AMOUNT}, {_NO_MEAN} FROM ds",
+           f"SELECT 'tickets_by_type', {_NO_DAY}, TicketType, CAST(COUNT(*) AS BIGINT), {_NO_AMOUNT}, {_NO_MEAN} FROM ticket "
+           "WHERE IssueDate BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY TicketType",
+           f"SELECT 'sales_by_type', {_NO_DAY}, Type, CAST(COUNT(*) AS BIGINT), "
+           f"CAST(COALESCE(SUM(TotalCost), 0) AS DECIMAL(38,2)), {_NO_MEAN} FROM transactionlog "
+           "WHERE Date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY Type"]))

@@ -41,3 +41,9 @@ def test_report_snapshot_sections(spark, data_root):
     long = j.run_report_snapshot(spark, f"{data_root}/odd")
     sections = {r.Section for r in long.select("Section").distinct().collect()}
     assert sections == {"kpi", "daily", "tickets_by_type", "sales_by_type"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_snapshot_matches_independent_sql(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same(j.run_report_snapshot(spark, tables_dir), duck_for(tables_dir), kpis.REPORT_SNAPSHOT_SQL)
