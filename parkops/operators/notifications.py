@@ -119,3 +119,48 @@ def stock_notifications(notices: DataFrame, retailitem: DataFrame, retailplace:
     if limit is not None:
         out = out.orderBy(F.col("CreatedAt").desc(), F.col("seq").desc()).limit(limit)
     return out
+
+
+NOTIFICATION_FEED_SQL = """
+WITH names AS (SELECT t.*, a.AreaName FROM attraction t LEFT JOIN area a ON a.AreaID = t.AreaID),
+open_alerts AS (SELECT * FROM maintenancealert WHERE lower(rtrim(Handled)) = 'no'),
+b0 AS (
+  SELECT 'inspection' AS Type, CASE WHEN t.SeverityLevel = 'Severe' THEN 'critical' ELSE 'high' END AS Severity,
+         'Maintenance Alert: ' || t.AttractionName AS Title,
+         concat_ws('', m.AlertMessage, ' — flagged at ', strftime(m.CreatedAt, '%Y-%m-%d %H:%M')) AS Detail,
+         0 AS src, row_number() OVER (ORDER BY m.CreatedAt DESC NULLS LAST, m.AlertID DESC) AS pos
+  FROM open_alerts m JOIN attraction t ON t.AttractionID = m.AttractionID
+  ORDER BY m.CreatedAt DESC NULLS LAST, m.AlertID DESC LIMIT 20),
+b1 AS (
+  SELECT 'weather', 'critical', 'Weather Closure: ' || AttractionName,
+         AttractionType || ' in ' || COALESCE(AreaName, 'unknown') || ' shut down by weather trigger.',
+         1, row_number() OVER (ORDER BY AttractionID)
+  FROM names WHERE Status = 'ClosedDueToWeather'),
+b2 AS (
+  SELECT 'shutdown', CASE WHEN SeverityLevel = 'Severe' THEN 'critical' ELSE 'high' END, 'Ride Status: ' || AttractionName,
+         AttractionType || ' in ' || COALESCE(AreaName, 'unknown') || ' '
+           || CASE Status WHEN 'NeedsMaintenance' THEN 'requires immediate maintenance'
+                          WHEN 'UnderMaintenance' THEN 'is under maintenance' WHEN 'Closed' THEN 'is closed' END
+           || '. Severity: ' || COALESCE(SeverityLevel, 'None') || '.',
+         2, row_number() OVER (ORDER BY CASE lower(rtrim(SeverityLevel)) WHEN 'severe' THEN 1 WHEN 'low' THEN 2
+                                                                         WHEN 'none' THEN 3 ELSE 0 END,
+                                        AttractionName, AttractionID)
+  FROM names WHERE Status IN ('Closed', 'NeedsMaintenance', 'UnderMaintenance')
+    AND AttractionID NOT IN (SELECT AttractionID FROM open_alerts)),
+late AS (
+  SELECT t.*, a.AreaName FROM maintenanceassignment t LEFT JOIN area a ON a.AreaID = t.AreaID
+  WHERE t.DueDate < DATE '2026-06-30' AND lower(rtrim(t.Status)) IS DISTINCT FROM 'completed'
+  ORDER BY t.DueDate, t.MaintenanceAssignmentID LIMIT 10),
+b3 AS (
+  SELECT 'overdue', 'high', 'Overdue Task: ' || COALESCE(AreaName, 'Unknown Area'),
+         'Task #' || CAST(MaintenanceAssignmentID AS VARCHAR) || ' · Employee ' || CAST(EmployeeID AS VARCHAR)
+           || ' · due ' || strftime(DueDate, '%Y-%m-%d') || '. "'
+           || CASE WHEN length(TaskDescription) > 70 THEN substr(TaskDescription, 1, 70) || '…' ELSE TaskDescription END
+           || '"',
+         3, row_number() OVER (ORDER BY DueDate, MaintenanceAssignmentID)
+  FROM late),
+u AS (SELECT * FROM b0 UNION ALL SELECT * FROM b1 UNION ALL SELECT * FROM b2 UNION ALL SELECT * FROM b3)
+SELECT CAST(row_number() OVER (ORDER BY CASE Severity WHEN 'critical' THEN 0 WHEN 'high' THEN 1 ELSE 2 END, src, pos)
+            AS INTEGER) AS Position, Type, Severity, Title, Detail
+FROM u
+"""

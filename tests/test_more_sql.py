@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from parkops.operators import activity, catalog, maintenance, stock
+from parkops.operators import activity, catalog, maintenance, notifications, stock
 from parkops.plans import activity_jobs, catalog_jobs, maintenance_jobs, stock_jobs
 from tests.conftest import duck_for
 from tests.oracle import assert_same
@@ -14,6 +14,7 @@ CASES = [
     (catalog_jobs.run_attraction_catalog, catalog.ATTRACTION_CATALOG_SQL),
     (catalog_jobs.run_event_schedule, catalog.EVENT_SCHEDULE_SQL),
     (catalog_jobs.run_enrich_attractions, catalog.ENRICH_ATTRACTIONS_SQL),
+    (maintenance_jobs.run_notification_feed, notifications.NOTIFICATION_FEED_SQL),
 ]
 
 
