@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 from decimal import Decimal
 
@@ -111,3 +112,15 @@ def test_distributed_dense_rank_matches_window(spark):
     want = {r.K: r.R for r in df.select("K", F.dense_rank().over(Window.orderBy(F.col("V").desc_nulls_last()))
                                         .alias("R")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 20])
+def test_assign_ids_are_dense_and_ordered(spark, block):
+    import random
+
+    from parkops.operators.keys import assign_ids
+    rng = random.Random(block)
+    seqs = rng.sample(range(1, 5000), 300)
+    df = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    got = sorted((r.seq, r.K) for r in assign_ids(df, ["seq"], "K", 41, block_col="seq", block=block).collect())
+    assert [k for _, k in got] == list(range(42, 42 + len(seqs)))
