@@ -1,7 +1,8 @@
-import pytest
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from parkops.operators import changes
 
 
