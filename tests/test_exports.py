@@ -38,3 +38,17 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
     back = {r.ID: r.Comment for r in export.read_csv_text(spark, path, ["ID", "Comment"]).collect()}
     assert back == {"1": 'He said "wow", twice', "2": "line one\nline two\r\nthree", "3": "  padded  ",
                     "4": "", "5": "", "6": "naïve café 🎢"}
+
+
+def test_json_lines_write_explicit_nulls_and_seconds(spark, scratch_dir):
+    import datetime as dt
+    df = spark.createDataFrame([(1, None, dt.datetime(2026, 1, 2, 3, 4, 5, 678000))],
+                               "AlertID long, AlertMessage string, CreatedAt timestamp_ntz")
+    out = os.path.join(scratch_dir, "nulls")
+    export.export_json(df, out)
+    lines = []
+    for part in sorted(f for f in os.listdir(out) if f.endswith(".json")):
+        with open(os.path.join(out, part), encoding="utf-8") as fh:
+            lines += [line for line in fh if line.strip()]
+    assert [json.loads(line) for line in lines] == [
+        {"AlertID": 1, "AlertMessage": None, "CreatedAt": "2026-01-02 03:04:05"}]

@@ -77,3 +77,18 @@ def test_late_row_is_rejected(spark, scratch_dir):
     got = {r.seq: (r.Accepted, r.Reason, r.BalanceAfter)
            for r in stock_stream.read_stream_output(spark, out, "ledger").collect()}
     assert got == {5: (True, None, 8), 3: (False, "late", 8)}
+
+
+def test_alert_stream_keeps_null_times_and_drops_repeats(spark, scratch_dir):
+    import datetime as dt
+    src, sink, ck = (os.path.join(scratch_dir, p) for p in ("src", "sink", "ck"))
+    schema = "AlertID long, AttractionID long, AlertMessage string, CreatedAt timestamp_ntz, Handled string"
+    # made-up alerts for the test
+    first = [(1, 5, "Check brakes", None, "No"), (2, 5, "Check brakes", dt.datetime(2026, 1, 1, 9), "no "),
+             (3, 6, "Loose bar", dt.datetime(2026, 1, 1, 9), "Yes"), (4, 6, None, dt.datetime(2026, 1, 2), None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/a")
+    alerts.run_new_alert_stream(spark, f"{src}/*", sink, ck).awaitTermination()
+    time.sleep(1.1)
+    spark.createDataFrame([first[0], (5, 5, "Check brakes", None, "No")], schema).coalesce(1).write.parquet(f"{src}/b")
+    alerts.run_new_alert_stream(spark, f"{src}/*", sink, ck).awaitTermination()
+    assert sorted(r.AlertID for r in spark.read.parquet(sink).collect()) == [1, 2, 5]
