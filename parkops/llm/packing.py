@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.llm.texts import slices
-from parkops.llm.tokens import WordTokens
+from parkops.llm.tokens import word_tokens
 from parkops.session import fresh_subdir
 
 
@@ -50,7 +50,7 @@ def plan_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, tuple
 
 def _pieces_of(path: str, size: int, end_id: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen, part = WordTokens(path), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
+        tokens, seen, part = word_tokens(path), np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4")
         for batch in slices(batches):
             rows, kept = [], []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.llm.texts import slices
-from parkops.llm.tokens import WordTokens
+from parkops.llm.tokens import word_tokens
 
 #: Sequences are numbered task by task; a task makes fewer than this many.
 PER_TASK = 1_000_000
@@ -50,7 +50,7 @@ def places(numbers: np.ndarray, key: int, size: int = NUMBERS) -> np.ndarray:
 def _sequences(path: str, size: int, end_id: int, key: int, width: str):
     """Tokens of a task's documents in a row, cut every ``size``; the last sequence is filled up with the end id."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, made, end = WordTokens(path), 0, np.array([end_id], "<u4")
+        tokens, made, end = word_tokens(path), 0, np.array([end_id], "<u4")
         ids, owners = np.empty(0, "<u4"), np.empty(0, np.int64)
 
         def rows(last: bool) -> pa.RecordBatch:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 import regex
@@ -62,3 +63,9 @@ class WordTokens(dict):
         if not text.isascii() and _WHOLE.search(text) or any(x in text for x in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One per vocabulary and Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokens(path)
