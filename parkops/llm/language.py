@@ -9,6 +9,7 @@ segmentation has to be right.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,6 +31,7 @@ class Model(NamedTuple):
     languages: list[str]
     prior: np.ndarray  # log share of each language among the training documents
     pieces: dict[str, np.ndarray]  # a probability for each language
+    key: str = ""  # tells models apart
 
 
 def read_pieces(path: str, longest: int = 12) -> list[str]:
@@ -110,7 +112,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
             pieces[r.piece][languages.index(r.lang)] += r.n
         total = sum(pieces.values())
         pieces = {x: n / total for x, n in pieces.items()}
-    return Model(languages, prior, pieces)
+    return Model(languages, prior, pieces, uuid.uuid4().hex)
 
 
 class _Words(dict):
@@ -131,6 +133,17 @@ class _Words(dict):
         return coded
 
 
+_KNOWN: dict[str, _Words] = {}
+
+
+def _known_words(model: Model) -> _Words:
+    """The word table of the worker's latest model, so that later tasks know the words of earlier ones."""
+    if model.key not in _KNOWN:
+        _KNOWN.clear()
+        _KNOWN[model.key] = _Words(model)
+    return _KNOWN[model.key]
+
+
 def identify_language(documents: DataFrame, model: Model, text: str = "text", guess: str = "language") -> DataFrame:
     """Add the struct ``guess``: lang, the likeliest learned language, and score, its probability.
 
@@ -139,7 +152,7 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
     repeated rows are judged alike; other columns stay as they are.
     """
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _Words(model)
+        known = _known_words(model)
         for texts in batches:
             langs, scores = [], []
             for text in texts:
