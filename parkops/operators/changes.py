@@ -229,7 +229,8 @@ def complete_tasks(tasks: DataFrame, maintenance: DataFrame, updates: DataFrame,
                           F.col("DueDate").alias("_due"), F.col("EmployeeID").alias("_emp"))
     per_task = Window.partitionBy("MaintenanceAssignmentID").orderBy("seq")
     u = updates.join(stored, "MaintenanceAssignmentID")
-    before = F.coalesce(F.lag("Status").over(per_task), F.col("_stored"))
+    earlier = per_task.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("Status", ignorenulls=True).over(earlier), F.col("_stored"))
     u = u.withColumn("_before", before)
     moved = u.filter(ci_eq("Status", "Completed") & ~F.coalesce(ci_eq("_before", "Completed"), F.lit(False)))
     severity = F.coalesce(F.col("Severity"), F.lit("Low")) if "Severity" in cols else F.lit("Low")
@@ -240,7 +241,8 @@ def complete_tasks(tasks: DataFrame, maintenance: DataFrame, updates: DataFrame,
                         severity.alias("Severity"), F.lit("Completed").alias("Status"))
     history = assign_ids(rows, ["seq"], "MaintenanceID", max_key(maintenance, "MaintenanceID"), block_col="seq")
     history = history.select(maintenance.columns)
-    last = updates.groupBy("MaintenanceAssignmentID").agg(F.max_by("Status", "seq").alias("_last"))
+    last = (updates.where("Status IS NOT NULL").groupBy("MaintenanceAssignmentID")
+            .agg(F.max_by("Status", "seq").alias("_last")))
     new_tasks = (tasks.join(last, "MaintenanceAssignmentID", "left")
                  .withColumn("Status", F.coalesce("_last", "Status")).select(tasks.columns))
     return {"tasks": new_tasks, "history_added": history, "maintenance": maintenance.unionByName(history)}
@@ -250,7 +252,7 @@ def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | No
     """Append ``rows`` (ordered by ``seq``) with defaults and keys continuing from the maximum.
 
     Columns missing from ``rows`` take ``defaults`` (else null); a key given
-    in ``rows`` is kept, a null key is assigned.
+    in ``rows`` is kept, a null key is assigned after all given ones.
     """
     defaults = defaults or {}
     types = dict(table.dtypes)
@@ -261,8 +263,8 @@ def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | No
         elif c in defaults:
             filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(defaults[c]).cast(t)))
     given = filled.filter(F.col(key).isNotNull())
-    missing = assign_ids(filled.filter(F.col(key).isNull()).drop(key), ["seq"], key, max_key(table, key),
-                         block_col="seq")
+    start = max(max_key(table, key), max_key(given, key))
+    missing = assign_ids(filled.filter(F.col(key).isNull()).drop(key), ["seq"], key, start, block_col="seq")
     return table.unionByName(given.select(table.columns)).unionByName(missing.select(table.columns))
 
 
@@ -271,12 +273,14 @@ def update_rows(table: DataFrame, patches: DataFrame, key: str, columns: list[st
     """Keyed column patches (seq, key, Column, Value[, Owner]); the latest per key and column wins.
 
     Only ``columns`` may change, values are cast to the column type and may
-    be null.  With ``owner_col`` a patch applies only to rows whose
+    be null; a value that doesn't convert is ignored.  With ``owner_col`` a patch applies only to rows whose
     ``owner_col`` equals the patch's ``Owner`` (a visitor editing their own
     booking, for example).
     """
     types = dict(table.dtypes)
     p = patches.filter(F.col("Column").isin(*columns))
+    for c in columns:
+        p = p.filter((F.col("Column") != c) | F.col("Value").isNull() | F.col("Value").try_cast(types[c]).isNotNull())
     if owner_col is not None:
         owners = table.select(F.col(key).alias("_k"), F.col(owner_col).alias("_owner"))
         p = p.join(owners, p[key] == owners["_k"]).filter(F.col("Owner") == F.col("_owner")).drop("_k", "_owner")

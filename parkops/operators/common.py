@@ -42,7 +42,11 @@ def margin_pct(profit: Column, revenue: Column, zero_value=None) -> Column:
 
     ``zero_value`` is returned when revenue is 0 or null (null by default).
     """
-    pct = F.round(F.try_divide(profit * F.lit(100), revenue), 2).cast(SUM_MONEY)
+    # one rounding: twice the hundredths of a percent in whole cents, halved by integer division
+    part, whole = (F.abs(x * 100).cast("decimal(30,0)") for x in (profit, revenue))
+    hundredths = F.floor(F.try_divide(part * 20_000 + whole, whole * 2)).cast("decimal(30,0)")
+    pct = (F.signum(profit.cast("double")) * F.signum(revenue.cast("double"))).cast("int") * hundredths / 100
+    pct = pct.cast(SUM_MONEY)
     if zero_value is None:
         return pct
     return F.coalesce(pct, F.lit(zero_value).cast(SUM_MONEY))

@@ -48,15 +48,16 @@ def max_key(df: DataFrame, key: str) -> int:
 def dense_rank_desc(df: DataFrame, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = dense rank of ``value_col``, 1 for the largest, without a global window.
 
-    Distinct values are range-partitioned in descending order, so partition
-    ``p`` holds a contiguous run of values; each partition's distinct count
-    gives its offset (a window over one row per partition), and values are
-    ranked inside their partition.  Null values rank last, after every value.
+    Distinct values are dealt to ranges between fixed quantiles; each range's
+    distinct count gives its offset (a window over one row per range), and
+    values are ranked inside their range.  Null values rank last.
     """
     values = df.select(value_col).distinct()
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = values.repartitionByRange(n, F.col(value_col).desc_nulls_last()) \
-        .withColumn("_rp", F.spark_partition_id())
+    number = F.col(value_col).cast("double")
+    edges = values.select(number.alias("v")).approxQuantile("v", [i / n for i in range(1, n)], 0.01)
+    above = sum([(number < edge).cast("int") for edge in sorted(set(edges))], F.lit(0))
+    ranged = values.withColumn("_rp", F.coalesce(above, F.lit(n)))
     sizes = ranged.groupBy("_rp").agg(F.count(F.lit(1)).alias("_rn"))
     offsets = sizes.select("_rp", F.coalesce(F.sum("_rn").over(
         Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_roff"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     every node sees.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="parkops-")  # one process, so every task sees it
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

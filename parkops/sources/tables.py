@@ -108,7 +108,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     missing = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            value = F.col(field.name).cast(field.dataType)
+            if defaults.get(field.name) is not None:  # null in the rows of files written before the column
+                value = F.coalesce(value, F.lit(defaults[field.name]).cast(field.dataType))
+            cols.append(value.alias(field.name))
         elif field.name in defaults or field.nullable:
             cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
         else:
@@ -121,11 +124,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one park table from ``base_dir/<name>.parquet`` with its schema.
 
-    Only the file footer is consulted to learn which columns exist, so the
-    check costs no scan; column pruning and filter pushdown still reach the
-    Parquet reader because the projection is a plain select of file columns.
+    Files of one folder may come from different versions: columns are those of
+    all footers together, and rows of older files take the defaults.  A file
+    that lacks a required column stops the read.  Such files show as nulls,
+    which row-group statistics find without reading values.
     """
-    raw = spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    raw = spark.read.option("mergeSchema", "true").parquet(path)
+    if len(raw.inputFiles()) > 1:
+        required = [f.name for f in SCHEMAS[name].fields if not f.nullable and f.name not in OPTIONAL_DEFAULTS.get(name, {}) and f.name in raw.columns]
+        for column in required:
+            for row in raw.where(F.isnull(column)).select("_metadata.file_path").distinct().collect():
+                if column not in spark.read.parquet(row.file_path).columns:
+                    raise ValueError(f"table {name}: {row.file_path} lacks the required column {column}")
     return conform(raw, name)
 
 

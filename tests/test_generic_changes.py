@@ -9,7 +9,7 @@ def test_append_update_delete(spark):
     rows = spark.createDataFrame([(1, None, "c"), (2, 10, "d")], "seq long, K long, Name string")
     out = changes.append_rows(table, rows, "K", {"V": 0})
     assert sorted(tuple(r) for r in out.collect()) == [
-        (1, "a", 5, None), (2, "b", 6, 9), (3, "c", 0, None), (10, "d", 0, None)]
+        (1, "a", 5, None), (2, "b", 6, 9), (10, "d", 0, None), (11, "c", 0, None)]
     patches = spark.createDataFrame([(1, 2, "V", "7", 9), (2, 2, "V", None, 9), (3, 1, "V", "1", 4), (4, 2, "Name", "z", 9)],
                                     "seq long, K long, Column string, Value string, Owner long")
     upd = changes.update_rows(table, patches, "K", ["V"], owner_col="Owner")

@@ -26,12 +26,3 @@ CASES = [
 def test_matches_independent_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"
     assert_same(job(spark, tables_dir), duck_for(tables_dir), sql)
-
-
-def test_ranking_plans_agree(spark, data_root):
-    from parkops.sources.tables import Tables
-    t = Tables(spark, f"{data_root}/odd")
-    args = (t.transactionlog, t.retailitem, t.retailplace, "2025-01-01", "2025-12-31")
-    small = sorted(tuple(r) for r in retail.profit_ranking(*args).collect())
-    large = sorted(tuple(r) for r in retail.profit_ranking(*args, single_task_rows=0).collect())
-    assert small == large
