@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.window import Window
 
+from parkops.session import shared_dir
+
 #: What may follow "<" or "[" in the control strings of common chat templates, this one's first.
 _CONTROL = r"\||/?s>|/?INST\]|/?SYS>>"
 _PLAIN = re.compile(rf"([<\[]\\*)({_CONTROL})")
@@ -71,6 +73,7 @@ def choose_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     that only lead round in a circle have no root and are left out.  Of rows
     with the same tree and message id the first by content counts.
     """
+    shared_dir(messages.sparkSession)
     key = lambda message: F.struct(F.col("tree_id").alias("tree"), F.col(message).cast("string").alias("message"))
     unique = (messages.groupBy("tree_id", "message_id").agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("m"))
               .select("tree_id", "message_id", "m.*"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkops.session import shared_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a long, b long) can reach: node, component.
@@ -21,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    shared_dir(links.sparkSession)
     # a is always the larger node
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()).checkpoint()
     before, now = None, state(edges)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from parkops.llm.texts import WORD, TextCoder, ascii_lower
+from parkops.session import shared_dir
 
 _LEAKS = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int64()), ("beyond", pa.int64())]))),
                     ("items", pa.list_(pa.string())), ("clean", pa.string())])
@@ -97,6 +98,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", l
     without an id still mark words but aren't listed; an empty benchmark
     marks nothing.  Other columns stay as they are.
     """
+    shared_dir(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("item_text"))
     chars = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
     blocks = -(-chars // block_chars) or 1

@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkops.session import shared_dir
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Longer runs of letters are scored in parts of so many characters.
 _PART = 24
@@ -93,6 +95,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
     Rows without a text or a language teach nothing.  The driver receives a
     number per language and vocabulary piece.
     """
+    shared_dir(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages, names = sorted(counts), read_pieces(vocabulary_path)
