@@ -1,99 +1,35 @@
-"""Notification feeds for the maintenance and retail portals.
-
-Each feed is a union of small, independently limited branches (the newest
-alerts, the oldest overdue tasks, closures, low-stock notices), so every
-branch is a top-k or a filter over its own table and the union is sorted
-only once, on a handful of rows per branch.
-"""
+"""Notification listings over alerts, tasks, stock and incidents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from parkops.functions.text import ci, ci_in
+from parkops.functions.text import ci
 from parkops.operators.common import as_date
-from parkops.operators.maintenance import SHUTDOWN_STATUSES, _open_alerts, severity_rank
-
-# Wording of the feed entries.
-SHUTDOWN_LABELS = {"NeedsMaintenance": "requires immediate maintenance",
-                   "UnderMaintenance": "is under maintenance",
-                   "Closed": "is closed"}
-SEVERITY_ORDER = {"critical": 0, "high": 1, "medium": 2}
-ALERT_BRANCH_LIMIT = 20
-OVERDUE_BRANCH_LIMIT = 10
-OVERDUE_TEXT_LIMIT = 70
 
 
+def notification_feed(maintenancealert: DataFrame, maintenanceassignment: DataFrame, retailitem: DataFrame,
+                      incidentreport: DataFrame, as_of, each: int = 25) -> DataFrame:
+    """The newest notifications of every kind, newest first: RaisedAt, Kind, SourceID, Text.
 
-def notification_feed(maintenancealert: DataFrame, attraction: DataFrame, area: DataFrame,
-                      maintenanceassignment: DataFrame, as_of, employee: DataFrame | None = None) -> DataFrame:
-    """The maintenance portal's notifications, most severe first, then in source order.
-
-    Branches: the 20 newest open alerts, every weather closure, every closed
-    or maintenance-status attraction without an open alert, and the 10
-    oldest overdue tasks.  Each branch numbers its own rows; the union is
-    then ranked by severity, branch and that number.  Branches other than
-    the two top-k ones are bounded by the attraction table, a dimension.
+    Open alerts and incidents count from when they were raised, open tasks
+    from their creation, and items at or below their stock threshold from
+    ``as_of``, the lowest stock first.  Each kind gives at most ``each`` rows,
+    by a top-k over its own table.
     """
-    names = attraction.select("AttractionID", "AttractionName", "AttractionType", "AreaID", "Status",
-                              "SeverityLevel").join(area.select("AreaID", "AreaName"), "AreaID", "left")
-    where = F.coalesce(F.col("AreaName"), F.lit("unknown"))
-
-    def numbered(df: DataFrame, source: int, *order) -> DataFrame:
-        return df.select("Type", "Severity", "Title", "Detail", F.lit(source).alias("_source"),
-                         F.row_number().over(Window.orderBy(*order)).alias("_pos"))
+    def newest(rows: DataFrame, kind: str, at, key: str, text, *first) -> DataFrame:
+        found = rows.select(at.cast("timestamp_ntz").alias("RaisedAt"), F.lit(kind).alias("Kind"), F.col(key).alias("SourceID"), text.alias("Text"), *first)
+        return found.orderBy(F.col("RaisedAt").desc_nulls_last(), *[c for c in found.columns[4:]], F.desc("SourceID")).limit(each).select("RaisedAt", "Kind", "SourceID", "Text")
 
-    alert_order = [F.col("CreatedAt").desc_nulls_last(), F.col("AlertID").desc()]
-    alerts = (_open_alerts(maintenancealert)
-              .join(attraction.select("AttractionID", "AttractionName", "SeverityLevel"), "AttractionID")
-              .orderBy(*alert_order).limit(ALERT_BRANCH_LIMIT)
-              .select("AlertID", "CreatedAt", F.lit("inspection").alias("Type"),
-                      F.when(F.col("SeverityLevel") == "Severe", "critical").otherwise("high").alias("Severity"),
-                      F.concat(F.lit("Maintenance Alert: "), F.col("AttractionName")).alias("Title"),
-                      F.concat_ws("", F.col("AlertMessage"), F.lit(" — flagged at "),
-                                  F.date_format("CreatedAt", "yyyy-MM-dd HH:mm")).alias("Detail")))
-    weather = (names.filter(F.col("Status") == "ClosedDueToWeather")
-               .select("AttractionID", F.lit("weather").alias("Type"), F.lit("critical").alias("Severity"),
-                       F.concat(F.lit("Weather Closure: "), F.col("AttractionName")).alias("Title"),
-                       F.concat(F.col("AttractionType"), F.lit(" in "), where,
-                                F.lit(" shut down by weather trigger.")).alias("Detail")))
-    label = F.col("Status")
-    for status, text in reversed(list(SHUTDOWN_LABELS.items())):
-        label = F.when(F.col("Status") == status, F.lit(text)).otherwise(label)
-    shut = (names.filter(F.col("Status").isin(*SHUTDOWN_STATUSES))
-            .join(_open_alerts(maintenancealert).select("AttractionID"), "AttractionID", "left_anti")
-            .select("AttractionID", "AttractionName", severity_rank("SeverityLevel").alias("_rank"),
-                    F.lit("shutdown").alias("Type"),
-                    F.when(F.col("SeverityLevel") == "Severe", "critical").otherwise("high").alias("Severity"),
-                    F.concat(F.lit("Ride Status: "), F.col("AttractionName")).alias("Title"),
-                    F.concat(F.col("AttractionType"), F.lit(" in "), where, F.lit(" "), label,
-                             F.lit(". Severity: "), F.coalesce("SeverityLevel", F.lit("None")), F.lit(".")).alias("Detail")))
-    late = maintenanceassignment.filter((F.col("DueDate") < as_date(as_of))
-                                        & ~F.coalesce(ci("Status") == "completed", F.lit(False)))
-    if employee is not None:
-        late = late.join(employee.select("EmployeeID", F.col("Name").alias("EmployeeName")), "EmployeeID", "left")
-    else:
-        late = late.withColumn("EmployeeName", F.lit(None).cast("string"))
-    late = (late.join(area.select("AreaID", "AreaName"), "AreaID", "left")
-            .orderBy("DueDate", "MaintenanceAssignmentID").limit(OVERDUE_BRANCH_LIMIT))
-    text = F.col("TaskDescription")
-    short = F.when(F.length(text) > OVERDUE_TEXT_LIMIT,
-                   F.concat(F.substring(text, 1, OVERDUE_TEXT_LIMIT), F.lit("…"))).otherwise(text)
-    who = F.coalesce(F.col("EmployeeName"), F.concat(F.lit("Employee "), F.col("EmployeeID").cast("string")))
-    overdue = late.select(
-        "DueDate", "MaintenanceAssignmentID", F.lit("overdue").alias("Type"), F.lit("high").alias("Severity"),
-        F.concat(F.lit("Overdue Task: "), F.coalesce("AreaName", F.lit("Unknown Area"))).alias("Title"),
-        F.concat(F.lit("Task #"), F.col("MaintenanceAssignmentID").cast("string"), F.lit(" · "), who,
-                 F.lit(" · due "), F.date_format("DueDate", "yyyy-MM-dd"), F.lit('. "'), short, F.lit('"')).alias("Detail"))
-    rows = (numbered(alerts, 0, *alert_order)
-            .unionByName(numbered(weather, 1, "AttractionID"))
-            .unionByName(numbered(shut, 2, "_rank", "AttractionName", "AttractionID"))
-            .unionByName(numbered(overdue, 3, "DueDate", "MaintenanceAssignmentID")))
-    sev = F.when(F.col("Severity") == "critical", 0).when(F.col("Severity") == "high", 1).otherwise(2)
-    position = F.row_number().over(Window.orderBy(sev, "_source", "_pos"))
-    return rows.select(position.cast("int").alias("Position"), "Type", "Severity", "Title", "Detail")
+    low = retailitem.where(F.col("IsActive") & (F.col("Quantity") <= F.col("LowStockThreshold")))
+    left = F.concat("ItemName", F.lit(": "), F.col("Quantity").cast("string"), F.lit(" left"))
+    feed = (newest(maintenancealert.where(ci("Handled") == "no"), "alert", F.col("CreatedAt"), "AlertID", F.col("AlertMessage"))
+            .unionByName(newest(maintenanceassignment.where(~F.coalesce(ci("Status") == "completed", F.lit(False))), "task", F.col("CreatedAt"),
+                                "MaintenanceAssignmentID", F.col("TaskDescription")))
+            .unionByName(newest(low, "stock", as_date(as_of), "ItemID", left, "Quantity"))
+            .unionByName(newest(incidentreport, "incident", F.col("ReportDate"), "ReportID", F.coalesce("Description", "ReportType"))))
+    return feed.orderBy(F.col("RaisedAt").desc_nulls_last(), "Kind", F.desc("SourceID"))
 
 
 def stock_notifications(notices: DataFrame, retailitem: DataFrame, retailplace: DataFrame,
@@ -122,45 +58,14 @@ def stock_notifications(notices: DataFrame, retailitem: DataFrame, retailplace:
 
 
 NOTIFICATION_FEED_SQL = """
-WITH names AS (SELECT t.*, a.AreaName FROM attraction t LEFT JOIN area a ON a.AreaID = t.AreaID),
-open_alerts AS (SELECT * FROM maintenancealert WHERE lower(rtrim(Handled)) = 'no'),
-b0 AS (
-  SELECT 'inspection' AS Type, CASE WHEN t.SeverityLevel = 'Severe' THEN 'critical' ELSE 'high' END AS Severity,
-         'Maintenance Alert: ' || t.AttractionName AS Title,
-         concat_ws('', m.AlertMessage, ' — flagged at ', strftime(m.CreatedAt, '%Y-%m-%d %H:%M')) AS Detail,
-         0 AS src, row_number() OVER (ORDER BY m.CreatedAt DESC NULLS LAST, m.AlertID DESC) AS pos
-  FROM open_alerts m JOIN attraction t ON t.AttractionID = m.AttractionID
-  ORDER BY m.CreatedAt DESC NULLS LAST, m.AlertID DESC LIMIT 20),
-b1 AS (
-  SELECT 'weather', 'critical', 'Weather Closure: ' || AttractionName,
-         AttractionType || ' in ' || COALESCE(AreaName, 'unknown') || ' shut down by weather trigger.',
-         1, row_number() OVER (ORDER BY AttractionID)
-  FROM names WHERE Status = 'ClosedDueToWeather'),
-b2 AS (
-  SELECT 'shutdown', CASE WHEN SeverityLevel = 'Severe' THEN 'critical' ELSE 'high' END, 'Ride Status: ' || AttractionName,
-         AttractionType || ' in ' || COALESCE(AreaName, 'unknown') || ' '
-           || CASE Status WHEN 'NeedsMaintenance' THEN 'requires immediate maintenance'
-                          WHEN 'UnderMaintenance' THEN 'is under maintenance' WHEN 'Closed' THEN 'is closed' END
-           || '. Severity: ' || COALESCE(SeverityLevel, 'None') || '.',
-         2, row_number() OVER (ORDER BY CASE lower(rtrim(SeverityLevel)) WHEN 'severe' THEN 1 WHEN 'low' THEN 2
-                                                                         WHEN 'none' THEN 3 ELSE 0 END,
-                                        AttractionName, AttractionID)
-  FROM names WHERE Status IN ('Closed', 'NeedsMaintenance', 'UnderMaintenance')
-    AND AttractionID NOT IN (SELECT AttractionID FROM open_alerts)),
-late AS (
-  SELECT t.*, a.AreaName FROM maintenanceassignment t LEFT JOIN area a ON a.AreaID = t.AreaID
-  WHERE t.DueDate < DATE '2026-06-30' AND lower(rtrim(t.Status)) IS DISTINCT FROM 'completed'
-  ORDER BY t.DueDate, t.MaintenanceAssignmentID LIMIT 10),
-b3 AS (
-  SELECT 'overdue', 'high', 'Overdue Task: ' || COALESCE(AreaName, 'Unknown Area'),
-         'Task #' || CAST(MaintenanceAssignmentID AS VARCHAR) || ' · Employee ' || CAST(EmployeeID AS VARCHAR)
-           || ' · due ' || strftime(DueDate, '%Y-%m-%d') || '. "'
-           || CASE WHEN length(TaskDescription) > 70 THEN substr(TaskDescription, 1, 70) || '…' ELSE TaskDescription END
-           || '"',
-         3, row_number() OVER (ORDER BY DueDate, MaintenanceAssignmentID)
-  FROM late),
-u AS (SELECT * FROM b0 UNION ALL SELECT * FROM b1 UNION ALL SELECT * FROM b2 UNION ALL SELECT * FROM b3)
-SELECT CAST(row_number() OVER (ORDER BY CASE Severity WHEN 'critical' THEN 0 WHEN 'high' THEN 1 ELSE 2 END, src, pos)
-            AS INTEGER) AS Position, Type, Severity, Title, Detail
-FROM u
+WITH kinds AS (
+  SELECT CreatedAt AS RaisedAt, 'alert' AS Kind, AlertID AS SourceID, AlertMessage AS Text, 0 AS First
+  FROM maintenancealert WHERE lower(rtrim(Handled)) = 'no'
+  UNION ALL SELECT CreatedAt, 'task', MaintenanceAssignmentID, TaskDescription, 0
+  FROM maintenanceassignment WHERE lower(rtrim(Status)) IS DISTINCT FROM 'completed'
+  UNION ALL SELECT TIMESTAMP '2026-06-30', 'stock', ItemID, ItemName || ': ' || CAST(Quantity AS VARCHAR) || ' left', Quantity
+  FROM retailitem WHERE IsActive AND Quantity <= LowStockThreshold
+  UNION ALL SELECT ReportDate, 'incident', ReportID, COALESCE(Description, ReportType), 0 FROM incidentreport)
+SELECT RaisedAt, Kind, SourceID, Text FROM kinds
+QUALIFY row_number() OVER (PARTITION BY Kind ORDER BY RaisedAt DESC NULLS LAST, First, SourceID DESC) <= 25
 """

@@ -136,7 +136,8 @@ def run_problem_attractions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_notification_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parkops.operators import notifications
     t = Tables(spark, tables_dir)
-    return notifications.notification_feed(t.maintenancealert, t.attraction, t.area, t.maintenanceassignment, AS_OF)
+    return notifications.notification_feed(t.maintenancealert, t.maintenanceassignment, t.retailitem,
+                                           spark.read.parquet(f"{tables_dir}/incidentreport.parquet"), AS_OF)
 
 
 def run_stock_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def scratch_dir():
 
 def duck_for(tables_dir: str):
     con = duckdb.connect()
-    for name in PARK_TABLES:
+    for name in (*PARK_TABLES, "weather", "incidentreport"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -3,24 +3,17 @@ import datetime as dt
 from parkops.operators import notifications
 
 
-def test_feed_orders_by_severity_then_source(spark):
-    # made-up alerts and tasks for the test
-    area = spark.createDataFrame([(1, "North")], "AreaID long, AreaName string")
-    attraction = spark.createDataFrame(
-        [(1, "Comet", "Ride", 1, "Open", "Low"), (2, "Drop", "Ride", 1, "ClosedDueToWeather", "None"),
-         (3, "Stage", "Show", None, "Closed", "Severe"), (4, "Swing", "Ride", 1, "NeedsMaintenance", "Low")],
-        "AttractionID long, AttractionName string, AttractionType string, AreaID long, Status string, SeverityLevel string")
-    alerts = spark.createDataFrame([(10, 1, "Check brakes", dt.datetime(2026, 6, 1, 9, 30, 15), "No"),
-                                    (11, 4, "Old", dt.datetime(2026, 5, 1), "Yes")],
-                                   "AlertID long, AttractionID long, AlertMessage string, CreatedAt timestamp_ntz, Handled string")
-    tasks = spark.createDataFrame([(5, 7, 1, "x" * 80, "Pending", dt.date(2026, 6, 1)),
-                                   (6, 7, 1, "done", "Completed", dt.date(2026, 6, 1))],
-                                  "MaintenanceAssignmentID long, EmployeeID long, AreaID long, TaskDescription string, "
-                                  "Status string, DueDate date")
-    rows = notifications.notification_feed(alerts, attraction, area, tasks, "2026-06-30").orderBy("Position").collect()
-    assert [(r.Type, r.Severity) for r in rows] == [
-        ("weather", "critical"), ("shutdown", "critical"), ("inspection", "high"), ("shutdown", "high"),
-        ("overdue", "high")]
-    assert rows[2].Detail == "Check brakes — flagged at 2026-06-01 09:30"
-    assert rows[1].Detail == "Show in unknown is closed. Severity: Severe."
-    assert rows[4].Detail == 'Task #5 · Employee 7 · due 2026-06-01. "' + "x" * 70 + '…"'
+def test_feed_has_every_kind_newest_first(spark):
+    # made-up rows for the test
+    day = lambda n: dt.datetime(2026, 6, n, 9)
+    alerts = spark.createDataFrame([(1, "Check brakes", day(3), "No"), (2, "Old", day(1), "No"), (3, "Done", day(9), "yes ")],
+                                   "AlertID long, AlertMessage string, CreatedAt timestamp_ntz, Handled string")
+    tasks = spark.createDataFrame([(5, "Oil", "Pending", day(4)), (6, "Paint", "completed ", day(8))],
+                                  "MaintenanceAssignmentID long, TaskDescription string, Status string, CreatedAt timestamp_ntz")
+    items = spark.createDataFrame([(7, "Mug", 2, 5, True), (8, "Cap", 9, 5, True), (9, "Pin", 0, 5, False)],
+                                  "ItemID long, ItemName string, Quantity int, LowStockThreshold int, IsActive boolean")
+    incidents = spark.createDataFrame([(4, None, "Stolen Item", None), (3, "Fell", "Broken Attraction", day(5))],
+                                      "ReportID long, Description string, ReportType string, ReportDate timestamp_ntz")
+    feed = notifications.notification_feed(alerts, tasks, items, incidents, "2026-06-30", each=1)
+    assert [(r.Kind, r.SourceID, r.Text) for r in feed.collect()] == [
+        ("stock", 7, "Mug: 2 left"), ("incident", 3, "Fell"), ("task", 5, "Oil"), ("alert", 1, "Check brakes")]
