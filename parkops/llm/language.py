@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +31,8 @@ _STRANGE = 1e-9
 class Model(NamedTuple):
     languages: list[str]
     prior: np.ndarray  # log share of each language among the training documents
-    pieces: dict[str, np.ndarray]  # a probability for each language
+    pieces: list[str]
+    chances: np.ndarray  # a row per piece and one for strange characters, a column per language
     key: str = ""  # tells models apart
 
 
@@ -47,44 +47,47 @@ def _words(text: str) -> list[str]:
     return _LETTERS.findall(text.lower())
 
 
-def _forward(word: str, pieces: dict, longest: int, one) -> list:
-    """For each end in ``word`` the summed probability of all segmentations up to there."""
-    sums = [one]
-    for end in range(1, len(word) + 1):
-        total = sums[end - 1] * pieces.get(word[end - 1], _STRANGE)
-        for start in range(max(0, end - longest), end - 1):
-            if (p := pieces.get(word[start:end])) is not None:
-                total = total + sums[start] * p
-        sums.append(total)
-    return sums
-
-
 def _parts(word: str) -> list[str]:
     word = f" {word}"
     return [word[i:i + _PART] for i in range(0, len(word), _PART)]
 
 
-def _expect(languages: list[str], pieces: dict[str, np.ndarray], longest: int):
-    """Expected uses of each piece per language, given how often each word occurs."""
-    own = {x: {piece: float(p[i]) for piece, p in pieces.items()} for i, x in enumerate(languages)}
+def _places(parts: list[str], numbers: dict[str, int], longest: int) -> np.ndarray:
+    """Where pieces stand in ``parts``, in four rows: part, start, end, number of the piece."""
+    strange = len(numbers)
+    return np.fromiter((x for i, part in enumerate(parts) for end in range(1, len(part) + 1) for start in range(max(0, end - longest), end)
+                        if (n := numbers.get(part[start:end], strange if start == end - 1 else None)) is not None for x in (i, start, end, n)),
+                       np.int64).reshape(-1, 4).T
+
 
+def _forward(part: np.ndarray, start: np.ndarray, end: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """For each part and each end in it the summed probability of all segmentations up to there."""
+    order = np.lexsort((part, end))
+    part, start, end, chances = part[order], start[order], end[order], chances[order]
+    sums = np.zeros((part.max() + 1, end.max() + 1, chances.shape[1]))
+    sums[:, 0] = 1
+    for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(end)) + 1):
+        firsts = np.flatnonzero(np.diff(part[rows], prepend=-1))
+        sums[part[rows[firsts]], end[rows[0]]] = np.add.reduceat(sums[part[rows], start[rows]] * chances[rows], firsts)
+    return sums
+
+
+def _expect(languages: list[str], pieces: list[str], chances: np.ndarray):
+    """Expected uses of each piece per language, given how often each word occurs."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: dict = defaultdict(float)
-        for batch in batches:
-            for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                known = own[lang]
-                for part in _parts(word):
-                    before = _forward(part, known, longest, 1.0)
-                    after = _forward(part[::-1], own[lang, "back"], longest, 1.0)[::-1]
-                    for start in range(len(part)):
-                        for end in range(start + 1, min(start + longest, len(part)) + 1):
-                            if (p := known.get(part[start:end])) is not None:
-                                uses[lang, part[start:end]] += n * before[start] * p * after[end] / before[-1]
-        if uses:
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in uses]), pa.array([k[1] for k in uses]), pa.array(uses.values())],
-                                             ["lang", "piece", "n"])
-
-    own |= {(x, "back"): {piece[::-1]: p for piece, p in own[x].items()} for x in languages}
+        numbers, longest = {x: i for i, x in enumerate(pieces)}, max(map(len, pieces))
+        uses = np.zeros(chances.size)
+        for batch in (x for x in batches if x.num_rows):
+            cut = [(languages.index(lang), part, n) for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)) for part in _parts(word)]
+            own, parts, times = zip(*cut)
+            own, times, sizes = np.array(own), np.array(times), np.array([len(x) for x in parts])
+            part, start, end, piece = _places(parts, numbers, longest)
+            chance, size = chances[piece, own[part]][:, None], sizes[part]
+            before, after = _forward(part, start, end, chance)[..., 0], _forward(part, size - end, size - start, chance)[..., 0]
+            share = before[part, start] * chance[:, 0] * after[part, size - end] / before[part, size]
+            uses += np.bincount(piece * len(languages) + own[part], times[part] * share, len(uses))
+        used = np.flatnonzero(uses[:len(pieces) * len(languages)])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["place", "n"])
     return expect
 
 
@@ -99,41 +102,46 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages, names = sorted(counts), read_pieces(vocabulary_path)
-    pieces = {x: np.full(len(languages), 1 / len(names)) for x in names}
     prior = np.log(np.array([counts[x] for x in languages], float) / max(1, sum(counts.values())))
     if not languages:
-        return Model([], prior, {})
+        return Model([], prior, [], np.empty((0, 0)))
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, sample / counts[k])]), F.col("lang"))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     words = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-             .select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    longest = max(map(len, names))
+             .select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+             .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word").checkpoint())
+    strange = np.full((1, len(languages)), _STRANGE)
+    chances = np.concatenate([np.full((len(names), len(languages)), 1 / len(names)), strange])
     for _ in range(rounds):
-        uses = words.mapInArrow(_expect(languages, pieces, longest), "lang string, piece string, n double").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
-        pieces = {x: np.full(len(languages), 0.01) for x in names}
-        for r in uses.collect():
-            pieces[r.piece][languages.index(r.lang)] += r.n
-        total = sum(pieces.values())
-        pieces = {x: n / total for x, n in pieces.items()}
-    return Model(languages, prior, pieces, uuid.uuid4().hex)
+        uses = words.mapInArrow(_expect(languages, names, chances), "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.full(len(names) * len(languages), 0.01)
+        counts[uses["place"].to_numpy()] += uses["n"].to_numpy()
+        counts = counts.reshape(len(names), -1)
+        chances = np.concatenate([counts / counts.sum(axis=0), strange])
+    return Model(languages, prior, names, chances, uuid.uuid4().hex)
 
 
 class _Words(dict):
-    """The log probabilities of words, with a count of letters; at most ``limit`` words are remembered."""
+    """The log probabilities of words; at most about ``limit`` words are remembered."""
 
     def __init__(self, model: Model, limit: int = 600_000):
         super().__init__()
         self.model, self.limit, self.longest = model, limit, max(map(len, model.pieces), default=1)
-        self.one = np.ones(len(model.languages))
+        self.numbers = {x: i for i, x in enumerate(model.pieces)}
 
-    def __missing__(self, word: str) -> bytes:
-        logs = sum(np.log(_forward(part, self.model.pieces, self.longest, self.one)[-1]) for part in _parts(word))
-        if len(self) >= self.limit:
+    def learn(self, words: set[str]) -> None:
+        """Add what isn't known of ``words``."""
+        if len(self) > self.limit:
             self.clear()
-        coded = np.asarray(logs, "<f4").tobytes()
-        if len(word) <= 64:
-            self[word] = coded
-        return coded
+        new = [x for x in words if x not in self]
+        for at in range(0, len(new), 10_000):
+            cut = [_parts(x) for x in new[at:at + 10_000]]
+            parts = [x for word in cut for x in word]
+            part, start, end, piece = _places(parts, self.numbers, self.longest)
+            sums = _forward(part, start, end, self.model.chances[piece])
+            logs = np.log(sums[np.arange(len(parts)), [len(x) for x in parts]])
+            firsts = np.cumsum([0] + [len(x) for x in cut[:-1]])
+            self.update(zip(new[at:at + 10_000], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
 
 
 _KNOWN: dict[str, _Words] = {}
@@ -158,11 +166,15 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
         known = _known_words(model)
         for texts in batches:
             langs, scores = [], []
-            for text in texts:
-                words = _words(text.as_py() or "") if model.languages else []
-                logs = np.frombuffer(b"".join(map(known.__getitem__, words)), "<f4").reshape(len(words), -1 if words else 1)
-                total = model.prior + logs.sum(axis=0, dtype=float) if words else np.zeros(1)
-                langs.append(model.languages[int(total.argmax())] if words else "und")
-                scores.append(float(1 / np.exp(total - total.max()).sum()) if words else 0.0)
+            for at in range(0, len(texts), 64):
+                found = [_words(text.as_py() or "") if model.languages else [] for text in texts[at:at + 64]]
+                known.learn({word for words in found for word in words})
+                for words in found:
+                    logs = np.frombuffer(b"".join(map(known.__getitem__, words)), "<f4").reshape(len(words), -1 if words else 1)
+                    total = model.prior + logs.sum(axis=0, dtype=float) if words else np.zeros(1)
+                    langs.append(model.languages[int(total.argmax())] if words else "und")
+                    scores.append(float(1 / np.exp(total - total.max()).sum()) if words else 0.0)
+                for word in [x for words in found for x in words if len(x) > 64]:
+                    known.pop(word, None)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
     return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double>")(F.col(text)))
