@@ -217,7 +217,7 @@ SELECT
   (SELECT CAST(COUNT(*) AS BIGINT) FROM ticket WHERE IsActive AND IssueDate BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS TicketsActiveIssued,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM transactionlog WHERE Date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS SaleLogRows,
   (SELECT CAST(COALESCE(SUM(TotalCost), 0) AS DECIMAL(38,2)) FROM transactionlog WHERE Date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS SaleLogRevenue,
-  CAST(NULL AS BIGINT) AS Incidents,
+  (SELECT COUNT(*) FROM incidentreport WHERE CAST(ReportDate AS DATE) BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS Incidents,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM review WHERE IsActive AND DateSubmitted BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS ActiveReviews,
   (SELECT AVG(Feedback)::DOUBLE FROM review WHERE IsActive AND DateSubmitted BETWEEN DATE '2025-07-01' AND DATE '2025-12-31') AS AvgRating
 """
@@ -230,14 +230,14 @@ SELECT
   (SELECT CAST(COUNT(*) AS BIGINT) FROM ticket WHERE IsActive) AS TicketsActive,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM transactionlog) AS SaleLogRows,
   (SELECT CAST(COALESCE(SUM(TotalCost), 0) AS DECIMAL(38,2)) FROM transactionlog) AS SaleLogRevenue,
-  CAST(NULL AS BIGINT) AS Incidents90d,
+  (SELECT COUNT(*) FROM incidentreport WHERE ReportDate >= DATE '2026-04-01') AS Incidents90d,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM review WHERE IsActive) AS ActiveReviews,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM review WHERE IsActive AND DateSubmitted >= DATE '2026-05-31') AS ActiveReviews30d,
   (SELECT AVG(Feedback)::DOUBLE FROM review WHERE IsActive AND DateSubmitted >= DATE '2026-05-31') AS AvgRating30d
 """
 
 OPERATIONS_SUMMARY_SQL = """
-SELECT CAST(NULL AS BIGINT) AS Employees,
+SELECT (SELECT COUNT(*) FROM employee) AS Employees,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM visitor WHERE IsActive) AS ActiveVisitors,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM attraction) AS Attractions,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM attraction WHERE lower(rtrim(AttractionType)) = 'ride') AS Rides,
@@ -245,7 +245,7 @@ SELECT CAST(NULL AS BIGINT) AS Employees,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM maintenanceassignment WHERE lower(rtrim(Status)) IN ('pending', 'in progress')) AS OpenTasks,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM retailitem WHERE IsActive) AS ActiveItems,
   (SELECT CAST(COUNT(*) AS BIGINT) FROM retailitem WHERE IsActive AND Quantity <= LowStockThreshold) AS LowStockItems,
-  CAST(NULL AS BIGINT) AS RecentIncidents
+  (SELECT COUNT(*) FROM incidentreport WHERE ReportDate >= DATE '2026-05-31') AS RecentIncidents
 """
 
 DAILY_SERIES_SQL = """
@@ -254,7 +254,7 @@ t AS (SELECT IssueDate AS Day, COUNT(*) AS n FROM ticket WHERE IssueDate BETWEEN
 r AS (SELECT Date AS Day, SUM(TotalCost) AS s FROM transactionlog WHERE Date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY 1),
 v AS (SELECT DateSubmitted AS Day, COUNT(*) AS n FROM review WHERE IsActive AND DateSubmitted BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY 1)
 SELECT d.Day, CAST(COALESCE(t.n, 0) AS BIGINT) AS TicketsIssued, CAST(COALESCE(r.s, 0) AS DECIMAL(38,2)) AS SaleLogRevenue,
-       CAST(NULL AS BIGINT) AS Incidents, CAST(COALESCE(v.n, 0) AS BIGINT) AS ActiveReviews
+       (SELECT COUNT(*) FROM incidentreport WHERE CAST(ReportDate AS DATE) = d.Day) AS Incidents, CAST(COALESCE(v.n, 0) AS BIGINT) AS ActiveReviews
 FROM d LEFT JOIN t USING (Day) LEFT JOIN r USING (Day) LEFT JOIN v USING (Day)
 """
 

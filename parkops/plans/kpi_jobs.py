@@ -1,9 +1,4 @@
-"""Dashboard and report KPI jobs.
-
-The supplied operations tables carry no staff roster or incident reports,
-so these jobs run the KPI operators without them; staff and incident
-figures come back null.
-"""
+"""Dashboard and report KPI jobs."""
 
 from __future__ import annotations
 
@@ -19,25 +14,25 @@ REPORT_RANGE = ("2025-07-01", "2025-12-31")
 def run_operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return kpis.operations_summary(t.visitor, t.attraction, t.maintenancealert, t.maintenanceassignment,
-                                   t.retailitem, AS_OF)
+                                   t.retailitem, AS_OF, t.employee, t.incidentreport)
 
 
 def run_lifetime_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return kpis.lifetime_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, AS_OF)
+    return kpis.lifetime_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, AS_OF, t.incidentreport)
 
 
 def run_range_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return kpis.range_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, *REPORT_RANGE)
+    return kpis.range_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, *REPORT_RANGE, t.incidentreport)
 
 
 def run_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return kpis.daily_series(t.ticket, t.transactionlog, t.review, *REPORT_RANGE)
+    return kpis.daily_series(t.ticket, t.transactionlog, t.review, *REPORT_RANGE, t.incidentreport)
 
 
 def run_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    parts = kpis.report_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, *REPORT_RANGE)
+    parts = kpis.report_snapshot(t.visitor, t.ticket, t.transactionlog, t.review, *REPORT_RANGE, t.incidentreport)
     return kpis.report_snapshot_long(parts)

@@ -89,6 +89,25 @@ OPTIONAL_DEFAULTS: dict[str, dict[str, object]] = {
 
 PARK_TABLES = tuple(SCHEMAS)
 
+# Tables of other offices, which the operational ingest does not load.
+SCHEMAS |= {
+    "employee": _schema(
+        ("EmployeeID", LongType(), False), ("Name", StringType(), True), ("Position", StringType(), True),
+        ("Salary", MONEY, True), ("HireDate", DateType(), True), ("ManagerID", LongType(), True), ("AreaID", LongType(), True),
+        ("AdminPortalAccessRevoked", BooleanType(), True), ("AdminPortalAccessRevokedAt", TimestampNTZType(), True)),
+    "incidentreport": _schema(
+        ("ReportID", LongType(), False), ("EmployeeID", LongType(), True), ("ReportType", StringType(), True),
+        ("Description", StringType(), True), ("AttractionID", LongType(), True), ("ItemID", LongType(), True),
+        ("ReportDate", TimestampNTZType(), True)),
+    "weather": _schema(
+        ("WeatherID", LongType(), False), ("WeatherDate", DateType(), True), ("HighTemp", DecimalType(5, 2), True),
+        ("LowTemp", DecimalType(5, 2), True), ("SeverityLevel", StringType(), True), ("AttractionOperationStatus", StringType(), True)),
+    "ticket_change": _schema(
+        ("seq", LongType(), False), ("ChangedAt", TimestampNTZType(), True), ("TicketNumber", LongType(), True),
+        ("VisitorID", LongType(), True), ("TicketType", StringType(), True), ("DiscountFor", StringType(), True),
+        ("Price", TICKET_MONEY, True), ("ExpiryDate", DateType(), True)),
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

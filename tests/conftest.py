@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from parkops.sources.tables import PARK_TABLES
+from parkops.sources.tables import SCHEMAS
 
 
 def _data_root() -> str:
@@ -49,7 +49,7 @@ def scratch_dir():
 
 def duck_for(tables_dir: str):
     con = duckdb.connect()
-    for name in (*PARK_TABLES, "weather", "incidentreport"):
+    for name in SCHEMAS:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
