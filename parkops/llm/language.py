@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +56,19 @@ def _parts(word: str) -> list[str]:
 
 def _places(parts: list[str], numbers: dict[str, int], longest: int) -> np.ndarray:
     """Where pieces stand in ``parts``, in four rows: part, start, end, number of the piece."""
-    strange = len(numbers)
-    return np.fromiter((x for i, part in enumerate(parts) for end in range(1, len(part) + 1) for start in range(max(0, end - longest), end)
-                        if (n := numbers.get(part[start:end], strange if start == end - 1 else None)) is not None for x in (i, start, end, n)),
-                       np.int64).reshape(-1, 4).T
+    by_size = defaultdict(list)
+    for i, part in enumerate(parts):
+        by_size[len(part)].append(i)
+    found = []
+    for size, own in by_size.items():  # parts of one size are cut at the same places
+        start, end = np.array([(i, j) for j in range(1, size + 1) for i in range(max(0, j - longest), j)]).T
+        cuts = list(map(slice, start.tolist(), end.tolist()))
+        pieces = chain.from_iterable(map(numbers.get, map(parts[i].__getitem__, cuts), repeat(-1)) for i in own)
+        piece = np.fromiter(pieces, np.int64, len(own) * len(cuts)).reshape(len(own), -1)
+        piece[(piece < 0) & (end - start == 1)] = len(numbers)
+        row, cut = np.nonzero(piece >= 0)
+        found.append(np.stack([np.array(own)[row], start[cut], end[cut], piece[row, cut]]))
+    return np.concatenate(found, axis=1)
 
 
 def _forward(part: np.ndarray, start: np.ndarray, end: np.ndarray, chances: np.ndarray) -> np.ndarray:
