@@ -125,19 +125,19 @@ def run_attractions_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_assignment_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return m.assignment_board(t.maintenanceassignment, t.area, order="due")
+    return m.assignment_board(t.maintenanceassignment, t.area, t.employee, order="due")
 
 
 def run_problem_attractions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return m.problem_attractions(t.attraction, t.maintenance)
+    return m.problem_attractions(t.attraction, t.maintenance, t.incidentreport)
 
 
 def run_notification_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parkops.operators import notifications
     t = Tables(spark, tables_dir)
     return notifications.notification_feed(t.maintenancealert, t.maintenanceassignment, t.retailitem,
-                                           spark.read.parquet(f"{tables_dir}/incidentreport.parquet"), AS_OF)
+                                           t.incidentreport, AS_OF)
 
 
 def run_stock_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkops.operators import intake, records, shoppers, spans
+from parkops.operators import intake, records, shoppers, spans, workforce
 from parkops.session import fresh_subdir
 from parkops.sources.export import export_csv, read_csv_text
 from parkops.sources.tables import Tables
@@ -78,6 +78,20 @@ def run_apply_ticket_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return after
 
 
+def run_employee_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return workforce.employee_directory(t.employee.withColumn("HasAdminAccess", ~F.col("AdminPortalAccessRevoked")), t.area)
+
+
+def run_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workforce.salary_stats(Tables(spark, tables_dir).employee)
+
+
+def run_recent_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return workforce.recent_incidents(t.incidentreport, t.employee, limit=100)
+
+
 def _exported(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_subdir(df.sparkSession, purpose)
     export_csv(df, path)
@@ -111,3 +125,15 @@ SELECT CAST(TicketNumber AS VARCHAR) AS TicketNumber, COALESCE(Name, '') AS Visi
        COALESCE(CAST(ExpiryDate AS VARCHAR), '') AS ExpiryDate, COALESCE(CAST(CAST(t.IsActive AS INTEGER) AS VARCHAR), '') AS IsActive
 FROM ticket t JOIN visitor USING (VisitorID)
 """
+
+EMPLOYEE_DIRECTORY_SQL = """
+SELECT e.EmployeeID, e.Name, e.AreaID, a.AreaName, e.HireDate, COALESCE(NOT e.AdminPortalAccessRevoked, false) AS HasAdminAccess
+FROM employee e LEFT JOIN area a USING (AreaID)
+"""
+
+SALARY_STATS_SQL = "SELECT AVG(Salary) AS AvgSalary, MIN(Salary) AS MinSalary, MAX(Salary) AS MaxSalary FROM employee"
+
+RECENT_INCIDENTS_SQL = """
+SELECT i.EmployeeID, ReportID, ReportType, Description, AttractionID, ItemID, ReportDate, e.Name AS EmployeeName
+FROM (FROM incidentreport ORDER BY ReportDate DESC NULLS LAST, ReportID DESC LIMIT 100) i LEFT JOIN employee e USING (EmployeeID)
+"""

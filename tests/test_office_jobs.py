@@ -1,6 +1,7 @@
 import pytest
 
-from parkops.operators import intake, records, shoppers, spans
+from parkops.operators import intake, maintenance, records, shoppers, spans
+from parkops.plans import maintenance_jobs
 from parkops.plans import office_jobs as j
 from tests.conftest import duck_for
 from tests.oracle import assert_same
@@ -13,6 +14,8 @@ SQL = {
     j.run_weather_sales: shoppers.WEATHER_SALES_SQL, j.run_check_park_constraints: intake.PARK_CONSTRAINTS_SQL,
     j.run_validate_requests: intake.REQUESTS_SQL, j.run_apply_ticket_changes: intake.TICKET_CHANGES_SQL,
     j.run_export_incidents_csv: j.EXPORT_INCIDENTS_SQL, j.run_export_tickets_csv: j.EXPORT_TICKETS_SQL,
+    j.run_employee_directory: j.EMPLOYEE_DIRECTORY_SQL, j.run_salary_stats: j.SALARY_STATS_SQL, j.run_recent_incidents: j.RECENT_INCIDENTS_SQL,
+    maintenance_jobs.run_assignment_board: maintenance.ASSIGNMENT_BOARD_SQL, maintenance_jobs.run_problem_attractions: maintenance.PROBLEM_ATTRACTIONS_SQL,
 }
 
 
