@@ -50,7 +50,7 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     # an anchor is a hash that is the least of some window over it
     edge = np.zeros(width - 1, np.uint64)
     anchors = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    again = anchors[1:][(hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) < width)]
+    again = anchors[1:][(hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) <= width)]
     twice = np.searchsorted(again, first + count + width - 1) > np.searchsorted(again, first)
     return first, count, least[first], twice
 

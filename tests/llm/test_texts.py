@@ -105,6 +105,8 @@ def test_language_of_held_out_documents(spark, data_root):
 def test_repeated_bytes_against_every_window(spark):
     tail = prose(5, 60)
     rows = [(1, "ab" * 200), (2, "x" * 99), (3, "x" * 100), (4, "y" + "x" * 101), (5, None), (6, ""), (7, "q" * 50 + "ab" * 60), (8, tail), (9, "é" + tail[:150] + "é" + tail[20:])]
+    rows += [(period, prose(period, 40).replace("\n", " ")[:period - 1].ljust(period - 1, ".") + "\n") for period in (80, 81, 82)]
+    rows[-3:] = [(doc, line * 4) for doc, line in rows[-3:]]
     seen, expected = set(), {}
     for doc, text in rows:
         text = (text or "").encode()
@@ -115,7 +117,7 @@ def test_repeated_bytes_against_every_window(spark):
         expected[doc] = (len(gone), bytes(b for i, b in enumerate(text) if i not in gone))
     found = remove_repeats(spark.createDataFrame([*rows, rows[7], (None, tail)], "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found if r.doc_id} == expected
-    assert len(found) == 11
+    assert len(found) == 14
 
 
 def test_license_templates(spark):
