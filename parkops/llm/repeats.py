@@ -16,7 +16,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parkops.llm.texts import slices
 from parkops.session import fresh_subdir
@@ -77,62 +76,89 @@ def _bytes_of(length: int):
             rows = []
             for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
-                rows += [(p["anchor"], doc, p["first"], text[p["first"]:p["first"] + p["count"] + length - 1]) for p in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                                             ["anchor", "doc_id", "first", "bytes"])
+                rows += [(p["anchor"], doc, p["first"], text[p["first"]:p["first"] + p["count"] + length - 1], p["hashed"]) for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()))],
+                                             ["anchor", "doc_id", "first", "bytes", "hashed"])
     return cut
 
 
-def _compare(length: int, most: int = 20_000):
+def _compare(length: int):
     """Rows come by anchor, then in order of the corpus: a window that was there before is a repeat."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, group in groupby(rows, lambda row: row[0]):
-            group, found = list(group), []
-            passes = 1 + len(group) // most  # of a large group, some of the windows at a time
-            for i in range(passes):
-                seen: dict[bytes, tuple[int, int]] = {}
-                for _, doc, first, text in group:
-                    for at in range(len(text) - length + 1):
-                        window = text[at:at + length]
-                        if (passes == 1 or hash(window) % passes == i) and seen.setdefault(window, (doc, first + at)) != (doc, first + at):
-                            found.append((doc, first + at))
+            found, seen = [], {}
+            for _, doc, first, text in group:
+                for at in range(len(text) - length + 1):
+                    if seen.setdefault(text[at:at + length], (doc, first + at)) != (doc, first + at):
+                        found.append((doc, first + at))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int32()),
                                                   pa.array([1] * len(found), pa.int32())], ["doc_id", "first", "count"])
     return compare
 
 
-def find_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
-    """Window starts whose ``length`` bytes also start earlier in the corpus: doc_id, starts (first, count)."""
+def _windows_of(length: int, rows: int = 50_000):
+    """Two halves of a 128-bit hash for every window, with its document and start."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, first, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for low in range(0, len(text) - length + 1, rows):
+                    starts = range(low, min(low + rows, len(text) - length + 1))
+                    halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[at:at + length]) for at in starts), np.int64).reshape(-1, 2)
+                    yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.array([doc] * len(starts), pa.int64()),
+                                                      pa.array(np.arange(first + low, first + low + len(starts), dtype=np.int32))], ["a", "b", "doc_id", "first"])
+    return cut
+
+
+def find_repeats(documents: DataFrame, length: int = 100, most: int = 50_000) -> DataFrame:
+    """Window starts whose ``length`` bytes also start earlier in the corpus: doc_id, starts (first, count).
+
+    The windows around one anchor are compared in one task if they are ``most``
+    or fewer.  Those around a more common one are hashed and aggregated, so no
+    task ever holds them all.
+    """
     spark = documents.sparkSession
+
+    def stored(frame: DataFrame) -> DataFrame:
+        path = fresh_subdir(spark, "repeats")
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = docs.mapInArrow(_stretches_of(length), "doc_id long, first int, count int, anchor long, content long, twice boolean")
-    same = Window.partitionBy("anchor")
-    shared = found.withColumn("many", F.count(F.lit(1)).over(same)).where("many > 1 OR twice").drop("many")
-    ranked = shared.withColumn("rank", F.rank().over(Window.partitionBy("anchor", "content").orderBy("doc_id", "first")))
-    others = F.sum(F.when(F.col("rank") == 1, 1).otherwise(0)).over(same)
-    path = fresh_subdir(spark, "repeats")
-    ranked.withColumn("open", (F.col("rank") == 1) & ((others > 1) | F.col("twice"))).where("open OR rank > 1").select(
-        "doc_id", "first", "count", "anchor", "open").write.parquet(path)
-    stored = spark.read.parquet(path)
+    found = stored(docs.mapInArrow(_stretches_of(length), "doc_id long, first int, count int, anchor long, content long, twice boolean"))
+    common = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("many"), F.max("twice").alias("twice")).where("many > 1 OR twice").select("anchor"))
+    shared = stored(found.join(common, "anchor", "left_semi"))
+    kinds = stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("head"), F.max("twice").alias("twice"))
+                   .select("anchor", "head.*", "twice"))
+    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("count").alias("windows"), F.max("twice").alias("twice"))
+                   .where("kinds > 1 OR twice").select("anchor", (F.col("windows") > most).alias("hashed")))
 
     # whole stretches that were there before are repeats; the first of each kind may share windows with other kinds
-    parts = stored.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("parts"))
-    texts = docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "anchor long, doc_id long, first int, bytes binary")
-    partly = (texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
+    whole = shared.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
+    parts = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count", "hashed")).alias("parts"))
+    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "anchor long, doc_id long, first int, bytes binary, hashed boolean"))
+    partly = (texts.where("NOT hashed").select("anchor", "doc_id", "first", "bytes").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
               .mapInArrow(_compare(length), "doc_id long, first int, count int"))
-    starts = stored.where("NOT open").select("doc_id", "first", "count").unionByName(partly)
-    return starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts"))
-
-
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+    hashed = texts.where("hashed")
+    firsts = (hashed.select("doc_id", "first", "bytes").mapInArrow(_windows_of(length), "a long, b long, doc_id long, first int")
+              .groupBy("a", "b").agg(F.min(F.struct("doc_id", "first")).alias("head")).select("head.*"))
+    starts = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts"))
+    # of the hashed windows of a document, those that come first nowhere are repeats
+    windows = hashed.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("first", F.col("first") + F.length("bytes") - length))).alias("windows"))
+    later = F.array_except("windows", F.coalesce("firsts", F.array().cast("array<int>")))
+    hashed_starts = (windows.join(firsts.groupBy("doc_id").agg(F.collect_list("first").alias("firsts")), "doc_id", "left")
+                     .select("doc_id", F.transform(later, lambda at: F.struct(at.alias("first"), F.lit(1).alias("count"))).alias("starts")))
+    return starts.unionByName(hashed_starts).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+
+def remove_repeats(documents: DataFrame, length: int = 100, most: int = 50_000) -> DataFrame:
     """Every document without the bytes of ``length``-byte strings that also start earlier: doc_id, n_bytes, n_removed, n_spans, kept.
 
     Earlier is in a document with a smaller doc_id, or further up in the same
     one.  ``kept`` holds the remaining UTF-8 bytes; a cut may fall inside a
     character.  Strings are judged on the input, and never reach over the end
-    of a document.
+    of a document.  ``most`` is explained at ``find_repeats``.
 
     A null text counts as empty.  From rows without a doc_id nothing is
     removed.  A row that occurs twice with the same text is one document;
@@ -153,4 +179,4 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     stripped = F.arrow_udf(strip, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.join(find_repeats(documents, length), "doc_id", "left").withColumn("r", stripped("text", "starts")).select("doc_id", "r.*")
+    return rows.join(find_repeats(documents, length, most), "doc_id", "left").withColumn("r", stripped("text", "starts")).select("doc_id", "r.*")

@@ -102,7 +102,8 @@ def test_language_of_held_out_documents(spark, data_root):
     assert {r.language.lang for r in identify_language(rows, nothing).collect()} == {"und"}
 
 
-def test_repeated_bytes_against_every_window(spark):
+@pytest.mark.parametrize("most", [50_000, 300, 0])
+def test_repeated_bytes_against_every_window(spark, most):
     tail = prose(5, 60)
     rows = [(1, "ab" * 200), (2, "x" * 99), (3, "x" * 100), (4, "y" + "x" * 101), (5, None), (6, ""), (7, "q" * 50 + "ab" * 60), (8, tail), (9, "é" + tail[:150] + "é" + tail[20:])]
     rows += [(period, prose(period, 40).replace("\n", " ")[:period - 1].ljust(period - 1, ".") + "\n") for period in (80, 81, 82)]
@@ -115,7 +116,7 @@ def test_repeated_bytes_against_every_window(spark):
             gone |= set(range(at, at + 100)) if text[at:at + 100] in seen else set()
             seen.add(text[at:at + 100])
         expected[doc] = (len(gone), bytes(b for i, b in enumerate(text) if i not in gone))
-    found = remove_repeats(spark.createDataFrame([*rows, rows[7], (None, tail)], "doc_id long, text string")).collect()
+    found = remove_repeats(spark.createDataFrame([*rows, rows[7], (None, tail)], "doc_id long, text string"), most=most).collect()
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found if r.doc_id} == expected
     assert len(found) == 14
 
