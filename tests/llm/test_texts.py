@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from parkops.llm.decontaminate import decontaminate, find_leaks
 from parkops.llm.jobs import tokenizer_file
 from parkops.llm.language import identify_language, learn_languages
@@ -102,6 +103,11 @@ def test_language_of_held_out_documents(spark, data_root):
     assert {r.language.lang for r in identify_language(rows, nothing).collect()} == {"und"}
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    rows = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, rows, "").collect()) == [1, 4]
+
+
 @pytest.mark.parametrize("most", [50_000, 300, 0])
 def test_repeated_bytes_against_every_window(spark, most):
     tail = prose(5, 60)
