@@ -102,6 +102,12 @@ def _expect(languages: list[str], pieces: list[str], chances: np.ndarray):
     return expect
 
 
+def _drawn(rows: DataFrame, counts: dict[str, int], sample: int) -> DataFrame:
+    """About ``sample`` of the rows of each language, drawn by a hash of the text."""
+    share = F.element_at(F.create_map(*[F.lit(x) for k in counts for x in (k, sample / counts[k])]), F.col("lang"))
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+
+
 def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400, rounds: int = 3) -> Model:
     """Learn from ``labelled`` (text, lang), from about ``sample`` documents of each language.
 
@@ -116,9 +122,8 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
     prior = np.log(np.array([counts[x] for x in languages], float) / max(1, sum(counts.values())))
     if not languages:
         return Model([], prior, [], np.empty((0, 0)))
-    share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, sample / counts[k])]), F.col("lang"))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    words = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    words = (_drawn(rows, counts, sample)
              .select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
              .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word").checkpoint())
     strange = np.full((1, len(languages)), _STRANGE)
@@ -167,16 +172,19 @@ def _known_words(model: Model) -> _Words:
 
 
 def identify_language(documents: DataFrame, model: Model, text: str = "text", guess: str = "language") -> DataFrame:
-    """Add the struct ``guess``: lang, the likeliest learned language, and score, its probability.
+    """Add the struct ``guess``: lang, the likeliest learned language, score, its probability among them, and fit.
+
+    ``fit`` is the mean log probability of a letter in that language: it tells
+    how well the language explains the text, whatever the others do.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every
-    text if nothing was learned.  The whole text counts, whatever its length;
+    A text that is null or has no letter gets ``und``, 0 and null, and so does
+    every text if nothing was learned.  The whole text counts, whatever its length;
     repeated rows are judged alike; other columns stay as they are.
     """
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _known_words(model)
         for texts in batches:
-            langs, scores = [], []
+            langs, scores, fits = [], [], []
             for at in range(0, len(texts), 64):
                 found = [_words(text.as_py() or "") if model.languages else [] for text in texts[at:at + 64]]
                 known.learn({word for words in found for word in words})
@@ -185,7 +193,26 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
                     total = model.prior + logs.sum(axis=0, dtype=float) if words else np.zeros(1)
                     langs.append(model.languages[int(total.argmax())] if words else "und")
                     scores.append(float(1 / np.exp(total - total.max()).sum()) if words else 0.0)
+                    fits.append(float(logs[:, total.argmax()].sum(dtype=float)) / sum(map(len, words)) if words else None)
                 for word in [x for words in found for x in words if len(x) > 64]:
                     known.pop(word, None)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
-    return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double>")(F.col(text)))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())], ["lang", "score", "fit"])
+    return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double, fit: double>")(F.col(text)))
+
+
+def least_fits(labelled: DataFrame, model: Model, sample: int = 400, enough: int = 20) -> dict[str, float]:
+    """For each learned language the least ``fit`` of a text that is written in it, from ``labelled`` (text, lang).
+
+    The limit lies three times as far below the median as the first percentile
+    of about ``sample`` documents, so that names, code and passages in another
+    language don't count against a text.  Fewer than ``enough`` documents set
+    no limit.
+    """
+    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return {}
+    right = identify_language(_drawn(rows, counts, sample), model, guess="_guess").where("_guess.lang = lang")
+    found = right.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_guess.fit", [0.01, 0.5]).alias("fits")).collect()
+    known = {r.lang: r.fits[1] - 3 * (r.fits[1] - r.fits[0]) for r in found if r.n >= enough}
+    return {lang: known.get(lang, float("-inf")) for lang in model.languages}

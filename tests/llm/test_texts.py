@@ -103,6 +103,17 @@ def test_language_of_held_out_documents(spark, data_root):
     assert {r.language.lang for r in identify_language(rows, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_go(spark, data_root):
+    labelled = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # made up for the test: Italian, Russian, no letters, and too short to tell
+    texts = ["La mattina il mercato apre presto e la gente compra pane, frutta e formaggio prima di andare al lavoro. " * 3,
+             "Утром рынок открывается рано, и люди покупают хлеб, фрукты и сыр перед работой. " * 3, "12 + 3", "Ciao"]
+    more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(texts)], labelled.schema)
+    kept = {r.doc_id for r in keep_known_languages(spark, labelled.unionByName(more), "").collect()}
+    assert {x for x in kept if x < 0} == {-4}
+    assert len(kept) - 1 >= 0.995 * labelled.where(F.col("text").rlike(r"\p{L}")).select("doc_id").distinct().count()
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     rows = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, rows, "").collect()) == [1, 4]
