@@ -148,6 +148,42 @@ def test_license_templates(spark):
     assert found == {0: [("mit", 1), ("mit", 5)], 1: [("apache-2", 0)], 2: [], 3: [], 4: [("mit", 0)], 5: [("all-rights-reserved", 0)], 6: [("own", 0)], 7: [("own", 0)], 8: []}
 
 
+def test_only_whole_license_texts_count(spark):
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
+        "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+        """
+    rest = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+        OR OTHER DEALINGS IN THE SOFTWARE."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution.
+        """
+    advertising = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+        This product includes software developed by the organization.
+        """
+    names = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+        software without specific prior written permission.
+        """
+    disclaimer = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+        CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+        OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+        POSSIBILITY OF SUCH DAMAGE."""
+    texts = {grant + rest: ["mit"], grant + "The Software shall not be sold. " + rest: [], grant: [],  # the restriction is made up for the test
+             bsd + disclaimer: ["bsd-2"], bsd + "3. " + names + disclaimer: ["bsd-3"], bsd + advertising + "4. " + names + disclaimer: ["bsd-4"], bsd: [],
+             "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+             "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License": ["cc-by-nc-sa"], "licensed under CC BY 4.0": ["cc-by"]}
+    frame = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert {r.text: [m.label for m in r.licenses.matches] for r in find_licenses(frame, NOTICES).collect()} == texts
+
+
 @pytest.mark.parametrize("most", [2000, 2])
 def test_near_duplicates_against_all_pairs(docs, most):
     def shingles(text):
