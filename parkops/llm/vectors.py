@@ -22,6 +22,8 @@ from parkops.session import fresh_subdir
 
 #: Blocks per vector; vectors of fewer numbers have one block.
 BLOCKS = 4
+#: Room for rounding in the squared distance of a block.
+ROOM = 1e-5
 
 
 @cache
@@ -50,7 +52,7 @@ def _slabs(least: float):
                     continue
                 size = len(numbers)
                 turned = _directions(np.array([numbers], float))[0] @ _rotation(size)
-                radius = [np.sqrt((2 - 2 * least) * (b.stop - b.start) / size) for b in _blocks(size)]
+                radius = [np.sqrt((2 - 2 * least) * (b.stop - b.start) / size + 2 * ROOM) for b in _blocks(size)]  # wider than what _links takes as near
                 rows.append((vec, numbers, [int(np.floor(turned[b.start] / r)) for b, r in zip(_blocks(size), radius)]))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32())))],
@@ -67,7 +69,7 @@ def _links(left: np.ndarray, right: np.ndarray, block: int, least: float) -> tup
     def near(x: np.ndarray, y: np.ndarray, part: slice) -> np.ndarray:
         x, y = x[:, part], y[:, part]
         # (x - y)**2 within the share, with room for rounding; the confirmation is exact
-        half = np.float32((limit * (part.stop - part.start) + 1e-5) / 2)
+        half = np.float32((limit * (part.stop - part.start) + ROOM) / 2)
         return x @ y.T >= ((x * x).sum(axis=1) / 2 - half)[:, None] + (y * y).sum(axis=1) / 2
 
     found = []

@@ -5,7 +5,7 @@ import pytest
 
 from parkops.llm.chat import choose_paths, escape, format_conversations, read_turns, replies_of, unescape
 from parkops.llm.components import connected_components
-from parkops.llm.vectors import link_vectors
+from parkops.llm.vectors import _rotation, link_vectors
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -51,3 +51,11 @@ def test_linear_turns_stay_in_order(spark):
     rows = [(1, i, "user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(21)] + [(1, 3, "assistant", "turn 3")]
     found = format_conversations(replies_of(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).collect()
     assert [text for _, text in read_turns(found[0].text)] == [f"turn {i}" for i in sorted([*range(21), 3])]
+
+
+def test_vectors_at_the_edge_of_a_block_share_link(spark):
+    radius = np.sqrt((2 - 2 * 0.9) / 4)
+    low, high = -5e-6, radius + 5e-6  # just over a radius apart, with a slab's width between them
+    turned = np.array([[low, np.sqrt(1 - low**2), 0, 0], [high, np.sqrt(1 - high**2), 0, 0]])
+    rows = [(i, v.tolist()) for i, v in enumerate(turned @ _rotation(4).T)]
+    assert [r.n_links for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()] == [1, 1]
