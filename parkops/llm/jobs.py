@@ -6,13 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parkops.llm.decontaminate import find_leaks
 from parkops.llm.language import identify_language, learn_languages
 from parkops.llm.licenses import NOTICES, PHRASES, find_licenses
 from parkops.llm.lines import drop_repeated_lines
+from parkops.llm.loops import collapse_loops, find_loops
+from parkops.llm.mixing import mix_sources
 from parkops.llm.neardups import group_near_duplicates
 from parkops.llm.packing import pack_documents
+from parkops.llm.phrases import mine_phrases
 from parkops.llm.repeats import remove_repeats
 from parkops.llm.shards import write_shards
 from parkops.llm.vectors import link_vectors
@@ -90,3 +94,28 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors grouped where their cosine is 0.9 or more, with the number of links of each."""
     return link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def run_mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half as many words again as the documents have, mixed from sources that weigh 5, 2 and 1 in turn; words taken per document."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
+    nth = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # a row per source
+    weights = documents.select("source").distinct().select("source", F.element_at(F.array(F.lit(1), F.lit(5), F.lit(2)), nth % 3 + 1).alias("weight"))
+    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda n, take: n + take.beyond - take.first)
+    return mix_sources(documents, weights, block=64).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def digest_loops(documents: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words, the one with most periods in full, and the text without the repeats."""
+    found = find_loops(documents)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period)), "\n")
+    return (collapse_loops(found).withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.concat(listed, F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
