@@ -101,7 +101,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, total: float = 1.5, mo
                          F.pmod(chance, F.col("shards")).alias("shard"), F.xxhash64(chance).alias("place"))
 
     piece = F.struct("shard", "place", "offset", (F.col("offset") - F.col("start")).alias("first"), (F.col("end") - F.col("start")).alias("beyond"))
-    takes = drawn.join(pieces, ["nth", "block"]).groupBy("row").agg(F.array_sort(F.collect_list(piece)).alias("takes"))
+    # both sides grow with the documents, though Spark can't tell from a row that holds a range of draws
+    takes = drawn.join(pieces.hint("merge"), ["nth", "block"]).groupBy("row").agg(F.array_sort(F.collect_list(piece)).alias("takes"))
     none = F.array().cast("array<struct<shard: long, place: long, offset: long, first: long, beyond: long>>")
     return (placed.join(takes, "row", "left")
             .select("doc_id", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
