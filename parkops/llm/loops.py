@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.llm.texts import SPACED, slices
-from parkops.llm.neardups import word_coder
 
 #: A run has so many words at least, and so many periods.
 LEAST, TIMES = 24, 3
@@ -41,23 +40,22 @@ def _distances(words: np.ndarray) -> np.ndarray:
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tiles in which a run may lie: those with a stretch of words near the middle that occurred a period before."""
-    coder = word_coder()
     for batch in slices(batches):
         rows = []
         for a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
-            hashed = coder.array(text)
-            n = len(hashed)
-            back = _distances(hashed) if n >= LEAST else np.empty(0, np.int64)
-            if not (back <= n).any():
+            found = SPACED.findall(text)
+            numbers = {word: i for i, word in enumerate(dict.fromkeys(found))}
+            words, n, longest = np.fromiter(map(numbers.__getitem__, found), "<i4", len(found)), len(found), _FIRST
+            if n < LEAST:
                 continue
-            numbers: dict[str, int] = {}
-            words = np.array([numbers.setdefault(w, len(numbers)) for w in SPACED.findall(text)], "<i4")
-            longest = _FIRST
-            while longest < 2 * n / TIMES:
-                near = np.flatnonzero(back <= longest)
-                middles = np.concatenate([-(-near // longest), (near + _FIRST) // longest]) * longest
-                middles = np.unique(middles[(middles >= np.tile(near, 2)) & (middles <= np.tile(near, 2) + _FIRST) & (middles <= n)])
-                for middle in middles.tolist():
+            back = _distances(words.astype(np.uint64))
+            again = np.flatnonzero(back < n)
+            back = back[again]
+            while len(again) and longest < 2 * n / TIMES:
+                near = again[back <= longest]
+                above, below = -(-near // longest) * longest, (near + _FIRST) // longest * longest
+                middles = np.concatenate([above[above <= near + _FIRST], below[below >= near]])
+                for middle in sorted(set(middles[middles <= n].tolist())):
                     first = max(0, middle - 2 * longest)
                     rows.append((a, b, longest, first, middle - first, words[first:middle + longest].tobytes()))
                 longest *= 2
@@ -80,14 +78,17 @@ def z_function(items: list[int]) -> list[int]:
 
 
 def solve_tile(words: list[int], middle: int, longest: int) -> list[tuple[int, int, int]]:
-    """Stretches (period, start, end) around ``middle`` that hold a period of the octave up to ``longest`` twice or more."""
+    """Stretches (period, start, end) around ``middle`` that hold a period of the octave up to ``longest``.
+
+    Whatever a run leaves in a tile is longer than its period by ``longest`` or more; shorter stretches are left out.
+    """
     before, after = words[:middle], words[middle:]
     back, on = z_function(before[::-1]), z_function([*after, -1, *words])[len(after) + 1:]
     found = []
     for period in range(1 if longest == _FIRST else longest // 2 + 1, min(longest, middle) + 1):
         start = middle - period - (back[period] if period < middle else 0)
         end = middle + min(on[middle - period], len(after))
-        if end - start >= 2 * period:
+        if end - start >= period + longest:
             found.append((period, start, end))
     return found
 

@@ -32,7 +32,10 @@ _AT_ONCE = 2_000_000
 
 def _code(piece: str) -> bytes:
     """The hashes of a piece's words; a break is 0."""
-    return np.array([0 if _BREAK.match(x) else xxhash.xxh3_64_intdigest(x) | 1 for x in _TOKEN.findall(ascii_lower(piece))], "<u8").tobytes()
+    piece = ascii_lower(piece)
+    if piece.isalpha():
+        return xxhash.xxh3_64_digest(piece)
+    return b"".join([bytes(8) if _BREAK.match(x) else xxhash.xxh3_64_digest(x) for x in _TOKEN.findall(piece)])
 
 
 class _Fingerprints:

@@ -22,7 +22,7 @@ _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z and leave every other character as it is."""
-    return text.translate(_LOWER)
+    return text.lower() if text.isascii() else text.translate(_LOWER)
 
 
 class TextCoder(dict):
