@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parkops.llm.texts import SPACED, slices
+from parkops.session import fresh_subdir
 
 #: A run has so many words at least, and so many periods.
 LEAST, TIMES = 24, 3
@@ -85,10 +86,16 @@ def solve_tile(words: list[int], middle: int, longest: int) -> list[tuple[int, i
     before, after = words[:middle], words[middle:]
     back, on = z_function(before[::-1]), z_function([*after, -1, *words])[len(after) + 1:]
     found = []
+
+    def repeats(passage: list[int]) -> bool:
+        """Whether the passage is a shorter one several times over, which has its own row then."""
+        parts = (len(passage) // k for k in range(2, len(passage) + 1) if len(passage) % k == 0)
+        return any(passage[:-part] == passage[part:] for part in parts)
+
     for period in range(1 if longest == _FIRST else longest // 2 + 1, min(longest, middle) + 1):
         start = middle - period - (back[period] if period < middle else 0)
         end = middle + min(on[middle - period], len(after))
-        if end - start >= period + longest:
+        if end - start >= period + longest and not repeats(words[start:start + period]):
             found.append((period, start, end))
     return found
 
@@ -123,8 +130,10 @@ def find_loops(documents: DataFrame, text: str = "text", found: str = "runs") ->
     runs = (pieces.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_start))
             .groupBy(*of_text, "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .where((F.col("end") - F.col("start") >= LEAST) & (F.col("end") - F.col("start") >= TIMES * F.col("period")))
-            .groupBy(*of_text, "start", "end").agg(F.min("period").alias("period"))  # multiples of the period hold there too
             .groupBy(*of_text).agg(F.array_sort(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("length"), "period"))).alias("_runs")))
+    path = fresh_subdir(documents.sparkSession, "loops")  # once written, few runs are known to be few
+    runs.write.parquet(path)
+    runs = documents.sparkSession.read.schema(runs.schema).parquet(path)
     none = F.array().cast("array<struct<start: long, length: long, period: long>>")
     own = [F.col(c) for c in documents.columns if c != found]
     keyed = documents.select(F.struct(*own).alias("_row"), *keys)
