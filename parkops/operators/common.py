@@ -44,7 +44,7 @@ def margin_pct(profit: Column, revenue: Column, zero_value=None) -> Column:
     """
     # one rounding: twice the hundredths of a percent in whole cents, halved by integer division
     part, whole = (F.abs(x * 100).cast("decimal(30,0)") for x in (profit, revenue))
-    hundredths = F.floor(F.try_divide(part * 20_000 + whole, whole * 2)).cast("decimal(30,0)")
+    hundredths = F.call_function("div", part * 20_000 + whole, F.nullif(whole * 2, F.lit(0))).cast("decimal(30,0)")
     pct = (F.signum(profit.cast("double")) * F.signum(revenue.cast("double"))).cast("int") * hundredths / 100
     pct = pct.cast(SUM_MONEY)
     if zero_value is None:

@@ -13,24 +13,24 @@ fold wherever it can:
   independent segments at its counts;
 * in a segment whose all-accepted running balance never drops below zero,
   every row is accepted and the running sum *is* the ledger, computed with
-  the two-level scan of :mod:`parkops.operators.scan`;
-* only the rows of a segment from its first shortfall onwards go through the
-  sequential fold, streamed in ``seq`` order through ``mapInPandas`` with
-  one running balance per segment held in memory.
+  windows over blocks of the feed;
+* only the rows of a segment from its first shortfall onwards need the fold.
+  They are cut into short parts.  Each part is summarised as a step function
+  from opening to closing stock, a short walk over these functions gives every
+  part its opening stock, and then all parts are replayed side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.window import Window
 
 from parkops.functions.text import ci
-from pyspark.sql.window import Window
 
 SALE_KINDS = ("Normal", "Discount", "Damaged", "Stolen")
 KINDS = SALE_KINDS + ("Restock", "Adjust")
@@ -85,63 +85,67 @@ SELECT seq, Reason, Copies FROM r WHERE Reason IS NOT NULL
 
 
 
-def _fold_schema(stock_movement: DataFrame) -> StructType:
-    types = {f.name: f.dataType for f in stock_movement.schema.fields}
-    return StructType([
-        StructField("seq", LongType()), StructField("ItemID", LongType()),
-        StructField("Kind", StringType()), StructField("Quantity", types["Quantity"]),
-        StructField("ts", types["ts"]), StructField("Accepted", BooleanType()),
-        StructField("Reason", StringType()), StructField("BalanceAfter", LongType()),
-    ])
+_PART = ["ItemID", "_seg", "_blk", "_no"]
 
 
-def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Finish the replay over rows sorted by (ItemID, segment, part, seq).
+def closing_steps(moves: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """How ``moves`` (code 1 adds, 2 takes if there is enough, else nothing; quantity) change any opening stock.
 
-    Rows flagged ``_safe`` already carry their exact balance and pass through
-    vectorised.  The remaining rows of a segment arrive together in ``seq``
-    order; the first carries the balance before it in ``_start`` and the
-    guard is applied one row at a time.  Only the current segment's balance
-    is held, so memory does not grow with the segment length.
+    Returns two arrays: from each opening stock in the first on, the change
+    in the second holds.
     """
-    current = None
-    balance = 0
-    for pdf in batches:
-        accepted = pdf["Reason"].isna().to_numpy().copy()
-        reasons = pdf["Reason"].to_numpy(dtype=object).copy()
-        after = pdf["_balance"].astype("Int64").to_numpy(dtype=object, na_value=None).copy()
-        unsafe = (~pdf["_safe"].to_numpy()).nonzero()[0]
-        if len(unsafe):
-            item = pdf["ItemID"].to_numpy()
-            seg = pdf["_seg"].to_numpy()
-            start = pdf["_start"].to_numpy()
-            qty = pdf["_q"].to_numpy()
-            op = pdf["_op"].to_numpy()
-            for i in unsafe:
-                key = (item[i], seg[i])
-                if key != current:
-                    current = key
-                    balance = int(start[i])
-                code = op[i]
-                if code == 1:
-                    balance += int(qty[i])
-                elif code == 2:
-                    need = int(qty[i])
-                    if need > balance:
-                        accepted[i] = False
-                        reasons[i] = "insufficient_stock"
-                    else:
-                        balance -= need
-                elif code == 3:
-                    balance = int(qty[i])
-                after[i] = balance
-        yield pd.DataFrame({"seq": pdf["seq"], "ItemID": pdf["ItemID"], "Kind": pdf["Kind"],
-                            "Quantity": pdf["Quantity"], "ts": pdf["ts"], "Accepted": accepted,
-                            "Reason": reasons, "BalanceAfter": pd.array(after, dtype="Int64")})
+    start, change = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    for code, quantity in moves:
+        if code == 1:
+            change += quantity
+        elif code == 2:
+            enough = quantity - change  # the opening stock from which on this can be taken
+            split = np.flatnonzero((start < enough) & (enough < np.append(start[1:], np.iinfo(np.int64).max)))
+            start, change = np.insert(start, split + 1, enough[split]), np.insert(change, split + 1, change[split])
+            change[start + change >= quantity] -= quantity
+    return start, change
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        steps = [closing_steps([(m["_op"], m["_q"]) for m in moves]) for moves in batch.column("moves").to_pylist()]
+        starts, changes = (pa.array([step[i] for step in steps], pa.list_(pa.int64())) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in [*_PART, "_start"]), starts, changes], [*_PART, "_start", "starts", "changes"])
+
+
+def _open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The opening stock of each part; parts of a segment arrive in order, and only one balance is held."""
+    current, balance = None, 0
+    for batch in batches:
+        opening = []
+        for i, (item, seg, start) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("ItemID", "_seg", "_start")))):
+            if (item, seg) != current:
+                current, balance = (item, seg), start
+            opening.append(balance)
+            starts, changes = (batch.column(c)[i].values.to_numpy() for c in ("starts", "changes"))
+            balance += int(changes[np.searchsorted(starts, balance, "right") - 1])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _PART), pa.array(opening, pa.int64())], [*_PART, "_opening"])
+
+
+def _replay(openings: pa.Array, parts: pa.Array) -> pa.Array:
+    """Whether each movement of a part is accepted, else why not, and the balance after it."""
+    results = []
+    for balance, moves in zip(openings.to_pylist(), parts.to_pylist()):
+        results.append([])
+        for m in moves:
+            reason = m["Reason"]
+            if m["_op"] == 1:
+                balance += m["_q"]
+            elif m["_op"] == 2 and m["_q"] > balance:
+                reason = "insufficient_stock"
+            elif m["_op"] == 2:
+                balance -= m["_q"]
+            results[-1].append({"Accepted": reason is None, "Reason": reason, "BalanceAfter": balance})
+    return pa.array(results, pa.list_(pa.struct([("Accepted", pa.bool_()), ("Reason", pa.string()), ("BalanceAfter", pa.int64())])))
 
 
 def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool = False,
-                 block: int = 1 << 20) -> DataFrame:
+                 block: int = 1 << 20, part_rows: int = 1000) -> DataFrame:
     """Replay the movement feed per item in ``seq`` order against opening stock.
 
     Returns one row per distinct ``seq`` with ``Accepted``, the first
@@ -155,7 +159,8 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     count) at ``q - C_a + C``.  A small per-block table carries the
     cumulative change and the latest count offset across blocks.  The
     optimistic balance so found is exact up to the first row of a segment
-    where it would go negative; rows from there on are folded in order.
+    where it would go negative; rows from there on are replayed in parts of
+    up to ``part_rows`` rows, so an item that stays short is spread over tasks.
     """
     items = retailitem.select("ItemID", F.col("Quantity").cast("bigint").alias("_opening"),
                               F.lit(True).alias("_known"))
@@ -235,18 +240,25 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
     safe = F.coalesce(F.when(local, F.col("_negseq").isNull() | (F.col("_negseq") < F.col("_cnt.at")))
                       .otherwise(~F.col("_carried_short") & (carried_base + F.col("_pmin_run") >= 0)), F.lit(True))
 
-    carry_cols = ["seq", "ItemID", "Kind", "Quantity", "ts"]
-    staged = (bal.select(
-        *carry_cols, "Reason", "_seg", "_q", "_op", "_balance",
-        (F.col("_balance") - F.col("_delta")).alias("_start"), safe.alias("_safe"),
-        # Rows before a shortfall keep their block split; the rest of a
-        # segment must meet in one ordered stream.
-        F.when(safe, F.col("_blk")).otherwise(F.lit(-1)).alias("_part"))
-        .repartition("ItemID", "_seg", "_part")
-        .sortWithinPartitions("ItemID", "_seg", "_part", "seq"))
-    out = staged.mapInPandas(_fold_partitions, _fold_schema(stock_movement))
-    cols = LEDGER_COLUMNS + (["ts"] if with_ts else [])
-    return out.select(cols)
+    bal = bal.withColumn("_safe", safe)
+    shown = ["seq", "ItemID", "Kind", "Quantity", *["ts"] * with_ts]
+    easy = bal.filter("_safe").select(*shown, F.col("Reason").isNull().alias("Accepted"), "Reason", F.col("_balance").alias("BalanceAfter"))
+
+    nth = F.row_number().over(Window.partitionBy("ItemID", "_blk").orderBy("seq"))
+    short = bal.withColumn("_no", F.floor(nth / part_rows)).filter(~F.col("_safe"))
+    move = F.struct("seq", "_op", "_q", "Reason", *[c for c in shown if c not in ("seq", "ItemID")])
+    parts = short.groupBy(*_PART).agg(F.array_sort(F.collect_list(move)).alias("moves"),
+                                      F.min_by(F.col("_balance") - F.col("_delta"), "seq").alias("_start"))
+    keys = ", ".join(f"{c} long" for c in _PART)
+    steps = parts.mapInArrow(_summarise, f"{keys}, _start long, starts array<long>, changes array<long>")
+    opened = (steps.repartition("ItemID", "_seg").sortWithinPartitions(*_PART).mapInArrow(_open_parts, f"{keys}, _opening long"))
+    hard = parts.join(opened, _PART).select("ItemID", "_opening", "moves")
+    replay = F.arrow_udf(_replay, "array<struct<Accepted: boolean, Reason: string, BalanceAfter: long>>")
+    replayed = (hard.withColumn("results", replay(F.col("_opening"), F.col("moves")))
+                .select("ItemID", F.explode(F.arrays_zip("moves", "results")).alias("row")))
+    hard = replayed.select("ItemID", *[F.col(f"row.moves.{c}").alias(c) for c in shown if c != "ItemID"], "row.results.Accepted", "row.results.Reason",
+                           "row.results.BalanceAfter")
+    return easy.unionByName(hard).select(LEDGER_COLUMNS + ["ts"] * with_ts)
 
 
 def stock_balances(stock_movement: DataFrame, retailitem: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from parkops.functions.text import canonical_status
 from parkops.session import fresh_subdir
 from parkops.sources import publish
-from parkops.sources.tables import PARK_TABLES, SCHEMAS, read_table
+from parkops.sources.tables import PARK_TABLES, SCHEMAS, check_files, read_table
 
 # Event-time column of each large fact table, used for monthly partitions.
 MONTH_PARTITIONED = {
@@ -77,6 +77,7 @@ def load_park_tables(spark: SparkSession, raw_dir: str, out_root: str,
     run_id = publish.new_run_id()
     summary = []
     for table in tables:
+        check_files(spark, raw_dir, table)
         raw = read_table(spark, raw_dir, table)
         kept, aside = split_rows(raw, table)
         kept_path = publish.write_version(clean(kept, table), out_root, table, run_id,

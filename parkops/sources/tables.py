@@ -8,6 +8,8 @@ required column fails the read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType,
@@ -141,22 +143,28 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one park table from ``base_dir/<name>.parquet`` with its schema.
+    """Read one park table from ``base_dir/<name>.parquet`` with its schema; no file is opened before the query runs.
 
-    Files of one folder may come from different versions: columns are those of
-    all footers together, and rows of older files take the defaults.  A file
-    that lacks a required column stops the read.  Such files show as nulls,
-    which row-group statistics find without reading values.
+    Files of one folder may come from different versions: rows of older files
+    take the defaults of columns that came later.  :func:`check_files` tells
+    whether every file has the required columns; the ingest job calls it once.
     """
-    path = table_path(base_dir, name)
-    raw = spark.read.option("mergeSchema", "true").parquet(path)
-    if len(raw.inputFiles()) > 1:
-        required = [f.name for f in SCHEMAS[name].fields if not f.nullable and f.name not in OPTIONAL_DEFAULTS.get(name, {}) and f.name in raw.columns]
-        for column in required:
-            for row in raw.where(F.isnull(column)).select("_metadata.file_path").distinct().collect():
-                if column not in spark.read.parquet(row.file_path).columns:
-                    raise ValueError(f"table {name}: {row.file_path} lacks the required column {column}")
-    return conform(raw, name)
+    return conform(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)), name)
+
+
+def check_files(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Raise an error if a file of the table lacks a required column.
+
+    Such a column reads as nulls, which row-group statistics find without
+    reading values; only files with such nulls are then opened.
+    """
+    raw = spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name))
+    conform(raw, name)
+    required = [f.name for f in SCHEMAS[name].fields if not f.nullable and f.name not in OPTIONAL_DEFAULTS.get(name, {})]
+    nulls = [raw.where(F.isnull(column)).select(F.lit(column).alias("column"), "_metadata.file_path") for column in required]
+    for row in reduce(DataFrame.union, nulls).distinct().toLocalIterator():
+        if row.column not in spark.read.parquet(row.file_path).columns:
+            raise ValueError(f"table {name}: {row.file_path} lacks the required column {row.column}")
 
 
 class Tables:

@@ -198,3 +198,28 @@ def test_random_feeds_with_small_blocks(spark, seed, block):
                                "seq long, ts timestamp_ntz, ItemID long, Kind string, Quantity int")
     got = {r.seq: (r.Accepted, r.Reason, r.BalanceAfter) for r in stock.stock_ledger(df, items, block=block).collect()}
     assert got == _model(feed, opening)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_steps_give_the_closing_stock_of_any_opening(seed):
+    import random
+
+    import numpy as np
+    rng = random.Random(seed)
+    moves = [(rng.choice([0, 1, 2, 2, 2]), rng.randint(1, 9)) for _ in range(60)]
+    starts, changes = stock.closing_steps(moves)
+    for opening in range(250):
+        balance = opening
+        for code, quantity in moves:
+            balance += quantity if code == 1 else -quantity if code == 2 and quantity <= balance else 0
+        assert opening + changes[np.searchsorted(starts, opening, "right") - 1] == balance
+
+
+def test_item_that_stays_short_is_replayed_in_parts(spark):
+    import datetime as dt
+    feed = [(seq, 1, "Restock" if seq % 5 == 0 else "Normal", seq * 7 % 6 + 1) for seq in range(1, 500)]
+    items = spark.createDataFrame([(1, 2)], "ItemID long, Quantity int")
+    rows = spark.createDataFrame([(s, dt.datetime(2026, 1, 1), i, k, q) for s, i, k, q in feed], "seq long, ts timestamp_ntz, ItemID long, Kind string, Quantity int")
+    for part_rows, block in ((10, 1 << 20), (3, 40)):
+        got = {r.seq: (r.Accepted, r.Reason, r.BalanceAfter) for r in stock.stock_ledger(rows, items, block=block, part_rows=part_rows).collect()}
+        assert got == _model(feed, {1: 2})
