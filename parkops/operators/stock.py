@@ -108,9 +108,10 @@ def closing_steps(moves: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        steps = [closing_steps([(m["_op"], m["_q"]) for m in moves]) for moves in batch.column("moves").to_pylist()]
+        parts = batch.column("moves").to_pylist()
+        steps = [closing_steps([(m["_op"], m["_q"]) for m in moves]) for moves in parts]
         starts, changes = (pa.array([step[i] for step in steps], pa.list_(pa.int64())) for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in [*_PART, "_start"]), starts, changes], [*_PART, "_start", "starts", "changes"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _PART), pa.array([moves[0]["_before"] for moves in parts], pa.int64()), starts, changes], [*_PART, "_start", "starts", "changes"])
 
 
 def _open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,9 +247,9 @@ def stock_ledger(stock_movement: DataFrame, retailitem: DataFrame, with_ts: bool
 
     nth = F.row_number().over(Window.partitionBy("ItemID", "_blk").orderBy("seq"))
     short = bal.withColumn("_no", F.floor(nth / part_rows)).filter(~F.col("_safe"))
-    move = F.struct("seq", "_op", "_q", "Reason", *[c for c in shown if c not in ("seq", "ItemID")])
-    parts = short.groupBy(*_PART).agg(F.array_sort(F.collect_list(move)).alias("moves"),
-                                      F.min_by(F.col("_balance") - F.col("_delta"), "seq").alias("_start"))
+    before = (F.col("_balance") - F.col("_delta")).alias("_before")  # right for the first move of a segment's first part
+    move = F.struct("seq", "_op", "_q", before, "Reason", *[c for c in shown if c not in ("seq", "ItemID")])
+    parts = short.groupBy(*_PART).agg(F.array_sort(F.collect_list(move)).alias("moves"))
     keys = ", ".join(f"{c} long" for c in _PART)
     steps = parts.mapInArrow(_summarise, f"{keys}, _start long, starts array<long>, changes array<long>")
     opened = (steps.repartition("ItemID", "_seg").sortWithinPartitions(*_PART).mapInArrow(_open_parts, f"{keys}, _opening long"))

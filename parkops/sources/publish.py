@@ -13,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
@@ -42,13 +42,20 @@ def commit(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> No
     record.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/{run_id}")
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """The committed runs under ``root``, oldest first; none if nothing was published there yet."""
     try:
         commits = spark.read.schema("run_id string, tables array<string>").json(f"{root.rstrip('/')}/_commits/*")
-    except Exception:
-        return None
-    row = commits.agg(F.max("run_id").alias("run_id")).first()
-    return row.run_id if row else None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(r.run_id for r in commits.select("run_id").collect())
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    runs = committed_runs(spark, root)
+    return runs[-1] if runs else None
 
 
 def read_published(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
