@@ -432,7 +432,8 @@ STOCK_NOTICE_LISTING_SQL = _REPLAY_CTE + """
   FROM ledger l JOIN retailitem i ON i.ItemID = l.ItemID LEFT JOIN retailplace p ON p.RetailID = i.RetailID
   WHERE l.Accepted AND lower(rtrim(l.Kind)) IN ('normal','discount','damaged','stolen','adjust')
     AND l.BalanceAfter <= i.LowStockThreshold)
-SELECT x.seq, x.ItemID, i.ItemName, i.RetailID, p.RetailName, x.AreaID, CAST(NULL AS VARCHAR) AS ManagerName, x.Kind,
+SELECT x.seq, x.ItemID, i.ItemName, i.RetailID, p.RetailName, x.AreaID,
+       (SELECT arg_min(Name, EmployeeID) FROM employee e WHERE e.AreaID = x.AreaID AND EmployeeID IN (SELECT ManagerID FROM employee)) AS ManagerName, x.Kind,
        x.Message, x.CreatedAt
 FROM notice x LEFT JOIN retailitem i ON i.ItemID = x.ItemID LEFT JOIN retailplace p ON p.RetailID = i.RetailID
 ORDER BY x.CreatedAt DESC, x.seq DESC LIMIT 100

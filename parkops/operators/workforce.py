@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from parkops.functions.text import ci
 from parkops.operators.common import as_date, clamp_limit, count_if, head
+from parkops.operators.working_time import subtract_periods
 
 
 def employee_directory(employee: DataFrame, area: DataFrame, employee_id=None) -> DataFrame:
@@ -33,6 +34,17 @@ def manager_directory(manager: DataFrame, hrmanager: DataFrame, area: DataFrame)
             .select("ManagerID", "ManagerName", "ManagerEmail", "HRAreaID", "HRAreaName"))
 
 
+def managers_of(employee: DataFrame) -> DataFrame:
+    """Everyone who is somebody's manager: ManagerID, ManagerName, AreaID; managers who have left are missing."""
+    named = employee.select(F.col("ManagerID").alias("EmployeeID")).distinct()
+    return employee.join(named, "EmployeeID", "left_semi").select(F.col("EmployeeID").alias("ManagerID"), F.col("Name").alias("ManagerName"), "AreaID")
+
+
+def area_managers(employee: DataFrame) -> DataFrame:
+    """One manager per AreaID: of several, the one with the lowest ID."""
+    return managers_of(employee).where("AreaID IS NOT NULL").groupBy("AreaID").agg(F.min_by("ManagerName", "ManagerID").alias("ManagerName"))
+
+
 def employee_workload(employee: DataFrame, tasks: DataFrame, as_of, area_id=None) -> DataFrame:
     """Task totals and status counts per employee, including staff with no tasks."""
     k = ci("Status")
@@ -115,9 +127,13 @@ def pair_clock_events(punches: DataFrame) -> DataFrame:
 
 
 def timesheet(timelog: DataFrame, sessions: DataFrame, employee_id=None) -> DataFrame:
-    """One time sheet: stored time-log rows plus closed and open sessions from punches."""
+    """One time sheet: stored time-log rows, and closed and open sessions from punches where the log has nothing yet."""
     stored = timelog.select("EmployeeID", F.col("LogID").cast("string").alias("LogID"), "ClockIn", "ClockOut",
                             F.col("HoursWorked").cast("double").alias("HoursWorked"), F.lit("stored").alias("Source"))
+    period = lambda df: df.select("EmployeeID", F.col("ClockIn").alias("Start"), F.col("ClockOut").alias("End"))
+    hours = F.round(F.timestamp_diff("MICROSECOND", F.col("Start"), F.col("End")) / 3_600_000_000, 2)
+    sessions = subtract_periods(period(sessions), period(timelog)).select(
+        "EmployeeID", F.col("Start").alias("ClockIn"), F.col("End").alias("ClockOut"), hours.alias("HoursWorked"))
     live = sessions.select("EmployeeID", F.when(F.col("ClockOut").isNull(), F.lit("open")).otherwise(
         F.concat(F.lit("S-"), F.col("EmployeeID").cast("string"), F.lit("-"),
                  F.date_format("ClockIn", "yyyyMMddHHmmss"))).alias("LogID"),

@@ -142,7 +142,7 @@ def run_notification_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stock_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Park-wide low-stock listing (newest 100) over the notices the stock replay raises."""
-    from parkops.operators import notifications, stock
+    from parkops.operators import notifications, stock, workforce
     t = Tables(spark, tables_dir)
     notices = stock.low_stock_notifications(t.stock_movement, t.retailitem, t.retailplace)
-    return notifications.stock_notifications(notices, t.retailitem, t.retailplace, limit=100)
+    return notifications.stock_notifications(notices, t.retailitem, t.retailplace, workforce.area_managers(t.employee), limit=100)

@@ -24,3 +24,17 @@ def test_workload_keeps_idle_staff(spark):
     got = {r.EmployeeID: (r.Total, r.Pending, r.Completed, r.Overdue)
            for r in workforce.employee_workload(staff, tasks, "2026-06-30").collect()}
     assert got == {1: (2, 1, 1, 1), 2: (0, 0, 0, 0)}
+
+
+def test_logged_time_is_not_shown_again(spark):
+    log = spark.createDataFrame([(1, "7", ts(8), ts(12), 4.0)], "EmployeeID long, LogID string, ClockIn timestamp_ntz, ClockOut timestamp_ntz, HoursWorked double")
+    sessions = spark.createDataFrame([(1, ts(8), ts(12), 4.0), (1, ts(11), ts(13), 2.0), (1, ts(14), None, None)],
+                                     "EmployeeID long, ClockIn timestamp_ntz, ClockOut timestamp_ntz, HoursWorked double")
+    got = sorted((r.ClockIn, r.ClockOut, r.HoursWorked, r.Source) for r in workforce.timesheet(log, sessions).collect())
+    assert got == [(ts(8), ts(12), 4.0, "stored"), (ts(12), ts(13), 1.0, "punches"), (ts(14), None, None, "punches")]
+
+
+def test_managers_come_from_the_staff_table(spark):
+    staff = spark.createDataFrame([(1, "Ann", None, 5), (2, "Ben", 1, 5), (3, "Cem", 2, 5), (4, "Dia", 9, None)], "EmployeeID long, Name string, ManagerID long, AreaID long")
+    assert sorted(r.ManagerID for r in workforce.managers_of(staff).collect()) == [1, 2]
+    assert [tuple(r) for r in workforce.area_managers(staff).collect()] == [(5, "Ann")]
