@@ -46,7 +46,11 @@ def read_pieces(path: str, longest: int = 12) -> list[str]:
 
 
 def _words(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    found = _LETTERS.findall(text.lower())
+    if text.isascii():
+        return found
+    # signs such as a raised 2 or a half count as part of a word in the pattern, but are no letters
+    return [part for word in found for part in ([word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split())]
 
 
 def _parts(word: str) -> list[str]:
@@ -140,7 +144,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
 class _Words(dict):
     """The log probabilities of words; at most about ``limit`` words are remembered."""
 
-    def __init__(self, model: Model, limit: int = 600_000):
+    def __init__(self, model: Model, limit: int = 300_000):
         super().__init__()
         self.model, self.limit, self.longest = model, limit, max(map(len, model.pieces), default=1)
         self.numbers = {x: i for i, x in enumerate(model.pieces)}
@@ -179,7 +183,9 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
 
     A text that is null or has no letter gets ``und``, 0 and null, and so does
     every text if nothing was learned.  The whole text counts, whatever its length;
-    repeated rows are judged alike; other columns stay as they are.
+    repeated rows are judged alike; of equally likely languages the first by name
+    counts; a column called as ``guess`` is replaced, other columns stay as they
+    are; an empty table gives no rows.
     """
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _known_words(model)
@@ -197,7 +203,8 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
                 for word in [x for words in found for x in words if len(x) > 64]:
                     known.pop(word, None)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())], ["lang", "score", "fit"])
-    return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double, fit: double>")(F.col(text)))
+    # marked as nondeterministic so that a filter on the guess doesn't judge each text again, in a second worker
+    return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double, fit: double>").asNondeterministic()(F.col(text)))
 
 
 def least_fits(labelled: DataFrame, model: Model, sample: int = 400, enough: int = 20) -> dict[str, float]:
