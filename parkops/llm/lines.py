@@ -17,11 +17,15 @@ def find_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
     Every ``window`` consecutive lines are one hash; all occurrences but the
     first, by document and place, cover their lines.  Covered lines that touch
-    or overlap form a run.
+    or overlap form a run.  Windows of blank or ruled lines alone are layout and
+    never count as repeated.
     """
     # the first line's hash beside that of the window: 128 bits in all
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.trim(line)))
+    # an odd number for a line with a letter or digit, an even one for a blank or ruled line
+    lines = F.transform(F.split("text", "\n"), lambda line: F.when(line.rlike(r"[\p{L}\p{N}]"), F.xxhash64(F.trim(line)).bitwiseOR(1))
+                        .otherwise(F.xxhash64(F.trim(line)).bitwiseAND(-2)))
     starts = F.when(F.size("lines") >= window, F.sequence(F.lit(0), F.size("lines") - window))
+    starts = F.filter(starts, lambda at: F.exists(F.slice("lines", at + 1, window), lambda line: line % 2 != 0))
     rows = (_identified(documents.select("doc_id", "text").where("text IS NOT NULL")).select("_doc", lines.alias("lines"))
             .select("_doc", "lines", F.explode(starts).alias("at"))
             .select("_doc", "at", F.xxhash64(*[F.get("lines", F.col("at") + i) for i in range(window)]).alias("hash"), F.get("lines", "at").alias("line")))

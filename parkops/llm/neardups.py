@@ -84,20 +84,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it is connected with by Jaccard similarities of ``percent`` or more."""
-    n, sizes = len(sets), np.array([len(x) for x in sets], np.float32)
+    n, sizes = len(sets), np.array([len(x) for x in sets], np.int64)
     values, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rows = np.repeat(np.arange(n), sizes.astype(int))
+    rows = np.repeat(np.arange(n), sizes)
     shared = counts > 1  # the others are in one set only
     numbers = np.cumsum(shared) - 1
     rows, columns = rows[shared[columns]], numbers[columns[shared[columns]]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((n, n), np.int64)
     for at in range(0, int(shared.sum()), 2048):
         part = slice(*np.searchsorted(columns, [at, at + 2048]))
         block = np.zeros((n, 2048), np.float32)
         block[rows[part], columns[part] - at] = 1
-        common += block @ block.T
+        common += (block @ block.T).astype(np.int64)
     links = common * (100 + percent) >= percent * (sizes[:, None] + sizes)
     first = np.full(n, -1)
     for start in range(n):

@@ -54,7 +54,7 @@ class WordTokens(dict):
         return coded
 
     def _merged(self, word: str) -> bytes:
-        shown = word if word.isascii() else "".join([self.letters[b] for b in word.encode()])
+        shown = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
         return array("I", [x.id for x in self.merge(shown)]).tobytes()
 
     def ids(self, text: str | None) -> np.ndarray:

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import keep_known_languages
 from parkops.llm.decontaminate import decontaminate, find_leaks
 from parkops.llm.jobs import tokenizer_file
 from parkops.llm.language import identify_language, learn_languages
 from parkops.llm.licenses import NOTICES, PHRASES, Template, find_licenses
 from parkops.llm.lines import drop_repeated_lines
-from parkops.llm.neardups import group_near_duplicates
+from parkops.llm.neardups import group_near_duplicates, linked
 from parkops.llm.packing import pack_documents, plan_patterns
 from parkops.llm.repeats import remove_repeats
 from parkops.llm.shards import places, read_shard, write_shards
@@ -32,7 +33,8 @@ def prose(seed: int, n: int) -> str:
 def docs(spark):
     base = prose(1, 200)
     rows = [(1, base), (2, base), (3, base.replace(" ", "  ", 3) + " end"), (4, prose(2, 150)), (5, None), (6, ""), (7, "one two"), (8, "One two"),
-            (None, base), (9, prose(3, 6000)), (9, prose(3, 6000)), (10, "¡Él <|endoftext|> İ 日本 \x1c it's 5.5"), (11, prose(4, 40) + "\n" + prose(2, 60))]
+            (None, base), (9, prose(3, 6000)), (9, prose(3, 6000)), (10, "¡Él <|endoftext|> İ 日本 \x1c it's 5.5"), (11, prose(4, 40) + "\n" + prose(2, 60)),
+            (12, "bell\x07 a\x01b \x7f x\x00")]
     return spark.createDataFrame(rows, "doc_id long, text string").withColumn("length", F.lit("clash")).repartition(3)
 
 
@@ -79,6 +81,17 @@ def test_repeated_passages_go_and_single_lines_stay(spark):
     assert out[2].n_removed == 4 and out[2].lines == "kept"
 
 
+def test_gaps_between_paragraphs_stay(spark):
+    text = "a\n\n\n\nb\n\n\n\nc\n---\n\n---\nd\n---\n\n---"
+    assert drop_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
+
+
+def test_long_sets_just_below_the_limit_stay_apart():
+    size, common = 185 * 2135, 170 * 2135  # 85 % exactly
+    sets = lambda shared: [np.arange(size), np.arange(size - shared, 2 * size - shared)]
+    assert linked(sets(common), 85).tolist() == [0, 0] and linked(sets(common - 1), 85).tolist() == [0, 1]
+
+
 def test_shards_hold_all_tokens_in_slot_order(docs, scratch_dir):
     assert sorted(places(np.arange(1000), 3, 1000)) == list(range(1000))
     folder = f"file://{scratch_dir}/shards"
@@ -97,8 +110,8 @@ def test_language_of_held_out_documents(spark, data_root):
     model = learn_languages(rows.where("doc_id % 2 = 0"), tokenizer_file("piece_bpe_32k.model"), rounds=2)
     found = identify_language(rows.where("doc_id % 2 = 1"), model).collect()
     assert sum(r.language.lang == r.lang for r in found) >= 0.95 * len(found)
-    odd = identify_language(spark.createDataFrame([(None,), ("",), ("12 + 3",), ("x" * 5000,)], "text string"), model).collect()
-    assert [r.language.lang for r in odd[:3]] == ["und"] * 3 and 0 < odd[3].language.score <= 1
+    odd = identify_language(spark.createDataFrame([(None,), ("",), ("12 + 3",), ("5² ½",), ("x" * 5000,)], "text string"), model).collect()
+    assert [r.language.lang for r in odd[:4]] == ["und"] * 4 and 0 < odd[4].language.score <= 1
     nothing = learn_languages(rows.limit(0), tokenizer_file("piece_bpe_32k.model"))
     assert {r.language.lang for r in identify_language(rows, nothing).collect()} == {"und"}
 
@@ -203,3 +216,17 @@ def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id string, text string")
     for result in (pack_documents(none, tokenizer_file()), find_leaks(none, items), drop_repeated_lines(none), remove_repeats(none), group_near_duplicates(none)):
         assert result.count() == 0
+
+
+def test_pipeline_packs_what_its_stages_keep(spark, scratch_dir):
+    shared = "\n".join(prose(50 + i, 9) for i in range(4))
+    rows = [(1, prose(1, 90)), (2, prose(1, 90)), (3, f"{prose(2, 60)}\n{shared}"), (4, f"{shared}\n{prose(3, 60)}"), (5, "12 + 3"), (6, None), (None, prose(4, 30)),
+            (7, f"{prose(5, 40)} {prose(9, 20)} {prose(6, 40)}"), (8, shared)]
+    spark.createDataFrame([(*r, None, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([("b", prose(9, 20))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert {r.doc_id for r in packed} == {None, 1, 3, 4, 7}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    words = {r.doc_id: tokenizer.decode(r.ids) for r in packed}
+    leaked = tokenizer.decode(tokenizer.encode(prose(9, 20), add_special_tokens=False).ids)
+    assert leaked not in words[7] and sum(r.length for r in packed if r.doc_id == 4) < sum(r.length for r in packed if r.doc_id == 3)
