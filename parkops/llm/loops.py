@@ -131,13 +131,13 @@ def find_loops(documents: DataFrame, text: str = "text", found: str = "runs") ->
             .groupBy(*of_text, "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .where((F.col("end") - F.col("start") >= LEAST) & (F.col("end") - F.col("start") >= TIMES * F.col("period")))
             .groupBy(*of_text).agg(F.array_sort(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("length"), "period"))).alias("_runs")))
-    path = fresh_subdir(documents.sparkSession, "loops")  # once written, few runs are known to be few
+    path = fresh_subdir(documents.sparkSession, "loops")  # written first, so the shuffles of the search are free again when the texts move
     runs.write.parquet(path)
     runs = documents.sparkSession.read.schema(runs.schema).parquet(path)
     none = F.array().cast("array<struct<start: long, length: long, period: long>>")
     own = [F.col(c) for c in documents.columns if c != found]
     keyed = documents.select(F.struct(*own).alias("_row"), *keys)
-    return keyed.join(runs, of_text, "left").select("_row.*", F.coalesce("_runs", none).alias(found))
+    return keyed.join(runs.hint("merge"), of_text, "left").select("_row.*", F.coalesce("_runs", none).alias(found))
 
 
 def collapse_loops(documents: DataFrame, text: str = "text", runs: str = "runs") -> DataFrame:
