@@ -21,6 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkops.llm.texts import kept_table
 from parkops.session import shared_dir
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -164,17 +165,6 @@ class _Words(dict):
             self.update(zip(new[at:at + 10_000], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
 
 
-_KNOWN: dict[str, _Words] = {}
-
-
-def _known_words(model: Model) -> _Words:
-    """The word table of the worker's latest model, so that later tasks know the words of earlier ones."""
-    if model.key not in _KNOWN:
-        _KNOWN.clear()
-        _KNOWN[model.key] = _Words(model)
-    return _KNOWN[model.key]
-
-
 def identify_language(documents: DataFrame, model: Model, text: str = "text", guess: str = "language") -> DataFrame:
     """Add the struct ``guess``: lang, the likeliest learned language, score, its probability among them, and fit.
 
@@ -188,7 +178,7 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
     are; an empty table gives no rows.
     """
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _known_words(model)
+        known = kept_table(model.key, lambda: _Words(model))  # later tasks know the words of earlier ones
         for texts in batches:
             langs, scores, fits = [], [], []
             for at in range(0, len(texts), 64):

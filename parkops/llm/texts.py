@@ -25,6 +25,21 @@ def ascii_lower(text: str) -> str:
     return text.lower() if text.isascii() else text.translate(_LOWER)
 
 
+_KEPT: dict = {}
+
+
+def kept_table(key, make: Callable):
+    """The table under ``key`` that an earlier task of this worker made, or a new one.
+
+    A worker keeps the latest table alone, so those of operators that ran
+    before don't add up.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 class TextCoder(dict):
     """Code texts as arrays: ``code(piece)`` gives the bytes of one piece between blanks.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from parkops.llm.texts import kept_table
+
 #: Characters that normalisation may combine with their neighbours.
 _WHOLE = re.compile("[\u0130\u0300-\U0010ffff]")
 
@@ -30,7 +31,7 @@ def _byte_letters() -> list[str]:
 class WordTokens(dict):
     """``ids(text)``: token ids as unsigned 32-bit integers, equal to the tokenizer's own."""
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 300_000):
         super().__init__()
         self.whole = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
@@ -65,7 +66,6 @@ class WordTokens(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
 
 
-@cache
 def word_tokens(path: str) -> WordTokens:
     """One per vocabulary and Python worker, so that later tasks know the words of earlier ones."""
-    return WordTokens(path)
+    return kept_table(path, lambda: WordTokens(path))
