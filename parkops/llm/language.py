@@ -145,7 +145,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
 class _Words(dict):
     """The log probabilities of words; at most about ``limit`` words are remembered."""
 
-    def __init__(self, model: Model, limit: int = 300_000):
+    def __init__(self, model: Model, limit: int = 150_000):
         super().__init__()
         self.model, self.limit, self.longest = model, limit, max(map(len, model.pieces), default=1)
         self.numbers = {x: i for i, x in enumerate(model.pieces)}
@@ -155,14 +155,14 @@ class _Words(dict):
         if len(self) > self.limit:
             self.clear()
         new = [x for x in words if x not in self]
-        for at in range(0, len(new), 10_000):
-            cut = [_parts(x) for x in new[at:at + 10_000]]
+        for at in range(0, len(new), 2_500):
+            cut = [_parts(x) for x in new[at:at + 2_500]]
             parts = [x for word in cut for x in word]
             part, start, end, piece = _places(parts, self.numbers, self.longest)
             sums = _forward(part, start, end, self.model.chances[piece])
             logs = np.log(sums[np.arange(len(parts)), [len(x) for x in parts]])
             firsts = np.cumsum([0] + [len(x) for x in cut[:-1]])
-            self.update(zip(new[at:at + 10_000], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
+            self.update(zip(new[at:at + 2_500], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
 
 
 def identify_language(documents: DataFrame, model: Model, text: str = "text", guess: str = "language") -> DataFrame:

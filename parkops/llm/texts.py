@@ -49,6 +49,7 @@ class TextCoder(dict):
 
     def __init__(self, code: Callable[[str], bytes], dtype, limit: int = 400_000):
         super().__init__()
+        _KEPT.clear()  # of another operator; a worker holds one table at a time
         self.code, self.dtype, self.limit = code, np.dtype(dtype), limit
 
     def __missing__(self, piece: str) -> bytes:
