@@ -248,11 +248,12 @@ def complete_tasks(tasks: DataFrame, maintenance: DataFrame, updates: DataFrame,
     return {"tasks": new_tasks, "history_added": history, "maintenance": maintenance.unionByName(history)}
 
 
-def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | None = None) -> DataFrame:
+def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | None = None) -> dict[str, DataFrame]:
     """Append ``rows`` (ordered by ``seq``) with defaults and keys continuing from the maximum.
 
     Columns missing from ``rows`` take ``defaults`` (else null); a key given
-    in ``rows`` is kept, a null key is assigned after all given ones.
+    in ``rows`` is kept, a null key is assigned after all given ones.  A given
+    key that the table has already, or that an earlier row took, is rejected.
     """
     defaults = defaults or {}
     types = dict(table.dtypes)
@@ -263,9 +264,14 @@ def append_rows(table: DataFrame, rows: DataFrame, key: str, defaults: dict | No
         elif c in defaults:
             filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(defaults[c]).cast(t)))
     given = filled.filter(F.col(key).isNotNull())
+    taken = table.select(key).distinct().withColumn("_taken", F.lit(True))
+    first = given.groupBy(key).agg(F.min("seq").alias("_first"))
+    checked = given.join(taken, key, "left").join(first, key)
+    fresh = F.col("_taken").isNull() & (F.col("seq") == F.col("_first"))
     start = max(max_key(table, key), max_key(given, key))
     missing = assign_ids(filled.filter(F.col(key).isNull()).drop(key), ["seq"], key, start, block_col="seq")
-    return table.unionByName(given.select(table.columns)).unionByName(missing.select(table.columns))
+    return {"table": table.unionByName(checked.filter(fresh).select(table.columns)).unionByName(missing.select(table.columns)),
+            "rejected": _rejected(checked.filter(~fresh), key, F.lit("key_exists"))}
 
 
 def update_rows(table: DataFrame, patches: DataFrame, key: str, columns: list[str],

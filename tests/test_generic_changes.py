@@ -6,10 +6,11 @@ from parkops.sources.views import register_views
 
 def test_append_update_delete(spark):
     table = spark.createDataFrame([(1, "a", 5, None), (2, "b", 6, 9)], "K long, Name string, V int, Owner long")
-    rows = spark.createDataFrame([(1, None, "c"), (2, 10, "d")], "seq long, K long, Name string")
+    rows = spark.createDataFrame([(1, None, "c"), (2, 10, "d"), (3, 2, "taken"), (4, 10, "taken")], "seq long, K long, Name string")
     out = changes.append_rows(table, rows, "K", {"V": 0})
-    assert sorted(tuple(r) for r in out.collect()) == [
+    assert sorted(tuple(r) for r in out["table"].collect()) == [
         (1, "a", 5, None), (2, "b", 6, 9), (10, "d", 0, None), (11, "c", 0, None)]
+    assert sorted(tuple(r) for r in out["rejected"].collect()) == [(3, 2, "key_exists"), (4, 10, "key_exists")]
     patches = spark.createDataFrame([(1, 2, "V", "7", 9), (2, 2, "V", None, 9), (3, 1, "V", "1", 4), (4, 2, "Name", "z", 9)],
                                     "seq long, K long, Column string, Value string, Owner long")
     upd = changes.update_rows(table, patches, "K", ["V"], owner_col="Owner")
