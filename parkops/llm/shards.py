@@ -3,7 +3,8 @@
 A keyed permutation shuffles the whole corpus: it gives each sequence a place
 in a fixed range of numbers, ranges of places become shards, and a sequence's
 slot is its rank among all places.  No random state is kept, so the same key
-and tables give the same order again, also after a lost executor.
+and tables give the same order again, also after a lost executor, as long as
+Spark splits the files in the same way.
 """
 
 from __future__ import annotations
@@ -73,6 +74,8 @@ def _sequences(path: str, size: int, end_id: int, key: int, width: str):
         for batch in slices(batches):
             new = [np.concatenate([tokens.ids(text), end]) for text in batch.column(1).to_pylist()]
             ids = np.concatenate([ids, *new])
+            if ids.max(initial=0) > np.iinfo(width).max:
+                raise ValueError(f"token id {ids.max()} doesn't fit the width {width}")
             owners = np.concatenate([owners, np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in new])])
             yield rows(False)
         yield rows(True)
@@ -117,7 +120,8 @@ def write_shards(documents: DataFrame, tokenizer_path: str, folder: str, key: in
 
     Every document ends with ``end_id``; null and empty texts are that id
     alone.  A null doc_id counts as -1.  Repeated rows are written as often as
-    they occur; an empty table gives no shards and an empty index.
+    they occur; an empty table gives no shards and an empty index.  A token id
+    that ``width`` can't hold stops the job.
     """
     spark = documents.sparkSession
     store, root = fs.FileSystem.from_uri(folder)

@@ -105,6 +105,11 @@ def test_shards_hold_all_tokens_in_slot_order(docs, scratch_dir):
     assert sum(r.n_tokens for r in index) == sum(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
 
 
+def test_token_ids_beyond_the_width_stop_the_job(docs, scratch_dir):
+    with pytest.raises(Exception, match="doesn't fit the width"):
+        write_shards(docs, tokenizer_file(), f"file://{scratch_dir}/shards", key=9, width="<u1")
+
+
 def test_language_of_held_out_documents(spark, data_root):
     rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     model = learn_languages(rows.where("doc_id % 2 = 0"), tokenizer_file("piece_bpe_32k.model"), rounds=2)
