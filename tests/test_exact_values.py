@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parkops.operators.changes import append_rows, complete_tasks, update_rows
 from parkops.operators.common import margin_pct
 from parkops.operators.sales import apply_promos
-from parkops.sources.tables import read_table
+from parkops.sources.tables import check_files, read_table
 
 @pytest.mark.parametrize("old_first", [True, False])
 def test_folder_of_old_and_new_ticket_files(spark, scratch_dir, old_first):
@@ -19,13 +19,13 @@ def test_folder_of_old_and_new_ticket_files(spark, scratch_dir, old_first):
     assert {r.TicketNumber: r.DiscountFor for r in read_table(spark, scratch_dir, "ticket").collect()} == {1: "None", 2: "Child"}
     old.drop("VisitorID").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ticket.parquet")
     with pytest.raises(ValueError, match="VisitorID"):
-        read_table(spark, scratch_dir, "ticket")
+        check_files(spark, scratch_dir, "ticket")
 
 
 def test_new_keys_start_after_given_ones(spark):
     table = spark.createDataFrame([(1, "a")], "K long, V string")
     rows = spark.createDataFrame([(1, 2, "given"), (2, None, "next")], "seq long, K long, V string")
-    assert {r.V: r.K for r in append_rows(table, rows, "K").collect()} == {"a": 1, "given": 2, "next": 3}
+    assert {r.V: r.K for r in append_rows(table, rows, "K")["table"].collect()} == {"a": 1, "given": 2, "next": 3}
 
 
 def test_patch_that_does_not_convert_is_ignored(spark):

@@ -32,9 +32,10 @@ def test_reports_stay_in_the_jvm(spark, small_dir, job):
         assert node not in text
 
 
-def test_stock_replay_has_one_python_stage_and_no_global_window(spark, small_dir):
+def test_stock_replay_keeps_safe_rows_in_the_jvm_and_has_no_global_window(spark, small_dir):
     text = plan_text(stock_jobs.run_stock_ledger(spark, small_dir))
-    assert text.count("MapInPandas") == 2  # the node line and its details
+    safe_rows = [line for line in text.splitlines() if line.startswith("   :")]  # the first branch of the union
+    assert safe_rows and not any(node in line for line in safe_rows for node in ("MapInPandas", "MapInArrow", "ArrowEvalPython"))
     windows = [line for line in text.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
     assert windows and all("windowspecdefinition(ItemID" in w for w in windows)
 
