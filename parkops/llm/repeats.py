@@ -1,15 +1,17 @@
 """Remove every long string of bytes that occurred before, whatever lines or words it starts in.
 
-A suffix array over all bytes would be many times the corpus.  This one is
-sparse: in every window of ``length`` bytes the run of 20 bytes with the least
-hash is its anchor, so equal windows have equal anchors, and only the stretch
-of text around an anchor is sorted and compared, about one for 40 bytes.
+A suffix array over all bytes would be many times the corpus.  In every window
+of ``length`` bytes the run of 20 bytes with the least hash is its anchor, so
+equal windows have equal anchors.  Stretches of text around an anchor that
+occur again as a whole are repeats.  The suffixes of the others, where they
+share more than the anchor, go into a suffix array: sampled splitters deal them
+to buckets by their leading bytes, every bucket is sorted by itself, and the
+ends of the buckets are compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,21 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - width + reach], values[width - reach:]) if width > reach else values
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts with the same anchor: first start, count, anchor's hash, and whether it occurs twice there."""
-    sums = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+def _hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of every ``ANCHOR`` bytes in a row."""
+    sums = text.astype(np.uint64) + np.uint64(1)
     four = None
     for reach in (1, 2, 4, 8):
         sums = sums[:-reach] * _FACTOR + (sums[reach:] ^ (sums[reach:] >> np.uint64(31)))
         four = sums if reach == 2 else four
     hashes = sums[:len(text) - ANCHOR + 1] * _FACTOR + four[16:]
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _FACTOR
-    hashes ^= hashes >> np.uint64(29)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of window starts with the same anchor: first start, count, anchor's hash, and whether it occurs twice there."""
+    hashes = _hashes(np.frombuffer(text, np.uint8))
     width = length - ANCHOR + 1
     least = _extreme(hashes, width, np.minimum)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
@@ -70,53 +77,114 @@ def _stretches_of(length: int):
     return find
 
 
-def _bytes_of(length: int):
+def cores(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same core, in stretches laid end to end: first window, count, core's hash.
+
+    A window reaches half of its remaining length or more beyond its anchor to
+    one side at least.  The anchor with that half is the core: equal windows
+    have equal cores, while other texts around the same anchor rarely do.
+    """
+    hashes, half = _hashes(text), (length - ANCHOR) // 2
+    ends = np.cumsum(sizes)
+    stretch = np.repeat(np.arange(len(sizes)), sizes)
+    starts = np.flatnonzero(np.arange(len(text)) + length <= ends[stretch])
+    places = np.flatnonzero(hashes == anchors[stretch[:len(hashes)]])
+    place = places[np.searchsorted(places, starts)]
+    left = place - starts >= half
+    core = np.where(left, place - half, place)
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(core) != 0) | np.diff(left) | (np.diff(starts) != 1)]))
+    core, key = core[new], left[new].astype(np.uint64)
+    for at in (0, half // 2, half):
+        key = (key ^ (key >> np.uint64(31))) * _FACTOR + hashes[core + at]
+    return starts[new], np.diff(new, append=len(starts)), key
+
+
+def _cores_of(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            rows = []
+            docs, firsts, anchors, pieces = [], [], [], []
             for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
-                rows += [(p["anchor"], doc, p["first"], text[p["first"]:p["first"] + p["count"] + length - 1], p["hashed"]) for p in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()))],
-                                             ["anchor", "doc_id", "first", "bytes", "hashed"])
+                for p in parts:
+                    docs.append(doc)
+                    firsts.append(p["first"])
+                    anchors.append(p["anchor"])
+                    pieces.append(text[p["first"]:p["first"] + p["count"] + length - 1])
+            if pieces:
+                sizes, text = np.array([len(x) for x in pieces]), b"".join(pieces)
+                first, count, key = cores(np.frombuffer(text, np.uint8), sizes, np.array(anchors, np.int64).view(np.uint64), length)
+                stretch = np.searchsorted(np.cumsum(sizes), first, "right")
+                starts = np.array(firsts)[stretch] + first - (np.cumsum(sizes) - sizes)[stretch]
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.array(docs, np.int64)[stretch]), pa.array(starts.astype(np.int32)),
+                                                  pa.array([text[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())], pa.binary())],
+                                                 ["core", "doc_id", "first", "bytes"])
     return cut
 
 
-def _compare(length: int):
-    """Rows come by anchor, then in order of the corpus: a window that was there before is a repeat."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, lambda row: row[0]):
-            found, seen = [], {}
-            for _, doc, first, text in group:
-                for at in range(len(text) - length + 1):
-                    if seen.setdefault(text[at:at + length], (doc, first + at)) != (doc, first + at):
-                        found.append((doc, first + at))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int32()),
-                                                  pa.array([1] * len(found), pa.int32())], ["doc_id", "first", "count"])
-    return compare
-
-
-def _windows_of(length: int, rows: int = 50_000):
-    """Two halves of a 128-bit hash for every window, with its document and start."""
+def _suffixes_of(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1024):
+            docs, firsts, suffixes = [], [], []
             for doc, first, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for low in range(0, len(text) - length + 1, rows):
-                    starts = range(low, min(low + rows, len(text) - length + 1))
-                    halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[at:at + length]) for at in starts), np.int64).reshape(-1, 2)
-                    yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.array([doc] * len(starts), pa.int64()),
-                                                      pa.array(np.arange(first + low, first + low + len(starts), dtype=np.int32))], ["a", "b", "doc_id", "first"])
+                windows = range(len(text) - length + 1)
+                docs += [doc] * len(windows)
+                firsts += range(first, first + len(windows))
+                suffixes += [text[at:at + length] for at in windows]
+            yield pa.RecordBatch.from_arrays([pa.array(suffixes, pa.binary()), pa.array(docs, pa.int64()), pa.array(firsts, pa.int32())], ["suffix", "doc_id", "first"])
     return cut
 
 
-def find_repeats(documents: DataFrame, length: int = 100, most: int = 50_000) -> DataFrame:
+def multikey_quicksort(keys: np.ndarray, small: int = 4096) -> np.ndarray:
+    """The order of the rows of ``keys`` (one column per key): split by a pivot in three; equal rows go on with the next key."""
+    order = np.arange(len(keys))
+    todo = [(0, len(keys), 0)]
+    while todo:
+        low, high, column = todo.pop()
+        part = order[low:high]
+        if column == keys.shape[1] or high - low < 2:
+            continue
+        if high - low <= small:
+            order[low:high] = part[np.lexsort(keys[part, column:].T[::-1])]
+            continue
+        values = keys[part, column]
+        pivot = np.partition(values, len(values) // 2)[len(values) // 2]
+        less, more = values < pivot, values > pivot
+        order[low:high] = np.concatenate([part[less], part[~(less | more)], part[more]])
+        a, b = low + np.count_nonzero(less), high - np.count_nonzero(more)
+        todo += [(low, a, column), (a, b, column + 1), (b, high, column)]
+    return order
+
+
+def _sort_bucket(length: int):
+    """Suffixes that follow an equal one are repeats; the first of the bucket's first and last kind are its ends."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+        if bucket is None:
+            return
+        rows, words = bucket.num_rows, -(-length // 8)
+        text = np.zeros((rows, 8 * words), np.uint8)
+        text[:, :length] = np.frombuffer(b"".join(bucket["suffix"].to_pylist()), np.uint8).reshape(rows, length)
+        doc, first = bucket["doc_id"].to_numpy(), bucket["first"].to_numpy()
+        # the sign bit is flipped, so that negative ids come first among unsigned keys
+        keys = np.column_stack([text.view(">u8").astype(np.uint64), doc.view(np.uint64) ^ np.uint64(1 << 63), first.astype(np.uint64)])
+        order = multikey_quicksort(keys)
+        keys, doc, first = keys[order], doc[order], first[order]
+        new = np.concatenate([[True], (keys[1:, :words] != keys[:-1, :words]).any(axis=1)])
+        heads = np.flatnonzero(new)
+        head = heads[np.cumsum(new) - 1]
+        later = np.flatnonzero((doc != doc[head]) | (first != first[head]))  # a row that is there twice is no repeat of itself
+        ends = np.unique(heads[[0, -1]])
+        chosen = np.concatenate([later, ends])
+        suffixes = [None] * len(later) + [text[order[at], :length].tobytes() for at in ends]
+        yield pa.RecordBatch.from_arrays([pa.array(suffixes, pa.binary()), pa.array(doc[chosen]), pa.array(first[chosen])], ["suffix", "doc_id", "first"])
+    return find
+
+
+def find_repeats(documents: DataFrame, length: int = 100, bucket: int = 250_000) -> DataFrame:
     """Window starts whose ``length`` bytes also start earlier in the corpus: doc_id, starts (first, count).
 
-    The windows around one anchor are compared in one task if they are ``most``
-    or fewer.  Those around a more common one are hashed and aggregated, so no
-    task ever holds them all.
+    A task sorts about ``bucket`` suffixes; equal ones may lie in several
+    buckets, so their number doesn't matter.
     """
     spark = documents.sparkSession
 
@@ -131,34 +199,31 @@ def find_repeats(documents: DataFrame, length: int = 100, most: int = 50_000) ->
     shared = stored(found.join(common, "anchor", "left_semi"))
     kinds = stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("head"), F.max("twice").alias("twice"))
                    .select("anchor", "head.*", "twice"))
-    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("count").alias("windows"), F.max("twice").alias("twice"))
-                   .where("kinds > 1 OR twice").select("anchor", (F.col("windows") > most).alias("hashed")))
+    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 OR twice").select("anchor"))
 
     # whole stretches that were there before are repeats; the first of each kind may share windows with other kinds
     whole = shared.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
-    parts = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count", "hashed")).alias("parts"))
-    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "anchor long, doc_id long, first int, bytes binary, hashed boolean"))
-    partly = (texts.where("NOT hashed").select("anchor", "doc_id", "first", "bytes").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
-              .mapInArrow(_compare(length), "doc_id long, first int, count int"))
-    hashed = texts.where("hashed")
-    firsts = (hashed.select("doc_id", "first", "bytes").mapInArrow(_windows_of(length), "a long, b long, doc_id long, first int")
-              .groupBy("a", "b").agg(F.min(F.struct("doc_id", "first")).alias("head")).select("head.*"))
-    starts = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts"))
-    # of the hashed windows of a document, those that come first nowhere are repeats
-    windows = hashed.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("first", F.col("first") + F.length("bytes") - length))).alias("windows"))
-    later = F.array_except("windows", F.coalesce("firsts", F.array().cast("array<int>")))
-    hashed_starts = (windows.join(firsts.groupBy("doc_id").agg(F.collect_list("first").alias("firsts")), "doc_id", "left")
-                     .select("doc_id", F.transform(later, lambda at: F.struct(at.alias("first"), F.lit(1).alias("count"))).alias("starts")))
-    return starts.unionByName(hashed_starts).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-
-def remove_repeats(documents: DataFrame, length: int = 100, most: int = 50_000) -> DataFrame:
+    parts = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("parts"))
+    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_cores_of(length), "core long, doc_id long, first int, bytes binary"))
+    again = texts.groupBy("core").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("core")
+    texts = stored(texts.join(again, "core", "left_semi").select("doc_id", "first", "bytes"))
+
+    suffixes = texts.mapInArrow(_suffixes_of(length), "suffix binary, doc_id long, first int")
+    buckets = 1 + (texts.agg(F.sum(F.length("bytes") - length + 1)).first()[0] or 0) // bucket
+    ranked = stored(suffixes.repartitionByRange(buckets, "suffix", "doc_id", "first").mapInArrow(_sort_bucket(length), suffixes.schema))
+    # suffixes on both sides of a border between buckets: all but the earliest are repeats
+    ends = ranked.where("suffix IS NOT NULL").groupBy("suffix").agg(F.array_sort(F.collect_set(F.struct("doc_id", "first"))).alias("equal"))
+    later = ranked.where("suffix IS NULL").select("doc_id", "first").unionByName(ends.select(F.explode(F.slice("equal", 2, F.size("equal"))).alias("end")).select("end.*"))
+    return (whole.unionByName(later.withColumn("count", F.lit(1))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts")))
+
+
+def remove_repeats(documents: DataFrame, length: int = 100, bucket: int = 250_000) -> DataFrame:
     """Every document without the bytes of ``length``-byte strings that also start earlier: doc_id, n_bytes, n_removed, n_spans, kept.
 
     Earlier is in a document with a smaller doc_id, or further up in the same
     one.  ``kept`` holds the remaining UTF-8 bytes; a cut may fall inside a
     character.  Strings are judged on the input, and never reach over the end
-    of a document.  ``most`` is explained at ``find_repeats``.
+    of a document.  ``bucket`` is explained at ``find_repeats``.
 
     A null text counts as empty.  From rows without a doc_id nothing is
     removed.  A row that occurs twice with the same text is one document;
@@ -179,4 +244,4 @@ def remove_repeats(documents: DataFrame, length: int = 100, most: int = 50_000)
 
     stripped = F.arrow_udf(strip, "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.join(find_repeats(documents, length, most), "doc_id", "left").withColumn("r", stripped("text", "starts")).select("doc_id", "r.*")
+    return rows.join(find_repeats(documents, length, bucket), "doc_id", "left").withColumn("r", stripped("text", "starts")).select("doc_id", "r.*")

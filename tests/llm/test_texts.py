@@ -18,7 +18,7 @@ from parkops.llm.licenses import NOTICES, PHRASES, Template, find_licenses
 from parkops.llm.lines import drop_repeated_lines
 from parkops.llm.neardups import group_near_duplicates, linked
 from parkops.llm.packing import pack_documents, plan_patterns
-from parkops.llm.repeats import remove_repeats
+from parkops.llm.repeats import multikey_quicksort, remove_repeats
 from parkops.llm.shards import places, read_shard, write_shards
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("l", "n", "rt", "st")]
@@ -137,8 +137,15 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert sorted(r.doc_id for r in keep_known_languages(spark, rows, "").collect()) == [1, 4]
 
 
-@pytest.mark.parametrize("most", [50_000, 300, 0])
-def test_repeated_bytes_against_every_window(spark, most):
+def test_quicksort_by_keys():
+    random = np.random.default_rng(1)
+    keys = random.integers(0, 4, (3000, 6)).astype(np.uint64)
+    assert keys[multikey_quicksort(keys, small=8)].tolist() == sorted(keys.tolist())
+    assert multikey_quicksort(keys[:0]).tolist() == []
+
+
+@pytest.mark.parametrize("bucket", [250_000, 300, 60])
+def test_repeated_bytes_against_every_window(spark, bucket):
     tail = prose(5, 60)
     rows = [(1, "ab" * 200), (2, "x" * 99), (3, "x" * 100), (4, "y" + "x" * 101), (5, None), (6, ""), (7, "q" * 50 + "ab" * 60), (8, tail), (9, "é" + tail[:150] + "é" + tail[20:])]
     rows += [(period, prose(period, 40).replace("\n", " ")[:period - 1].ljust(period - 1, ".") + "\n") for period in (80, 81, 82)]
@@ -151,7 +158,7 @@ def test_repeated_bytes_against_every_window(spark, most):
             gone |= set(range(at, at + 100)) if text[at:at + 100] in seen else set()
             seen.add(text[at:at + 100])
         expected[doc] = (len(gone), bytes(b for i, b in enumerate(text) if i not in gone))
-    found = remove_repeats(spark.createDataFrame([*rows, rows[7], (None, tail)], "doc_id long, text string"), most=most).collect()
+    found = remove_repeats(spark.createDataFrame([*rows, rows[7], (None, tail)], "doc_id long, text string"), bucket=bucket).collect()
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found if r.doc_id} == expected
     assert len(found) == 14
 
@@ -211,7 +218,7 @@ def test_near_duplicates_against_all_pairs(docs, most):
 
     rows = {r.doc_id: shingles(r.text) for r in docs.where("doc_id IS NOT NULL").collect()}
     expected = {d: min([e for e, other in rows.items() if s and 100 * len(s & other) >= 80 * len(s | other)] or [d]) for d, s in rows.items()}
-    found = group_near_duplicates(docs, most=most).collect()
+    found = group_near_duplicates(docs, bucket=bucket).collect()
     assert {r.doc_id: r.component_id for r in found if r.doc_id} == expected
     assert {r.doc_id: r.n_shingles for r in found if r.doc_id} == {d: len(s) for d, s in rows.items()}
     assert [r.kept for r in found if r.doc_id is None] == [True]
