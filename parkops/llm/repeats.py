@@ -3,10 +3,11 @@
 A suffix array over all bytes would be many times the corpus.  In every window
 of ``length`` bytes the run of 20 bytes with the least hash is its anchor, so
 equal windows have equal anchors.  Stretches of text around an anchor that
-occur again as a whole are repeats.  The suffixes of the others, where they
-share more than the anchor, go into a suffix array: sampled splitters deal them
-to buckets by their leading bytes, every bucket is sorted by itself, and the
-ends of the buckets are compared with each other.
+occur again as a whole are repeats, and so are pieces of the others.  Only
+where pieces share their core but not their ends do their suffixes go into a
+suffix array: sampled splitters deal them to buckets by their leading bytes,
+every bucket is sorted by itself, and the ends of the buckets are compared with
+each other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from parkops.llm.texts import slices
 from parkops.session import fresh_subdir
 
 ANCHOR = 20
+PIECE = 10
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,47 +79,51 @@ def _stretches_of(length: int):
     return find
 
 
-def cores(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same core, in stretches laid end to end: first window, count, core's hash.
+def cut_pieces(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``PIECE`` windows in a row, in stretches laid end to end: first window, count, core's hash.
 
-    A window reaches half of its remaining length or more beyond its anchor to
-    one side at least.  The anchor with that half is the core: equal windows
-    have equal cores, while other texts around the same anchor rarely do.
+    Pieces are cut by the distance of a window to its anchor, so equal windows
+    lie in pieces with equal cores: the bytes common to all windows at such distances.
     """
-    hashes, half = _hashes(text), (length - ANCHOR) // 2
-    ends = np.cumsum(sizes)
+    hashes, ends = _hashes(text), np.cumsum(sizes)
     stretch = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.flatnonzero(np.arange(len(text)) + length <= ends[stretch])
     places = np.flatnonzero(hashes == anchors[stretch[:len(hashes)]])
     place = places[np.searchsorted(places, starts)]
-    left = place - starts >= half
-    core = np.where(left, place - half, place)
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(core) != 0) | np.diff(left) | (np.diff(starts) != 1)]))
-    core, key = core[new], left[new].astype(np.uint64)
-    for at in (0, half // 2, half):
+    nth = (place - starts) // PIECE
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0) | (np.diff(nth) != 0) | (np.diff(starts) != 1)]))
+    core, key = place[new] - nth[new] * PIECE, nth[new].astype(np.uint64)
+    last = length - PIECE + 1 - ANCHOR
+    for at in (*range(0, last, ANCHOR), last):
         key = (key ^ (key >> np.uint64(31))) * _FACTOR + hashes[core + at]
     return starts[new], np.diff(new, append=len(starts)), key
 
 
-def _cores_of(length: int):
+def _bytes_of(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            docs, firsts, anchors, pieces = [], [], [], []
+            rows = []
             for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text.encode()
-                for p in parts:
-                    docs.append(doc)
-                    firsts.append(p["first"])
-                    anchors.append(p["anchor"])
-                    pieces.append(text[p["first"]:p["first"] + p["count"] + length - 1])
-            if pieces:
-                sizes, text = np.array([len(x) for x in pieces]), b"".join(pieces)
-                first, count, key = cores(np.frombuffer(text, np.uint8), sizes, np.array(anchors, np.int64).view(np.uint64), length)
-                stretch = np.searchsorted(np.cumsum(sizes), first, "right")
-                starts = np.array(firsts)[stretch] + first - (np.cumsum(sizes) - sizes)[stretch]
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.array(docs, np.int64)[stretch]), pa.array(starts.astype(np.int32)),
-                                                  pa.array([text[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())], pa.binary())],
-                                                 ["core", "doc_id", "first", "bytes"])
+                rows += [(doc, p["first"], p["anchor"], text[p["first"]:p["first"] + p["count"] + length - 1]) for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
+                                             ["doc_id", "stretch", "anchor", "bytes"])
+    return cut
+
+
+def _pieces_of(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4096):
+            doc, stretch, anchor = (batch.column(i).to_numpy() for i in range(3))
+            pieces = batch.column(3).to_pylist()
+            sizes, text = np.array([len(x) for x in pieces]), b"".join(pieces)
+            first, count, core = cut_pieces(np.frombuffer(text, np.uint8), sizes, anchor.view(np.uint64), length)
+            content = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (first + count + length - 1).tolist())]
+            row = np.searchsorted(np.cumsum(sizes), first, "right")
+            starts = stretch[row] + first - (np.cumsum(sizes) - sizes)[row]
+            yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(doc[row]),
+                                              pa.array(stretch[row]), pa.array(starts.astype(np.int32)), pa.array(count.astype(np.int32))],
+                                             ["core", "content", "doc_id", "stretch", "first", "count"])
     return cut
 
 
@@ -125,11 +131,12 @@ def _suffixes_of(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1024):
             docs, firsts, suffixes = [], [], []
-            for doc, first, text in zip(*(c.to_pylist() for c in batch.columns)):
-                windows = range(len(text) - length + 1)
-                docs += [doc] * len(windows)
-                firsts += range(first, first + len(windows))
-                suffixes += [text[at:at + length] for at in windows]
+            for doc, stretch, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                for run in runs:
+                    windows = range(run["first"], run["first"] + run["count"])
+                    docs += [doc] * len(windows)
+                    firsts += windows
+                    suffixes += [text[at - stretch:at - stretch + length] for at in windows]
             yield pa.RecordBatch.from_arrays([pa.array(suffixes, pa.binary()), pa.array(docs, pa.int64()), pa.array(firsts, pa.int32())], ["suffix", "doc_id", "first"])
     return cut
 
@@ -193,28 +200,38 @@ def find_repeats(documents: DataFrame, length: int = 100, bucket: int = 250_000)
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
+    def kinds_of(frame: DataFrame, key: str, *more: str) -> tuple[DataFrame, DataFrame]:
+        """The first row of each content under a key, and the keys with several contents."""
+        kinds = stored(frame.groupBy(key, "content").agg(F.min(F.struct("doc_id", "first", "count", *more)).alias("head")).select(key, "head.*"))
+        return kinds, kinds.groupBy(key).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(key)
+
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = stored(docs.mapInArrow(_stretches_of(length), "doc_id long, first int, count int, anchor long, content long, twice boolean"))
-    common = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("many"), F.max("twice").alias("twice")).where("many > 1 OR twice").select("anchor"))
-    shared = stored(found.join(common, "anchor", "left_semi"))
-    kinds = stored(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "count")).alias("head"), F.max("twice").alias("twice"))
-                   .select("anchor", "head.*", "twice"))
-    mixed = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 OR twice").select("anchor"))
+    common = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("many"), F.max("twice").alias("twice")).where("many > 1 OR twice").select("anchor", "twice"))
+    shared = stored(found.drop("twice").join(common, "anchor"))
+    kinds, mixed = kinds_of(shared, "anchor")
+    mixed = stored(mixed.union(common.where("twice").select("anchor")).distinct())
 
     # whole stretches that were there before are repeats; the first of each kind may share windows with other kinds
     whole = shared.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
     parts = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("parts"))
-    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_cores_of(length), "core long, doc_id long, first int, bytes binary"))
-    again = texts.groupBy("core").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("core")
-    texts = stored(texts.join(again, "core", "left_semi").select("doc_id", "first", "bytes"))
+    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "doc_id long, stretch int, anchor long, bytes binary"))
+
+    # the same for the pieces of these stretches
+    pieces = stored(texts.mapInArrow(_pieces_of(length), "core long, content long, doc_id long, stretch int, first int, count int"))
+    kinds, mixed = kinds_of(pieces, "core", "stretch")
+    pieces = pieces.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
+    runs = kinds.join(mixed, "core").groupBy("doc_id", "stretch").agg(F.collect_list(F.struct("first", "count")).alias("runs"), F.sum("count").alias("suffixes"))
+    runs = stored(texts.join(runs, ["doc_id", "stretch"]).select("doc_id", "stretch", "bytes", "runs", "suffixes"))
 
-    suffixes = texts.mapInArrow(_suffixes_of(length), "suffix binary, doc_id long, first int")
-    buckets = 1 + (texts.agg(F.sum(F.length("bytes") - length + 1)).first()[0] or 0) // bucket
+    buckets = 1 + (runs.agg(F.sum("suffixes")).first()[0] or 0) // bucket
+    suffixes = runs.drop("suffixes").mapInArrow(_suffixes_of(length), "suffix binary, doc_id long, first int")
     ranked = stored(suffixes.repartitionByRange(buckets, "suffix", "doc_id", "first").mapInArrow(_sort_bucket(length), suffixes.schema))
     # suffixes on both sides of a border between buckets: all but the earliest are repeats
     ends = ranked.where("suffix IS NOT NULL").groupBy("suffix").agg(F.array_sort(F.collect_set(F.struct("doc_id", "first"))).alias("equal"))
     later = ranked.where("suffix IS NULL").select("doc_id", "first").unionByName(ends.select(F.explode(F.slice("equal", 2, F.size("equal"))).alias("end")).select("end.*"))
-    return (whole.unionByName(later.withColumn("count", F.lit(1))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts")))
+    return (whole.unionByName(pieces).unionByName(later.withColumn("count", F.lit(1)))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts")))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, bucket: int = 250_000) -> DataFrame:
