@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkops.llm.texts import slices
@@ -187,50 +187,75 @@ def _sort_bucket(length: int):
     return find
 
 
+class _Steps:
+    """Results of steps in a new shared folder; neither they nor shuffled rows stay on disk longer than later steps need them."""
+
+    SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, fresh_subdir(spark, "repeats")
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.SETTING)
+        self.spark.conf.set(self.SETTING, "true")
+        return self
+
+    def __exit__(self, *error):
+        self.spark.conf.set(self.SETTING, self.before)
+
+    def store(self, name: str, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def split(self, name: str, frame: DataFrame, key: str, *more: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Of equal contents under a key the first and the others (stored), and the keys with several contents."""
+        firsts = self.store(f"{name}_firsts", frame.groupBy(key, "content").agg(F.min(F.struct("doc_id", "first", "count", *more)).alias("head")).select(key, "head.*"))
+        others = self.store(f"{name}_others", frame.join(firsts, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count"))
+        return firsts, others, firsts.groupBy(key).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(key)
+
+
 def find_repeats(documents: DataFrame, length: int = 100, bucket: int = 250_000) -> DataFrame:
-    """Window starts whose ``length`` bytes also start earlier in the corpus: doc_id, starts (first, count).
+    """Window starts whose ``length`` bytes (40 or more) also start earlier in the corpus: doc_id, starts (first, count).
 
     A task sorts about ``bucket`` suffixes; equal ones may lie in several
     buckets, so their number doesn't matter.
     """
-    spark = documents.sparkSession
-
-    def stored(frame: DataFrame) -> DataFrame:
-        path = fresh_subdir(spark, "repeats")
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
-    def kinds_of(frame: DataFrame, key: str, *more: str) -> tuple[DataFrame, DataFrame]:
-        """The first row of each content under a key, and the keys with several contents."""
-        kinds = stored(frame.groupBy(key, "content").agg(F.min(F.struct("doc_id", "first", "count", *more)).alias("head")).select(key, "head.*"))
-        return kinds, kinds.groupBy(key).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(key)
-
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = stored(docs.mapInArrow(_stretches_of(length), "doc_id long, first int, count int, anchor long, content long, twice boolean"))
-    common = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("many"), F.max("twice").alias("twice")).where("many > 1 OR twice").select("anchor", "twice"))
-    shared = stored(found.drop("twice").join(common, "anchor"))
-    kinds, mixed = kinds_of(shared, "anchor")
-    mixed = stored(mixed.union(common.where("twice").select("anchor")).distinct())
-
-    # whole stretches that were there before are repeats; the first of each kind may share windows with other kinds
-    whole = shared.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
-    parts = kinds.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("parts"))
-    texts = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "doc_id long, stretch int, anchor long, bytes binary"))
-
-    # the same for the pieces of these stretches
-    pieces = stored(texts.mapInArrow(_pieces_of(length), "core long, content long, doc_id long, stretch int, first int, count int"))
-    kinds, mixed = kinds_of(pieces, "core", "stretch")
-    pieces = pieces.join(kinds, ["doc_id", "first"], "left_anti").select("doc_id", "first", "count")
-    runs = kinds.join(mixed, "core").groupBy("doc_id", "stretch").agg(F.collect_list(F.struct("first", "count")).alias("runs"), F.sum("count").alias("suffixes"))
-    runs = stored(texts.join(runs, ["doc_id", "stretch"]).select("doc_id", "stretch", "bytes", "runs", "suffixes"))
-
-    buckets = 1 + (runs.agg(F.sum("suffixes")).first()[0] or 0) // bucket
-    suffixes = runs.drop("suffixes").mapInArrow(_suffixes_of(length), "suffix binary, doc_id long, first int")
-    ranked = stored(suffixes.repartitionByRange(buckets, "suffix", "doc_id", "first").mapInArrow(_sort_bucket(length), suffixes.schema))
+    with _Steps(documents.sparkSession) as steps:
+        found = steps.store("found", docs.mapInArrow(_stretches_of(length), "doc_id long, first int, count int, anchor long, content long, twice boolean"))
+        common = steps.store("common", found.groupBy("anchor").agg(F.count(F.lit(1)).alias("many"), F.max("twice").alias("twice")).where("many > 1 OR twice").select("anchor", "twice"))
+        shared = steps.store("shared", found.drop("twice").join(common.select("anchor"), "anchor", "left_semi"))
+        steps.drop("found")
+
+        # whole stretches that were there before are repeats; the first of each kind may share windows with other kinds
+        firsts, whole, mixed = steps.split("stretches", shared, "anchor")
+        steps.drop("shared")
+        mixed = mixed.union(common.where("twice").select("anchor")).distinct()
+        parts = firsts.join(mixed, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("parts"))
+        texts = steps.store("texts", docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(_bytes_of(length), "doc_id long, stretch int, anchor long, bytes binary"))
+        steps.drop("common", "stretches_firsts")
+
+        # the same for the pieces of these stretches
+        pieces = steps.store("pieces", texts.mapInArrow(_pieces_of(length), "core long, content long, doc_id long, stretch int, first int, count int"))
+        firsts, partly, mixed = steps.split("pieces", pieces, "core", "stretch")
+        steps.drop("pieces")
+        runs = firsts.join(mixed, "core").groupBy("doc_id", "stretch").agg(F.collect_list(F.struct("first", "count")).alias("runs"), F.sum("count").alias("suffixes"))
+        runs = steps.store("runs", texts.join(runs, ["doc_id", "stretch"]).select("doc_id", "stretch", "bytes", "runs", "suffixes"))
+        steps.drop("texts", "pieces_firsts")
+
+        buckets = 1 + (runs.agg(F.sum("suffixes")).first()[0] or 0) // bucket
+        suffixes = runs.drop("suffixes").mapInArrow(_suffixes_of(length), "suffix binary, doc_id long, first int")
+        ranked = steps.store("ranked", suffixes.repartitionByRange(buckets, "suffix", "doc_id", "first").mapInArrow(_sort_bucket(length), suffixes.schema))
+        steps.drop("runs")
     # suffixes on both sides of a border between buckets: all but the earliest are repeats
     ends = ranked.where("suffix IS NOT NULL").groupBy("suffix").agg(F.array_sort(F.collect_set(F.struct("doc_id", "first"))).alias("equal"))
     later = ranked.where("suffix IS NULL").select("doc_id", "first").unionByName(ends.select(F.explode(F.slice("equal", 2, F.size("equal"))).alias("end")).select("end.*"))
-    return (whole.unionByName(pieces).unionByName(later.withColumn("count", F.lit(1)))
+    return (whole.unionByName(partly).unionByName(later.withColumn("count", F.lit(1)))
             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("starts")))
 
 
