@@ -2,28 +2,35 @@
 
 Unit vectors are rotated at random and cut into blocks.  If two of them differ
 by no more than a squared distance, then in one block at least they differ by
-no more than that block's share of it.  So each block is joined by range on
-its own, and what a join proposes is confirmed on the whole vectors.
+no more than that block's share of it.  So blocks propose pairs, which are
+confirmed on the whole vectors.
+
+Vectors that point alike are packed together, and packs are joined by the
+ranges of their coordinates.  Packs are read where they are stored, once per
+task, so however many of them meet, no vector is shuffled again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from parkops.llm.components import connected_components
 from parkops.session import fresh_subdir
 
 #: Blocks per vector; vectors of fewer numbers have one block.
 BLOCKS = 4
-#: Room for rounding in the squared distance of a block.
+#: Room for rounding in a squared distance.
 ROOM = 1e-5
+#: Linked vectors that a task remembers before it sums them up.
+_HELD = 1_000_000
 
 
 @cache
@@ -37,79 +44,114 @@ def _blocks(size: int) -> list[slice]:
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
-    vectors = vectors / largest  # so that squares neither vanish nor overflow
+    vectors = vectors.astype(float)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _slabs(least: float):
-    """For each usable vector the slab of each block: its first coordinate in steps of the block's radius."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each usable vector with its size and a number that tells its three largest coordinates, so that like directions sort together."""
+    for batch in batches:
+        ids, vectors = batch.columns
+        sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False) * ids.is_valid().to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            rows = pa.array(np.flatnonzero(sizes == size))
+            numbers = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)  # nulls become NaN
+            good = np.isfinite(numbers).all(axis=1) & numbers.any(axis=1)
+            if not good.any():
+                continue
+            numbers = numbers[good]
+            turned = _directions(numbers) @ _rotation(size)
+            largest = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :3]
+            place = np.zeros(len(numbers), np.int64)
+            for column in largest.T:
+                place = place * 2 * size + 2 * column + (turned[np.arange(len(turned)), column] > 0)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, numbers.size + 1, size, dtype=np.int32)), pa.array(numbers.ravel()))
+            yield pa.RecordBatch.from_arrays([ids.take(rows).filter(pa.array(good)), pa.array(np.full(len(numbers), size, np.int32)), pa.array(place), lists],
+                                             ["vec_id", "size", "place", "vector"])
+
+
+def _pack(most: int):
+    """Rows of up to ``most`` vectors of one size, with the bounds of their rotated coordinates."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for vec, numbers in zip(*(c.to_pylist() for c in batch.columns)):
-                if vec is None or not numbers or None in numbers or not np.isfinite(numbers).all() or not np.any(numbers):
-                    continue
-                size = len(numbers)
-                turned = _directions(np.array([numbers], float))[0] @ _rotation(size)
-                radius = [np.sqrt((2 - 2 * least) * (b.stop - b.start) / size + 2 * ROOM) for b in _blocks(size)]  # wider than what _links takes as near
-                rows.append((vec, numbers, [int(np.floor(turned[b.start] / r)) for b, r in zip(_blocks(size), radius)]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32())))],
-                                                 ["vec_id", "vector", "slabs"])
-    return find
-
-
-def _links(left: np.ndarray, right: np.ndarray, block: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with a cosine of ``least`` or more that no block before ``block`` proposes."""
-    size, turn = left.shape[1], _rotation(left.shape[1])
-    parts, limit = _blocks(size), (2 - 2 * least) / size
-    a, b = (left @ turn).astype(np.float32), (right @ turn).astype(np.float32)
-
-    def near(x: np.ndarray, y: np.ndarray, part: slice) -> np.ndarray:
-        x, y = x[:, part], y[:, part]
-        # (x - y)**2 within the share, with room for rounding; the confirmation is exact
-        half = np.float32((limit * (part.stop - part.start) + ROOM) / 2)
-        return x @ y.T >= ((x * x).sum(axis=1) / 2 - half)[:, None] + (y * y).sum(axis=1) / 2
-
-    found = []
-    for at in range(0, len(a), 512):
-        close = near(a[at:at + 512], b, parts[block])
-        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        if len(rows):
-            close = close[np.ix_(rows, columns)]
-            for part in parts[:block]:
-                close &= ~near(a[at + rows], b[columns], part)
-            close &= left[at + rows] @ right[columns].T >= least
-            i, j = np.nonzero(close)
-            found.append((at + rows[i], columns[j]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
+            ids, sizes, vectors = batch.column("vec_id").to_numpy(), batch.column("size").to_numpy(), batch.column("vector")
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                for own in np.array_split(rows, -(-len(rows) // most)):
+                    numbers = vectors.take(pa.array(own)).flatten().to_numpy()
+                    turned = _directions(numbers.reshape(-1, size)) @ _rotation(size)
+                    low, high = turned.min(axis=0), turned.max(axis=0)
+                    row = [size], [ids[own]], [numbers], [np.concatenate([low, -high])], [np.concatenate([high, -low])]
+                    yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *map(pa.array, row[1:])], ["size", "ids", "vectors", "low", "high"])
+    return pack
+
+
+def _links(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with a cosine of ``least`` or more, for some rows of ``left`` at a time."""
+    size = left.shape[1]
+    a, b = left @ _rotation(size), right @ _rotation(size)
+    sides = []
+    for part in _blocks(size):
+        # the product of two rows is half of what the share exceeds (x - y)**2 by
+        x, y = a[:, part], b[:, part]
+        half = ((2 - 2 * least) * (part.stop - part.start) / size + ROOM) / 2
+        sides.append((np.column_stack([x, half - (x * x).sum(axis=1) / 2, np.full(len(x), -1.0)]).astype(np.float32),
+                      np.column_stack([y, np.ones(len(y)), (y * y).sum(axis=1) / 2]).astype(np.float32).T))
+    for at in range(0, len(a), 256):
+        rows, columns = np.zeros(min(256, len(a) - at), bool), np.zeros(len(b), bool)
+        for x, y in sides:
+            near = x[at:at + 256] @ y >= 0
+            own = near.any(axis=1)
+            rows |= own
+            columns |= near[own].any(axis=0)
+        if rows.any():
+            rows, columns = at + np.flatnonzero(rows), np.flatnonzero(columns)
+            i, j = np.nonzero(left[rows] @ right[columns].T >= least)
+            yield rows[i], columns[j]
+
+
+def _joined(first: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``first`` names a member of each node's group; join the groups of ``i`` and ``j``."""
+    while (first[i] != first[j]).any():
+        a, b = first[i], first[j]
+        np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+        while (first[first] != first).any():
+            first = first[first]
+    return first
+
+
+def _summed(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row per linked vector: its id, that of a member of its group, and its links."""
+    a, b, links = map(np.concatenate, zip(*found))
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = np.split(at, 2)
+    return ids, ids[_joined(np.arange(len(ids)), i, j)], np.bincount(i, links, len(ids)).astype(np.int64)
 
 
 def _join(least: float):
-    def rows_of(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            yield from zip(*(c.to_pylist() for c in batch.columns[:-1]), (x.values.to_numpy() for x in batch.column("vector")))
-
+    """Linked vectors of the pairs of packs that a task gets."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, block, within), group in groupby(rows_of(batches), lambda row: row[:3]):
-            *_, sides, ids, vectors = zip(*group)
-            sides, ids, vectors = np.array(sides), np.array(ids), _directions(np.array(vectors))
-            one, other = np.flatnonzero(sides == 0), np.flatnonzero(sides == (0 if within else 1))
-            i, j = _links(vectors[one], vectors[other], block, least) if len(one) and len(other) else (one[:0], one[:0])
-            i, j = one[i], other[j]
-            own = ids[i] < ids[j] if within else ids[i] != ids[j]  # within a part, each pair comes up twice
-            i, j = i[own], j[own]
-            if not len(i):
-                continue
-            first, before = np.arange(len(ids)), None
-            while before is None or (before != first).any():
-                before = first.copy()
-                np.minimum.at(first, i, before[j])
-                np.minimum.at(first, j, before[i])
-            links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+        found = []
+        for same, size, *packs in (row for batch in batches for row in zip(*(batch.column(x) for x in ("same", "size", "ids", "vectors", "other_ids", "other_vectors")))):
+            one, left, other, right = (x.values.to_numpy() for x in packs)
+            left, right = (_directions(x.reshape(-1, size.as_py())) for x in (left, right))
+            within = same.as_py()
+            ids, shift = (one, 0) if within else (np.concatenate([one, other]), len(one))
+            first, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+            for i, j in _links(left, right, least):
+                j = j + shift
+                own = ids[i] < ids[j] if within else ids[i] != ids[j]  # within a pack, each pair comes up twice
+                i, j = i[own], j[own]
+                first = _joined(first, i, j)
+                links += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
             used = np.flatnonzero(links)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(ids[first[used]]), pa.array(links[used])], ["a", "b", "links"])
+            if len(used):
+                found.append((ids[used], ids[first[used]], links[used]))
+            if sum(len(x[0]) for x in found[1:]) > _HELD:
+                found = [_summed(found)]
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(found))], ["a", "b", "links"])
     return join
 
 
@@ -117,42 +159,36 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, most: int = 4_000) -> D
     """Groups of ``vectors`` (vec_id, embedding) linked by a cosine of ``least`` or more.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
-    smallest vec_id reachable) and kept (it is its own component's).  Slabs of
-    over ``most`` vectors are compared part by part in several tasks; pairs
-    are counted there and never listed.
+    smallest vec_id reachable) and kept (it is its own component's).  Vectors
+    are compared in packs of up to ``most``; pairs are counted there and never
+    listed.  Packs whose coordinates lie too far apart are not compared; if
+    vectors point everywhere alike, the time grows with the square of their
+    number, while storage and memory don't.
 
     Vectors that are null, empty, zero, or hold a null or a number that isn't
     finite link with nothing, nor do vectors of different lengths or without
     an id.  Rows of one vec_id don't link with each other; each counts for others.
     """
     spark = vectors.sparkSession
-    given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    schema = "vec_id long, vector array<double>, slabs array<int>"
+    kind = vectors.schema["embedding"].dataType
+    number = "float" if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType) else "double"
+    given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{number}>").alias("embedding"))
+    order = ["size", "place", "vec_id"]
+    packs = (given.mapInArrow(_place, f"vec_id long, size int, place long, vector array<{number}>")
+             .repartitionByRange(spark.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order)
+             .mapInArrow(_pack(most), f"size int, ids array<long>, vectors array<{number}>, low array<double>, high array<double>")
+             .withColumn("pack", F.monotonically_increasing_id()))
     path = fresh_subdir(spark, "vectors")
-    given.mapInArrow(_slabs(least), schema).write.parquet(path)
-    stored = spark.read.schema(schema).parquet(path)
-
-    homes = stored.select("vec_id", "vector", F.size("vector").alias("size"), F.posexplode("slabs").alias("block", "slab"))
-    keys = ["size", "block", "slab"]
-    sizes = homes.groupBy(keys).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
-    # a slab is compared with itself and with the next one, in which the vectors are side 1
-    above = sizes.select("size", "block", (F.col("slab") - 1).alias("slab"), F.col("parts").alias("above"))
-    below = sizes.select("size", "block", (F.col("slab") + 1).alias("slab"), F.col("parts").alias("below"))
-    known = homes.join(sizes.join(above, keys, "left").join(below, keys, "left"), keys)
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-
-    def tiles(n, slab, low, high, within, side):
-        each = lambda i: F.struct(slab.alias("slab"), low(i).alias("low"), high(i).alias("high"), within(i).alias("within"), side(i).alias("side"))
-        return F.when(F.coalesce(n, F.lit(0)) > 0, F.transform(F.sequence(F.lit(0), n - 1), each)).otherwise(F.array())
-
-    no, yes, slab = (lambda i: F.lit(False)), (lambda i: i == part), F.col("slab")
-    own = tiles(F.col("parts"), slab, lambda i: F.least(i, part), lambda i: F.greatest(i, part), yes, lambda i: F.when(i < part, 1).otherwise(0))
-    up = tiles(F.col("above"), slab, lambda i: part, lambda i: i, no, lambda i: F.lit(0))
-    down = tiles(F.col("below"), slab - 1, lambda i: i, lambda i: part, no, lambda i: F.lit(1))
-    dealt = (known.select("size", "block", "vec_id", "vector", F.explode(F.concat(F.transform(own, lambda t: F.struct(F.lit(0).alias("next"), t.alias("t"))),
-                                                                                  F.transform(F.concat(up, down), lambda t: F.struct(F.lit(1).alias("next"), t.alias("t"))))).alias("x"))
-             .select(F.xxhash64("size", "block", "x.next", "x.t.slab", "x.t.low", "x.t.high").alias("tile"), "block", "x.t.within", "x.t.side", "vec_id", "vector"))
-    links = (dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(_join(least), "a long, b long, links long")).checkpoint()
+    packs.write.parquet(path)
+    one, other = spark.read.schema(packs.schema).parquet(path).alias("one"), spark.read.schema(packs.schema).parquet(path).alias("other")
+
+    gap = F.aggregate(F.zip_with("one.low", "other.high", lambda low, high: F.greatest(low - high, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x * x)
+    # sizes are compared as a range, since an equality would send all vectors of a size to one task
+    meet = (F.col("one.pack") <= F.col("other.pack")) & (F.abs(F.col("one.size") - F.col("other.size")) < 1) & (gap <= 2 - 2 * least + ROOM)
+    links = (one.join(other, meet)
+             .select((F.col("one.pack") == F.col("other.pack")).alias("same"), "one.size", "one.ids", "one.vectors",
+                     F.col("other.ids").alias("other_ids"), F.col("other.vectors").alias("other_vectors"))
+             .mapInArrow(_join(least), "a long, b long, links long").checkpoint())
 
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     components = connected_components(links).withColumnRenamed("node", "vec_id")

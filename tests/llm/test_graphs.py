@@ -59,3 +59,14 @@ def test_vectors_at_the_edge_of_a_block_share_link(spark):
     turned = np.array([[low, np.sqrt(1 - low**2), 0, 0], [high, np.sqrt(1 - high**2), 0, 0]])
     rows = [(i, v.tolist()) for i, v in enumerate(turned @ _rotation(4).T)]
     assert [r.n_links for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()] == [1, 1]
+
+
+def test_storage_of_links_does_not_grow_with_the_number_of_packs(spark):
+    def stored() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(5).normal(size=(1000, 32)).tolist())]
+    vectors, before = spark.createDataFrame(rows, "vec_id long, embedding array<double>"), stored()
+    assert link_vectors(vectors, most=10).where("kept").count() == 1000
+    assert stored() - before < 4 * 1000 * 32 * 8
