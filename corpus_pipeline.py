@@ -22,15 +22,18 @@ from parkops.session import fresh_subdir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that even the likeliest learned language explains badly.
 
-    How badly is too badly is learned from the labelled documents.  Under 20
+    How badly is too badly is learned from all labelled documents.  Under 20
     letters tell too little, so such texts stay.  If no document has a label,
     every document with a letter stays.
     """
     model = learn_languages(docs, tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    limits = F.create_map(*[F.lit(x) for pair in least_fits(docs, model).items() for x in pair])
-    found = identify_language(docs, model, guess="_language").where("_language.lang <> 'und'")
+    path = fresh_subdir(spark, "languages")  # every text is judged once, for the limits and for the choice
+    identify_language(docs, model, guess="_language").write.parquet(path)
+    judged = spark.read.parquet(path)
+    limits = F.create_map(*[F.lit(x) for pair in least_fits(judged, model, guess="_language").items() for x in pair])
+    found = judged.where("_language.lang <> 'und'")
     short = F.length(F.regexp_replace("text", r"\P{L}", "")) < 20
     return found.where((F.col("_language.fit") >= F.element_at(limits, F.col("_language.lang"))) | short).select(docs.columns)
 

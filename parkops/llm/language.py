@@ -12,7 +12,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, repeat
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -59,64 +59,104 @@ def _parts(word: str) -> list[str]:
     return [word[i:i + _PART] for i in range(0, len(word), _PART)]
 
 
-def _places(parts: list[str], numbers: dict[str, int], longest: int) -> np.ndarray:
-    """Where pieces stand in ``parts``, in four rows: part, start, end, number of the piece."""
-    by_size = defaultdict(list)
-    for i, part in enumerate(parts):
-        by_size[len(part)].append(i)
-    found = []
-    for size, own in by_size.items():  # parts of one size are cut at the same places
-        start, end = np.array([(i, j) for j in range(1, size + 1) for i in range(max(0, j - longest), j)]).T
-        cuts = list(map(slice, start.tolist(), end.tolist()))
-        pieces = chain.from_iterable(map(numbers.get, map(parts[i].__getitem__, cuts), repeat(-1)) for i in own)
-        piece = np.fromiter(pieces, np.int64, len(own) * len(cuts)).reshape(len(own), -1)
-        piece[(piece < 0) & (end - start == 1)] = len(numbers)
-        row, cut = np.nonzero(piece >= 0)
-        found.append(np.stack([np.array(own)[row], start[cut], end[cut], piece[row, cut]]))
-    return np.concatenate(found, axis=1)
-
-
-def _forward(part: np.ndarray, start: np.ndarray, end: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """For each part and each end in it the summed probability of all segmentations up to there."""
-    order = np.lexsort((part, end))
-    part, start, end, chances = part[order], start[order], end[order], chances[order]
-    sums = np.zeros((part.max() + 1, end.max() + 1, chances.shape[1]))
-    sums[:, 0] = 1
-    for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(end)) + 1):
-        firsts = np.flatnonzero(np.diff(part[rows], prepend=-1))
-        sums[part[rows[firsts]], end[rows[0]]] = np.add.reduceat(sums[part[rows], start[rows]] * chances[rows], firsts)
+@cache
+def _cuts(size: int, longest: int) -> list[tuple[int, int]]:
+    """Start and end of every piece that a part of ``size`` characters can hold."""
+    return [(start, end) for end in range(1, size + 1) for start in range(max(0, end - longest), end)]
+
+
+class _Pieces:
+    """Find the numbers of pieces by 64-bit codes of their letters, for many words at once."""
+
+    FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, pieces: list[str]):
+        self.none, self.longest = len(pieces) + 1, max(map(len, pieces), default=1)
+        codes, sizes = np.empty(len(pieces), np.uint64), np.array([len(x) for x in pieces])
+        for size in set(sizes.tolist()):
+            own = np.flatnonzero(sizes == size)
+            codes[own] = self._codes(np.array([pieces[i] for i in own]), _cuts(size, size))[_cuts(size, size).index((0, size))]
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+        self.marks = np.zeros(1 << 20, bool)  # rules most strings out at once
+        self.marks[self._mark(codes)] = True
+
+    def _mark(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * self.FACTOR) >> np.uint64(44)
+
+    def _codes(self, parts: np.ndarray, cuts: list[tuple[int, int]]) -> np.ndarray:
+        """The code of each cut in each part; a longer cut continues the one before with the same start."""
+        letters = parts.view(np.uint32).reshape(len(parts), -1).T.astype(np.uint64)
+        found, latest = np.zeros((len(cuts), len(parts)), np.uint64), {}
+        for k, (start, end) in enumerate(cuts):
+            found[k] = letters[end - 1] if end - start == 1 else found[latest[start]] * self.FACTOR + letters[end - 1]
+            latest[start] = k
+        return found
+
+    def by_size(self, parts: list[str]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]], np.ndarray]]:
+        """The parts of one size at a time: where they stand, their cuts, and for each cut the number of its piece in each part.
+
+        The number after the last piece's is that of strange characters, the next one says that there is no such piece.
+        """
+        groups = defaultdict(list)
+        for i, part in enumerate(parts):
+            groups[len(part)].append(i)
+        for size, own in groups.items():
+            cuts = _cuts(size, self.longest)
+            codes = self._codes(np.array([parts[i] for i in own]), cuts)
+            pieces = np.full(codes.shape, self.none, np.int32)
+            rows = np.flatnonzero(self.marks[self._mark(codes)])
+            at = np.minimum(np.searchsorted(self.codes, codes.ravel()[rows]), len(self.codes) - 1)
+            same = self.codes[at] == codes.ravel()[rows]
+            pieces.ravel()[rows[same]] = self.order[at[same]]
+            single = [k for k, (start, end) in enumerate(cuts) if end - start == 1]
+            pieces[single] = np.minimum(pieces[single], self.none - 1)
+            yield np.array(own), cuts, pieces
+
+
+def _forward(cuts: list[tuple[int, int]], chances: np.ndarray) -> list[np.ndarray]:
+    """For each end the summed probability of all segmentations up to there; ``chances`` has a row per cut."""
+    sums = [np.ones(chances.shape[1:])] + [np.zeros(chances.shape[1:]) for _ in range(cuts[-1][1])]
+    for (start, end), chance in zip(cuts, chances):
+        sums[end] += sums[start] * chance
     return sums
 
 
+def _backward(cuts: list[tuple[int, int]], chances: np.ndarray) -> list[np.ndarray]:
+    """For each start the summed probability of all segmentations from there on."""
+    sums = [np.zeros(chances.shape[1:]) for _ in range(cuts[-1][1])] + [np.ones(chances.shape[1:])]
+    for (start, end), chance in zip(reversed(cuts), chances[::-1]):
+        sums[start] += chance * sums[end]
+    return sums
+
+
+def _with_none(chances: np.ndarray) -> np.ndarray:
+    return np.concatenate([chances, np.zeros((1, chances.shape[1]))])
+
+
 def _expect(languages: list[str], pieces: list[str], chances: np.ndarray):
     """Expected uses of each piece per language, given how often each word occurs."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, longest = {x: i for i, x in enumerate(pieces)}, max(map(len, pieces))
-        uses = np.zeros(chances.size)
-        for batch in (x for x in batches if x.num_rows):
+        known, padded = _Pieces(pieces), _with_none(chances)
+        uses = np.zeros(padded.size)
+        for batch in (whole.slice(at, 2_500) for whole in batches for at in range(0, whole.num_rows, 2_500)):
             cut = [(languages.index(lang), part, n) for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)) for part in _parts(word)]
             own, parts, times = zip(*cut)
-            own, times, sizes = np.array(own), np.array(times), np.array([len(x) for x in parts])
-            part, start, end, piece = _places(parts, numbers, longest)
-            chance, size = chances[piece, own[part]][:, None], sizes[part]
-            before, after = _forward(part, start, end, chance)[..., 0], _forward(part, size - end, size - start, chance)[..., 0]
-            share = before[part, start] * chance[:, 0] * after[part, size - end] / before[part, size]
-            uses += np.bincount(piece * len(languages) + own[part], times[part] * share, len(uses))
+            own, times = np.array(own), np.array(times)
+            for rows, cuts, piece in known.by_size(parts):
+                chance = padded[piece, own[rows]]
+                before, after = _forward(cuts, chance), _backward(cuts, chance)
+                each = times[rows] / before[-1]
+                share = np.stack([before[start] * x * after[end] * each for (start, end), x in zip(cuts, chance)])
+                uses += np.bincount((piece * len(languages) + own[rows]).ravel(), share.ravel(), len(uses))
         used = np.flatnonzero(uses[:len(pieces) * len(languages)])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["place", "n"])
     return expect
 
 
-def _drawn(rows: DataFrame, counts: dict[str, int], sample: int) -> DataFrame:
-    """About ``sample`` of the rows of each language, drawn by a hash of the text."""
-    share = F.element_at(F.create_map(*[F.lit(x) for k in counts for x in (k, sample / counts[k])]), F.col("lang"))
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+def learn_languages(labelled: DataFrame, vocabulary_path: str, rounds: int = 3) -> Model:
+    """Learn from all of ``labelled`` (text, lang).
 
-
-def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400, rounds: int = 3) -> Model:
-    """Learn from ``labelled`` (text, lang), from about ``sample`` documents of each language.
-
-    The sample is drawn by a hash of the text, so it is the same in every run.
     Rows without a text or a language teach nothing.  The driver receives a
     number per language and vocabulary piece.
     """
@@ -128,8 +168,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
     if not languages:
         return Model([], prior, [], np.empty((0, 0)))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    words = (_drawn(rows, counts, sample)
-             .select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = (rows.select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
              .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word").checkpoint())
     strange = np.full((1, len(languages)), _STRANGE)
     chances = np.concatenate([np.full((len(names), len(languages)), 1 / len(names)), strange])
@@ -145,24 +184,24 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = 400
 class _Words(dict):
     """The log probabilities of words; at most about ``limit`` words are remembered."""
 
-    def __init__(self, model: Model, limit: int = 150_000):
+    def __init__(self, model: Model, limit: int = 100_000):
         super().__init__()
-        self.model, self.limit, self.longest = model, limit, max(map(len, model.pieces), default=1)
-        self.numbers = {x: i for i, x in enumerate(model.pieces)}
+        self.model, self.limit, self.pieces = model, limit, _Pieces(model.pieces)
+        self.chances = _with_none(model.chances) if model.languages else model.chances
 
     def learn(self, words: set[str]) -> None:
         """Add what isn't known of ``words``."""
         if len(self) > self.limit:
             self.clear()
         new = [x for x in words if x not in self]
-        for at in range(0, len(new), 2_500):
-            cut = [_parts(x) for x in new[at:at + 2_500]]
+        for at in range(0, len(new), 4_000):
+            cut = [_parts(x) for x in new[at:at + 4_000]]
             parts = [x for word in cut for x in word]
-            part, start, end, piece = _places(parts, self.numbers, self.longest)
-            sums = _forward(part, start, end, self.model.chances[piece])
-            logs = np.log(sums[np.arange(len(parts)), [len(x) for x in parts]])
+            logs = np.empty((len(parts), len(self.model.languages)))
+            for rows, cuts, piece in self.pieces.by_size(parts):
+                logs[rows] = np.log(_forward(cuts, self.chances[piece])[-1])
             firsts = np.cumsum([0] + [len(x) for x in cut[:-1]])
-            self.update(zip(new[at:at + 2_500], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
+            self.update(zip(new[at:at + 4_000], map(bytes, np.add.reduceat(logs, firsts).astype("<f4"))))
 
 
 def identify_language(documents: DataFrame, model: Model, text: str = "text", guess: str = "language") -> DataFrame:
@@ -181,8 +220,8 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
         known = kept_table(model.key, lambda: _Words(model))  # later tasks know the words of earlier ones
         for texts in batches:
             langs, scores, fits = [], [], []
-            for at in range(0, len(texts), 64):
-                found = [_words(text.as_py() or "") if model.languages else [] for text in texts[at:at + 64]]
+            for at in range(0, len(texts), 256):
+                found = [_words(text.as_py() or "") if model.languages else [] for text in texts[at:at + 256]]
                 known.learn({word for words in found for word in words})
                 for words in found:
                     logs = np.frombuffer(b"".join(map(known.__getitem__, words)), "<f4").reshape(len(words), -1 if words else 1)
@@ -197,19 +236,16 @@ def identify_language(documents: DataFrame, model: Model, text: str = "text", gu
     return documents.withColumn(guess, F.arrow_udf(judge, "struct<lang: string, score: double, fit: double>").asNondeterministic()(F.col(text)))
 
 
-def least_fits(labelled: DataFrame, model: Model, sample: int = 400, enough: int = 20) -> dict[str, float]:
-    """For each learned language the least ``fit`` of a text that is written in it, from ``labelled`` (text, lang).
+def least_fits(judged: DataFrame, model: Model, guess: str = "language", enough: int = 20) -> dict[str, float]:
+    """For each learned language the least ``fit`` of a text that is written in it.
 
-    The limit lies three times as far below the median as the first percentile
-    of about ``sample`` documents, so that names, code and passages in another
-    language don't count against a text.  Fewer than ``enough`` documents set
-    no limit.
+    ``judged`` holds the labels (lang) and what ``identify_language`` added as
+    ``guess``; every text counts whose label it found.  The limit lies three
+    times as far below the median as the first percentile, so that names, code
+    and passages in another language don't count against a text.  Fewer than
+    ``enough`` documents set no limit.
     """
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return {}
-    right = identify_language(_drawn(rows, counts, sample), model, guess="_guess").where("_guess.lang = lang")
-    found = right.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_guess.fit", [0.01, 0.5]).alias("fits")).collect()
+    right = judged.where(F.col(guess).lang == F.col("lang")).select("lang", F.col(guess).fit.alias("fit"))
+    found = right.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("fit", [0.01, 0.5]).alias("fits")).collect()
     known = {r.lang: r.fits[1] - 3 * (r.fits[1] - r.fits[0]) for r in found if r.n >= enough}
     return {lang: known.get(lang, float("-inf")) for lang in model.languages}

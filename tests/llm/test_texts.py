@@ -13,7 +13,7 @@ import corpus_pipeline
 from corpus_pipeline import keep_known_languages
 from parkops.llm.decontaminate import decontaminate, find_leaks
 from parkops.llm.jobs import tokenizer_file
-from parkops.llm.language import identify_language, learn_languages
+from parkops.llm.language import Model, identify_language, learn_languages, least_fits
 from parkops.llm.licenses import NOTICES, PHRASES, Template, find_licenses
 from parkops.llm.lines import drop_repeated_lines
 from parkops.llm.neardups import group_near_duplicates, linked
@@ -224,6 +224,19 @@ def test_near_duplicates_against_all_pairs(docs, most):
     assert [r.kept for r in found if r.doc_id is None] == [True]
 
 
+def test_every_labelled_text_counts_for_the_least_fit(spark):
+    judged = spark.range(4000).selectExpr("if(id % 2 = 0, 'en', 'de') AS lang", "named_struct('lang', 'en', 'fit', -CAST(id AS double)) AS language")
+    limits = least_fits(judged, Model(["de", "en"], np.zeros(2), [], np.empty((0, 2))))
+    assert limits == {"de": float("-inf"), "en": -2000 - 3 * (3960 - 2000)}
+
+
+def test_words_of_every_labelled_text_are_learned(spark):
+    # "zu" stands in one text alone, among more than a thousand of its language
+    rows = spark.range(1200).selectExpr("if(id = 7, 'zu zu zu', concat('the ', id)) AS text", "'en' AS lang").union(spark.createDataFrame([("der", "de")], "text string, lang string"))
+    model = learn_languages(rows, tokenizer_file("piece_bpe_32k.model"), rounds=1)
+    assert model.chances[model.pieces.index(" zu"), 1] > model.chances[model.pieces.index(" qu"), 1] * 10
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id string, text string")
     for result in (pack_documents(none, tokenizer_file()), find_leaks(none, items), drop_repeated_lines(none), remove_repeats(none), group_near_duplicates(none)):
