@@ -382,9 +382,8 @@ def check_retail_constraints(retailitem: DataFrame, transactionlog: DataFrame,
     """Rows of the item and sale-log tables that break keys, checks and references.
 
     One output row per offending row and rule.  A check on a null value
-    passes, as in the database.  Duplicate keys are found with a grouped
-    count joined back, and references with left joins against the key
-    columns only, so every step is a plain shuffle join or aggregate.
+    passes, as in the database.  Each sale is checked on its own where it is
+    read; only keys are shuffled, to count them and to look up references.
     """
     def rules_frame(df, table, key, rules):
         reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
@@ -406,24 +405,28 @@ def check_retail_constraints(retailitem: DataFrame, transactionlog: DataFrame,
         ("name", F.col("ItemName").isNull() | (F.length("ItemName") > 100)),
         ("duplicate_key", F.col("_dup").isNotNull()),
     ]
-    item_keys = retailitem.select(F.col("ItemID").alias("_item")).distinct()
-    visitor_keys = visitor.select(F.col("VisitorID").alias("_visitor")).distinct()
-    tx_dupes = (transactionlog.groupBy("TransactionID").count().filter("count > 1")
-                .select("TransactionID", F.lit(True).alias("_dup")))
-    tx = (transactionlog
-          .join(item_keys, F.col("ItemID") == F.col("_item"), "left")
-          .join(visitor_keys, F.col("VisitorID") == F.col("_visitor"), "left")
-          .join(tx_dupes, "TransactionID", "left"))
     tx_rules = [
         ("price", (F.col("Price") < 0) | (F.col("TotalCost") < 0)),
         ("quantity", F.col("Quantity") <= 0),
         ("type", ~ci_in("Type", SALE_TYPES + LOSS_TYPES)),
-        ("item", F.col("ItemID").isNotNull() & F.col("_item").isNull()),
-        ("visitor", F.col("VisitorID").isNotNull() & F.col("_visitor").isNull()),
-        ("duplicate_key", F.col("_dup").isNotNull()),
     ]
+
+    def broken(keys, rule):
+        return keys.select(F.lit("transactionlog").alias("TableName"), F.col("TransactionID").alias("RowKey"), F.lit(rule).alias("Rule"))
+
+    def missing(key, known):
+        # hashing the known keys spares sorting the sales
+        sold = transactionlog.select("TransactionID", key).filter(F.col(key).isNotNull())
+        return sold.join(known.select(key).hint("shuffle_hash"), key, "left_anti")
+
+    parts = transactionlog.count() // 1_000_000 + 1  # keys compress so well that tasks would get many millions
+    repeated = (transactionlog.select("TransactionID").filter(F.col("TransactionID").isNotNull())
+                .repartition(parts, "TransactionID").groupBy("TransactionID").count().filter("count > 1"))
     out = (rules_frame(items, "retailitem", "ItemID", item_rules)
-           .unionByName(rules_frame(tx, "transactionlog", "TransactionID", tx_rules)))
+           .unionByName(rules_frame(transactionlog, "transactionlog", "TransactionID", tx_rules))
+           .unionByName(broken(missing("ItemID", retailitem), "item"))
+           .unionByName(broken(missing("VisitorID", visitor), "visitor"))
+           .unionByName(broken(repeated, "duplicate_key")))
     return out.distinct()
 
 
