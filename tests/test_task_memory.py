@@ -27,6 +27,12 @@ def test_sales_are_not_sorted_to_check_references(tables):
     assert found.count("SortMergeJoin") == 2  # of the items alone
 
 
+def test_orders_are_dealt_before_they_are_sorted(spark, tables):
+    orders = spark.range(9).selectExpr("id AS seq", "'X' AS PromoCode", "DATE '2025-07-01' AS OrderDate")
+    found = plan(sales.resolve_promos(orders, spark.createDataFrame([], PROMOS), parts=3))
+    assert "REPARTITION_BY_NUM" in found and found.count("hashpartitioning(seq") == 1
+
+
 def test_broken_sales_are_listed_once_per_rule(spark, tables):
     sale = tables.transactionlog.limit(1)
     known = sale.selectExpr("ItemID").first()[0]
