@@ -27,6 +27,11 @@ def test_sales_are_not_sorted_to_check_references(tables):
     assert found.count("SortMergeJoin") == 2  # of the items alone
 
 
+def test_requests_are_not_sorted_to_find_items_and_visitors(spark, tables):
+    placed = sales.place_orders(spark.range(9).selectExpr(*REQUESTS.split(", ")), tables.retailitem, tables.visitor, spark.createDataFrame([], PROMOS), 0)
+    assert plan(placed["rejected"]).count("ShuffledHashJoin") == 2
+
+
 def test_orders_are_dealt_before_they_are_sorted(spark, tables):
     orders = spark.range(9).selectExpr("id AS seq", "'X' AS PromoCode", "DATE '2025-07-01' AS OrderDate")
     found = plan(sales.resolve_promos(orders, spark.createDataFrame([], PROMOS), parts=3))
