@@ -27,6 +27,11 @@ def test_sales_are_not_sorted_to_check_references(tables):
     assert found.count("SortMergeJoin") == 2  # of the items alone
 
 
+def test_records_are_not_sorted_to_find_their_visitors(tables):
+    found = plan(records.visitor_records(tables.visitor, tables.ticket, tables.ticket_change, tables.review, tables.transactionlog))
+    assert "SortMergeJoin" not in found
+
+
 def test_requests_are_not_sorted_to_find_items_and_visitors(spark, tables):
     placed = sales.place_orders(spark.range(9).selectExpr(*REQUESTS.split(", ")), tables.retailitem, tables.visitor, spark.createDataFrame([], PROMOS), 0)
     assert plan(placed["rejected"]).count("ShuffledHashJoin") == 2
