@@ -29,13 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs, tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    path = fresh_subdir(spark, "languages")  # every text is judged once, for the limits and for the choice
-    identify_language(docs, model, guess="_language").write.parquet(path)
+    # every text is judged once, for the limits and for the choice; a digest stands for the text, which isn't stored again
+    digest, short = F.md5("text"), F.length(F.regexp_replace("text", r"\P{L}", "")) < 20
+    path = fresh_subdir(spark, "languages")
+    identify_language(docs.select("text", "lang"), model).select("lang", "language", digest.alias("_digest"), short.alias("short")).write.parquet(path)
     judged = spark.read.parquet(path)
-    limits = F.create_map(*[F.lit(x) for pair in least_fits(judged, model, guess="_language").items() for x in pair])
-    found = judged.where("_language.lang <> 'und'")
-    short = F.length(F.regexp_replace("text", r"\P{L}", "")) < 20
-    return found.where((F.col("_language.fit") >= F.element_at(limits, F.col("_language.lang"))) | short).select(docs.columns)
+    limits = F.create_map(*[F.lit(x) for pair in least_fits(judged, model).items() for x in pair])
+    fits = (F.col("language.lang") != "und") & (F.col("short") | (F.col("language.fit") >= F.element_at(limits, F.col("language.lang"))))
+    path = fresh_subdir(spark, "unknown-languages")  # read again, so that Spark knows how few they are and needn't shuffle the texts
+    judged.where(~fits & F.col("_digest").isNotNull()).select("_digest").distinct().write.parquet(path)
+    return docs.where("text IS NOT NULL").join(spark.read.parquet(path), digest == F.col("_digest"), "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

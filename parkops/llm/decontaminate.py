@@ -77,7 +77,8 @@ def _scan(windows: Windows):
                 out.append({"n_words": len(words), "spans": [{"first": a, "beyond": b} for a, b in spans],
                             "items": sorted({*old["items"], *items} - {None}), "clean": _without(text, spans) if spans else None})
             yield pa.array(out, _LEAKS)
-    return F.arrow_udf(scan, from_arrow_type(_LEAKS))
+    # marked as nondeterministic so that a filter on the leaks doesn't scan each text again, in a second worker
+    return F.arrow_udf(scan, from_arrow_type(_LEAKS)).asNondeterministic()
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", leaks: str = "leaks", n: int = 10,

@@ -92,19 +92,19 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rows, columns = rows[shared[columns]], numbers[columns[shared[columns]]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    common = np.zeros((n, n), np.int64)
+    common = np.zeros((n, n), np.int32)
     for at in range(0, int(shared.sum()), 2048):
         part = slice(*np.searchsorted(columns, [at, at + 2048]))
         block = np.zeros((n, 2048), np.float32)
         block[rows[part], columns[part] - at] = 1
-        common += (block @ block.T).astype(np.int64)
-    links = common * (100 + percent) >= percent * (sizes[:, None] + sizes)
+        common += (block @ block.T).astype(np.int32)
     first = np.full(n, -1)
     for start in range(n):
         todo = [start] if first[start] < 0 else []
         first[todo] = start
         while todo:
-            new = np.flatnonzero(links[todo.pop()] & (first < 0))
+            one = todo.pop()
+            new = np.flatnonzero((common[one].astype(np.int64) * (100 + percent) >= percent * (sizes[one] + sizes)) & (first < 0))
             first[new] = start
             todo += new.tolist()
     return first

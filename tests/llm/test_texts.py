@@ -20,6 +20,7 @@ from parkops.llm.neardups import group_near_duplicates, linked
 from parkops.llm.packing import pack_documents, plan_patterns
 from parkops.llm.repeats import multikey_quicksort, remove_repeats
 from parkops.llm.shards import places, read_shard, write_shards
+from parkops.session import shared_dir
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("l", "n", "rt", "st")]
 
@@ -73,6 +74,11 @@ def test_leaks_in_one_or_many_blocks(spark, docs):
     assert 7 not in left and left[5] is None and left[1] == prose(1, 200) and prose(2, 30).split()[0] not in left[4][:3]
 
 
+def test_texts_are_scanned_for_benchmark_passages_once(spark):
+    docs, items = spark.createDataFrame([(1, "some text")], "doc_id long, text string"), spark.createDataFrame([("a", "an item")], "item_id string, text string")
+    assert decontaminate(docs, items)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeated_passages_go_and_single_lines_stay(spark):
     rows = [(2, "x\na\nb \nc\nd\ny"), (1, "a\nb\nc\nd"), (3, "a\nb"), (4, None), (5, ""), (6, "q\nq\nq\nq"), (None, "r\ns\nt"), (7, "r\ns\nt")]
     frame = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, lines string")
@@ -132,6 +138,12 @@ def test_texts_in_unlearned_languages_go(spark, data_root):
     assert len(kept) - 1 >= 0.995 * labelled.where(F.col("text").rlike(r"\p{L}")).select("doc_id").distinct().count()
 
 
+def test_choosing_languages_stores_no_text_again(spark):
+    rows = spark.createDataFrame([(1, "some words", "en"), (1, "12 + 3", "en"), (None, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert sorted(map(str, (r.doc_id for r in keep_known_languages(spark, rows, "").collect()))) == ["1", "None"]
+    assert "text" not in spark.read.option("mergeSchema", True).parquet(f"{shared_dir(spark)}/languages-*").columns
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     rows = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, rows, "").collect()) == [1, 4]
