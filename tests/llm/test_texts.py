@@ -13,7 +13,7 @@ import corpus_pipeline
 from corpus_pipeline import keep_known_languages
 from parkops.llm.decontaminate import decontaminate, find_leaks
 from parkops.llm.jobs import tokenizer_file
-from parkops.llm.language import Model, identify_language, learn_languages, least_fits
+from parkops.llm.language import Model, _Words, identify_language, learn_languages, least_fits
 from parkops.llm.licenses import NOTICES, PHRASES, Template, find_licenses
 from parkops.llm.lines import drop_repeated_lines
 from parkops.llm.neardups import group_near_duplicates, linked
@@ -144,6 +144,15 @@ def test_choosing_languages_stores_no_text_again(spark):
     assert "text" not in spark.read.option("mergeSchema", True).parquet(f"{shared_dir(spark)}/languages-*").columns
 
 
+def test_words_of_a_large_vocabulary_are_scored_once():
+    known = _Words(Model(["en"], np.zeros(1), ["a"], np.array([[0.5], [1e-9]])))
+    known.learn({f"{i:b}" for i in range(150_000)})
+    known.learn({"a", "b" * 100})
+    assert len(known) == 150_002 and np.frombuffer(known["a"], "<f4") == np.float32(np.log(0.5e-9))
+    known.forget_long()
+    assert len(known) == 150_001
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     rows = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in keep_known_languages(spark, rows, "").collect()) == [1, 4]
