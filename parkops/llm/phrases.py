@@ -1,124 +1,189 @@
 """Mine phrases whose words occur together far more often than apart.
 
-Every run of words gets a Rabin-Karp fingerprint from prefix sums of a
-polynomial, so counting them moves numbers and no text.  Along with its count a
-fingerprint carries documents in which it occurs; only phrases that are frequent
-are read there again, which also shows whether one fingerprint stands for several.
+Every run of words gets a fingerprint, so counting them moves numbers and no
+text.  Along with its count a fingerprint carries documents in which it occurs;
+only phrases that are frequent are read there again, which also shows whether
+one fingerprint stands for several.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parkops.llm.texts import TextCoder, ascii_lower, slices
+from parkops.llm.texts import slices
 from parkops.session import fresh_subdir
 
-#: A phrase never reaches across these.
-_BREAKS = r".,;:!?\x0A-\x0D"
-_TOKEN = re.compile(rf"[{_BREAKS}]|[^\x20\x09{_BREAKS}]+")
-_BREAK = re.compile(rf"[{_BREAKS}]")
-_BASE = 0x9E3779B97F4A7C15
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
 #: Words that are fingerprinted at a time.
 _AT_ONCE = 2_000_000
+#: Bytes of text whose fingerprints of one size are added up together.
+_PART_BYTES = 2_500_000
+#: Fingerprints are first told apart by so many of their last bits.
+_SLOTS = np.uint64((1 << 20) - 1)
+
+
+def _mixed(value: np.ndarray) -> np.ndarray:
+    """``value`` itself, with the bits of each number spread over all of it."""
+    for _ in range(2):
+        value ^= value >> _HALF
+        value *= np.uint64(0xD6E8FEB86659FD93)
+    value ^= value >> _HALF
+    return value
+
+
+#: What a byte is: 0 part of a word, 1 blank, 2 a break, which no phrase reaches across.
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(b" \t")] = 1
+_KIND[list(b".,;:!?\n\v\f\r")] = 2
+_LETTERS = _mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+def _tokens(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts lower-cased in one run of bytes, and per word or break its first byte, its hash (a break: 0) and the number of its text."""
+    texts = texts.cast(pa.binary()).to_pylist()
+    run = b"\n".join([*texts, b""]).lower()  # of bytes, this changes A-Z alone
+    read = np.frombuffer(run, np.uint8)
+    kind = _KIND[read]
+    inside = kind == 0
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    at = np.flatnonzero(first | (kind == 2))
+    codes = np.zeros(len(at), np.uint64)
+    heads = np.flatnonzero(first[inside])
+    if len(heads):
+        letters = read[inside]
+        sizes = np.diff(heads, append=len(letters))
+        places = _mixed(np.arange(257, 257 + sizes.max(), dtype=np.uint64))
+        codes[kind[at] == 0] = _mixed(np.add.reduceat(_LETTERS[letters] * places[np.arange(len(letters)) - np.repeat(heads, sizes)], heads))
+    ends = np.cumsum([len(x) + 1 for x in texts])
+    return run, at, codes, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(at, ends), prepend=0))
+
+
+def _fingerprints(codes: np.ndarray, langs: np.ndarray, longest: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size up to ``longest``, where runs of so many words start that no break cuts, and their fingerprints of ``bits`` bits."""
+    whole, value = codes != 0, langs
+    for size in range(longest + 1):
+        if size > 1:
+            whole = whole[:-1] & (codes[size - 1:] != 0)
+        if size:
+            value = value[:len(whole)] * _BASE + codes[size - 1:]
+        starts = np.flatnonzero(whole)
+        yield size, starts, _mixed(value[starts]) >> np.uint64(64 - bits)
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where another value begins."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, np.int64)
+
+
+def _nearly_sorted(values: np.ndarray) -> np.ndarray:
+    """The order of ``values`` by their first bits; the others hold places while sorting, which is far faster than ``argsort``.
+
+    Few different values begin alike, so equal ones are neighbours but for rare exceptions.
+    """
+    places = np.uint64((1 << len(values).bit_length()) - 1)
+    return (np.sort(values & ~places | np.arange(len(values), dtype=np.uint64)) & places).view(np.int64)
 
 
-def _code(piece: str) -> bytes:
-    """The hashes of a piece's words; a break is 0."""
-    piece = ascii_lower(piece)
-    if piece.isalpha():
-        return xxhash.xxh3_64_digest(piece)
-    return b"".join([bytes(8) if _BREAK.match(x) else xxhash.xxh3_64_digest(x) for x in _TOKEN.findall(piece)])
-
-
-class _Fingerprints:
-    """Fingerprints of runs of words; ``bits`` of them count."""
-
-    def __init__(self, bits: int):
-        self.coder, self.dropped = TextCoder(_code, "<u8"), np.uint64(64 - bits)
-        self.powers = self.inverse = np.empty(0, np.uint64)
-
-    def codes(self, text: str | None) -> np.ndarray:
-        pieces = (text or "").replace("\n", "\n ").split(" ")
-        return np.frombuffer(b"".join(map(self.coder.__getitem__, pieces)), "<u8")
-
-    def of(self, codes: np.ndarray, size: int, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of ``size`` words start that no break cuts, and their fingerprints; ``lang`` has a number per word."""
-        n = len(codes)
-        if n > len(self.powers):
-            self.powers = np.multiply.accumulate(np.full(n, _BASE, np.uint64))
-            self.inverse = np.multiply.accumulate(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
-        breaks = np.concatenate([[0], np.cumsum(codes == 0)])
-        starts = np.flatnonzero(breaks[max(size, 1):] == breaks[:n + 1 - max(size, 1)]) if n else np.empty(0, np.int64)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * self.powers[:n])])
-        value = (sums[starts + size] - sums[starts]) * self.inverse[starts] + lang[starts] + np.uint64(size)
-        value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return starts, ((value ^ (value >> np.uint64(32))) >> self.dropped).view(np.int64)
+def _packed(numbers: np.ndarray) -> bytes:
+    """First the first byte of every number, then every second one and so on: those of small numbers compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def _lang_number(lang: str) -> int:
-    return xxhash.xxh3_64_intdigest(lang, 1)
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
 
 
-def _count(longest: int, bits: int):
-    """Per fingerprint how often it occurs in some documents, above the number of one of them."""
+def _count(longest: int, bits: int, parts: int):
+    """How often each fingerprint occurs in some documents, and one of these; a row has many, all of the same of ``parts`` ranges."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints, codes, marks, waiting = _Fingerprints(bits), [], [], 0
+        read, waiting = ([], [], []), 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            words, sizes = np.concatenate(codes), [len(x) for x in codes]
-            langs, docs = (np.repeat(np.array(x, np.uint64), sizes) for x in zip(*marks))
-            for size in range(longest + 1):
-                starts, found = prints.of(words, size, langs)
-                order = np.argsort(found)
+            codes, langs, docs = map(np.concatenate, read)
+            for arrays in read:
+                arrays.clear()
+            for _, starts, found in _fingerprints(codes, langs, longest, bits):
+                if not len(found):
+                    continue
+                order = _nearly_sorted(found)
                 found = found[order]
-                firsts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.empty(0, np.int64)
-                if len(firsts):
-                    low = np.minimum.reduceat(docs[starts[order]], firsts)
-                    times = np.diff(firsts, append=len(found)).astype(np.uint64)
-                    for at in range(0, len(firsts), 100_000):
-                        part = slice(at, at + 100_000)
-                        yield pa.RecordBatch.from_arrays([pa.array(found[firsts[part]]), pa.array((times[part] << np.uint64(32) | low[part]).view(np.int64))], ["gram", "use"])
+                firsts = _firsts(found)
+                low, grams, times = np.minimum.reduceat(docs[starts][order], firsts), found[firsts], np.diff(firsts, append=len(found)).astype(np.uint32)
+                part = ((grams >> _HALF) * np.uint64(parts)) >> _HALF
+                cuts = _firsts(part)
+                spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)]))
+                for at in range(0, len(spans), 50):
+                    steps = [_packed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in spans[at:at + 50]]  # smaller than the fingerprints
+                    packed = [pa.array(x, pa.binary()) for x in (steps, *([_packed(x[a:b]) for a, b in spans[at:at + 50]] for x in (low, times)))]
+                    yield pa.RecordBatch.from_arrays([pa.array(part[cuts[at:at + 50]].view(np.int64)), *packed], ["part", "grams", "docs", "times"])
 
         for batch in slices(batches):
-            for doc, lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                codes.append(np.concatenate([prints.codes(text), np.zeros(1, np.uint64)]))
-                marks.append((_lang_number(lang), doc))
-                waiting += len(codes[-1])
+            _, _, codes, text = _tokens(batch["text"])
+            for arrays, new in zip(read, (codes, batch["number"].to_numpy().view(np.uint64)[text], batch["doc"].to_numpy().astype(np.uint32)[text])):
+                arrays.append(new)
+            waiting += len(codes)
             if waiting >= _AT_ONCE:
                 yield from rows()
-                codes, marks, waiting = [], [], 0
-        if codes:
+                waiting = 0
+        if waiting:
             yield from rows()
     return count
 
 
+def _add(least: int) -> Callable[[pa.Table], pa.Table]:
+    """The fingerprints of a part that occur ``least`` times or more, with two of their documents if there are two."""
+    def add(rows: pa.Table) -> pa.Table:
+        grams = np.concatenate([np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows["grams"].to_pylist()])
+        docs, times = (np.concatenate([_unpacked(x, np.uint32) for x in rows[name].to_pylist()]) for name in ("docs", "times"))
+        # most are rare, and so are all that share their last bits: these need no sorting
+        slots = (grams & _SLOTS).view(np.int64)
+        left = np.flatnonzero((np.bincount(slots, times) >= least)[slots])
+        left = left[np.argsort(grams[left])]
+        grams, docs, times = grams[left], docs[left], times[left].astype(np.int64)
+        firsts = _firsts(grams)
+        if len(firsts):
+            n, low = np.add.reduceat(times, firsts), np.minimum.reduceat(docs, firsts)
+            none = np.uint32(0xFFFFFFFF)
+            other = np.minimum.reduceat(np.where(docs == np.repeat(low, np.diff(firsts, append=len(grams))), none, docs), firsts)
+            kept = n >= least
+            columns = grams[firsts].view(np.int64)[kept], n[kept], low[kept].astype(np.int64), np.where(other == none, low, other)[kept].astype(np.int64)
+        else:
+            columns = [np.empty(0, np.int64)] * 4
+        return pa.table(dict(zip(["gram", "n", "low", "other"], columns)))
+    return add
+
+
 def _spell(longest: int, bits: int):
     """The phrases of a document that have one of the fingerprints ``grams``, and how often they occur there."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints = _Fingerprints(bits)
         for batch in slices(batches):
-            rows = []
-            for lang, text, grams in zip(*(c.to_pylist() for c in batch.columns)):
-                words = [None if _BREAK.match(x) else x for x in _TOKEN.findall(ascii_lower(text or ""))]
-                codes, wanted, uses = prints.codes(text), np.array(grams), {}
-                langs = np.full(len(codes), _lang_number(lang), np.uint64)
-                for size in range(longest + 1):
-                    starts, found = prints.of(codes, size, langs)
-                    for i in np.flatnonzero(np.isin(found, wanted)).tolist():
-                        phrase = int(found[i]), " ".join(words[starts[i]:starts[i] + size]), size
-                        uses[phrase] = uses.get(phrase, 0) + 1
-                rows += [(gram, lang, phrase, size, n) for (gram, phrase, size), n in uses.items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["gram", "lang", "phrase", "size", "n"])
+            run, at, codes, text = _tokens(batch["text"])
+            langs, numbers, uses = batch["lang"].to_pylist(), batch["number"].to_numpy().view(np.uint64), Counter()
+            own = np.arange(len(langs), dtype=np.uint64) * _BASE  # tells the fingerprints of one text from those of others
+            wanted = batch["grams"].flatten().to_numpy().view(np.uint64) + np.repeat(own, pc.list_value_length(batch["grams"]).to_numpy())
+            maybe = np.zeros(int(_SLOTS) + 1, bool)
+            maybe[wanted & _SLOTS] = True
+            for size, starts, found in _fingerprints(codes, numbers[text], longest, bits):
+                keys = found + own[text[starts]]
+                hits = np.flatnonzero(maybe[keys & _SLOTS])
+                hits = hits[np.isin(keys[hits], wanted)]
+                places = starts[hits]
+                for gram, doc, a, b in zip(found[hits].view(np.int64).tolist(), text[places].tolist(), at[places].tolist(), at[places + size].tolist()):
+                    uses[gram, langs[doc], b" ".join(run[a:b].split()), size] += 1
+            if uses:
+                grams, langs, phrases, sizes = zip(*uses)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(langs), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sizes), pa.array(uses.values())],
+                                                 ["gram", "lang", "phrase", "size", "n"])
     return spell
 
 
@@ -133,18 +198,18 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10, bits:
     """
     spark = documents.sparkSession
     lang, text = F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string")
-    docs = documents.select(F.pmod(F.xxhash64(lang, text), F.lit(1 << 32)).alias("doc"), lang.alias("lang"), text.alias("text")).where("text IS NOT NULL")
+    docs = documents.select(F.pmod(F.xxhash64(lang, text), F.lit(1 << 32)).alias("doc"), lang.alias("lang"), F.xxhash64(lang).alias("number"), text.alias("text")).where("text IS NOT NULL")
     path, spelled = fresh_subdir(spark, "phrase-counts"), fresh_subdir(spark, "phrases")
-    doc = F.col("use").bitwiseAND((1 << 32) - 1)
-    uses = docs.mapInArrow(_count(longest, bits), "gram long, use long").repartition("gram").groupBy("gram")
-    uses.agg(F.sum(F.shiftright("use", 32)).alias("n"), F.min(doc).alias("low"), F.max(doc).alias("high")).where(F.col("n") >= least).write.parquet(path)
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * longest // _PART_BYTES
+    uses = docs.select("doc", "number", "text").mapInArrow(_count(longest, bits, parts), "part long, grams binary, docs binary, times binary")
+    uses.groupBy("part").applyInArrow(_add(least), "gram long, n long, low long, other long").write.parquet(path)
     counts = spark.read.parquet(path)
 
     # every frequent phrase is read in two of its documents, and every such document once, however many copies it has
-    wanted = counts.select("gram", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc")).groupBy("doc").agg(F.collect_list("gram").alias("grams"))
+    wanted = counts.select("gram", F.explode(F.array_distinct(F.array("low", "other"))).alias("doc")).groupBy("doc").agg(F.collect_list("gram").alias("grams"))
     places = docs.join(wanted.select("doc"), "doc", "left_semi").withColumn("own", F.xxhash64("text")).dropDuplicates(["doc", "lang", "own"])
     phrase = "gram long, lang string, phrase string, size long, n long"
-    (places.join(wanted, "doc").select("lang", "text", "grams").mapInArrow(_spell(longest, bits), phrase)
+    (places.join(wanted, "doc").select("lang", "number", "text", "grams").mapInArrow(_spell(longest, bits), phrase)
      .select("gram", "lang", "phrase", "size").distinct().write.parquet(spelled))
     names = spark.read.parquet(spelled)
 
@@ -152,7 +217,7 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10, bits:
     known = names.join(counts.select("gram", "n"), "gram")
     if not several:
         return known.drop("gram")
-    again = docs.select("lang", "text", F.lit(several).cast("array<long>").alias("grams")).mapInArrow(_spell(longest, bits), phrase)
+    again = docs.select("lang", "number", "text", F.lit(several).cast("array<long>").alias("grams")).mapInArrow(_spell(longest, bits), phrase)
     again = again.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return known.where(~F.col("gram").isin(several)).drop("gram").unionByName(again)
 

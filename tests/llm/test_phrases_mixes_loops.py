@@ -3,9 +3,12 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from parkops.llm import phrases
 from parkops.llm.loops import collapse_loops, find_loops, solve_tile, z_function
 from parkops.llm.mixing import mix_sources, permuted
 from parkops.llm.phrases import count_phrases, mine_phrases
@@ -37,6 +40,24 @@ def test_phrase_counts_against_plain_ones(spark, bits):
     assert found == {k: n for k, n in plain_counts(rows.collect(), 4).items() if n >= 2}
 
 
+def test_phrase_counts_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "_PART_BYTES", 20)
+    # made up: control characters, blanks beyond ASCII, capitals with accents, a very long word
+    texts = ["a\x1cb\u00a0c a\x1cb\u00a0c", "\u00c9T\u00c9 \t \u00e9t\u00e9 \u00c9t\u00c9", "x" * 3000 + " y " + "X" * 3000 + "  Y", ",", "\x00 \x00\x00 \x00", "ab ba ab ba"] * 2
+    rows = table(spark, texts, langs=("en", None))
+    found = {(r.lang, r.phrase, r.size): r.n for r in count_phrases(rows, least=2).collect()}
+    assert found == {k: n for k, n in plain_counts(rows.collect(), 3).items() if n >= 2}
+
+
+def test_a_row_carries_many_fingerprints():
+    words = [f"w{i}" for i in range(5000)]
+    texts = pa.RecordBatch.from_pydict({"doc": [7, 9], "number": [1, 1], "text": [" ".join(words)] * 2})
+    sent = pa.Table.from_batches(phrases._count(3, 64, parts=4)(iter([texts])))
+    assert sent.num_rows <= 4 * 4  # parts and sizes, not 15,000 phrases
+    parts = [phrases._add(2)(sent.filter(pc.equal(sent["part"], part))).to_pylist() for part in range(4)]
+    assert sorted(r["n"] for part in parts for r in part) == [2] * (5000 + 4999 + 4998) + [10000]
+
+
 def test_phrases_in_longer_ones_go_and_scores_are_exact(spark):
     texts = ["new york city"] * 6 + ["new york"] * 2 + ["red car"] * 3 + ["red", "car", "city hall city hall"]
     found = {r.phrase: tuple(r)[3:] for r in mine_phrases(table(spark, texts), least=2).collect()}
